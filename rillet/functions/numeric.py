@@ -33,7 +33,7 @@ def round_two_decimals(c: Column | str) -> Column:
     below) gives 2.67 and 10.125 (exact) gives 10.12. The text is read back
     as a double.
     """
-    return F.format_number(col_of(c), "#0.00").cast("double")
+    return F.call_function("format_number", col_of(c), F.lit("#0.00")).cast("double")
 
 
 def json_int(raw: Column) -> Column:

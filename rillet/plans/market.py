@@ -1,0 +1,180 @@
+"""Market-data jobs over the trade and ticker topic logs and the company table.
+
+Each function takes a session and the folder holding the tables
+(``trade_topic``, ``ticker_topic``, ``companies``) and returns the job's
+result. Trades and quotes are decoded where they are read and reduced to the
+needed columns before the copies of a record are collapsed. Aggregations
+(per symbol, per industry, per ticker key) all combine map-side, so strongly
+skewed symbols do not overload one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rillet.operators import market as mk
+from rillet.operators.routing import fan_out
+from rillet.operators.tables import coalesced_updates, current_table
+from rillet.sources.json_codec import INVALID, OK
+from rillet.sources.topic_log import distinct_records, read_topic_log, table_path
+
+TRADE_TOPIC = "stock-transactions"
+TICKER_TOPIC = "stock-ticker"
+TABLE_INTERVAL_SECONDS = 15
+
+
+# ---------------------------------------------------------------- inputs
+
+def trade_records(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Decoded trade records with status, one row per record."""
+    log = read_topic_log(spark, table_path(tables_dir, "trade_topic"), [topic])
+    return distinct_records(mk.decode_trades(log))
+
+
+def trades(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+           topic: str = TRADE_TOPIC) -> DataFrame:
+    """Valid trades (``topic, partition, offset, timestamp`` plus ``columns``), one row per record."""
+    log = read_topic_log(spark, table_path(tables_dir, "trade_topic"), [topic])
+    decoded = mk.decode_trades(log).filter(F.col("status") == OK)
+    cols = columns if columns is not None else ["key", *mk.TRADE_COLUMNS]
+    return distinct_records(decoded.select("topic", "partition", "offset", "timestamp", *cols))
+
+
+def ticker_records(spark: SparkSession, tables_dir: str, topic: str = TICKER_TOPIC) -> DataFrame:
+    """Decoded ticker records (updates and deletes, invalid ones removed), one row per record."""
+    log = read_topic_log(spark, table_path(tables_dir, "ticker_topic"), [topic])
+    decoded = mk.decode_tickers(log).filter(F.col("status") != INVALID)
+    return distinct_records(decoded.select("topic", "partition", "offset", "timestamp",
+                                           "symbol", "price", "deleted"))
+
+
+def companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "companies"))
+
+
+# ------------------------------------------------------------------ trades
+
+def decode_trade_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trade rows; empty records give none and invalid JSON is set aside."""
+    t = trades(spark, tables_dir)
+    return t.select("partition", "offset", "key", *mk.TRADE_COLUMNS)
+
+
+def share_volume_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade as a share volume record: symbol, shares (64-bit) and industry."""
+    t = trades(spark, tables_dir, ["symbol", "shares", "industry"])
+    return t.select("partition", "offset", "symbol", F.col("shares").cast("bigint").alias("shares"),
+                    "industry")
+
+
+def share_volume_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total shares per symbol, with the industry of the symbol's first trade."""
+    t = trades(spark, tables_dir, ["symbol", "shares", "industry"])
+    return mk.share_volume_by_symbol(t)
+
+
+def trade_reduce_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: summed shares and the other fields of its first trade."""
+    t = trades(spark, tables_dir, ["symbol", "shares", *mk.TRADE_DETAIL])
+    return mk.reduce_by_symbol(t)
+
+
+def share_volume_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total shares per industry as written on the trades (null industry is one group)."""
+    t = trades(spark, tables_dir, ["shares", "industry"])
+    return (t.groupBy("industry")
+            .agg(F.sum(F.col("shares").cast("bigint")).cast("bigint").alias("shares")))
+
+
+def top_symbols_by_industry(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` symbols with the largest share volume in each industry."""
+    t = trades(spark, tables_dir, ["symbol", "shares", "industry"])
+    volumes = (t.filter(F.col("industry").isNotNull() & F.col("symbol").isNotNull())
+               .groupBy("industry", "symbol")
+               .agg(F.sum(F.col("shares").cast("bigint")).cast("bigint").alias("shares")))
+    return mk.top_symbols(volumes, "industry", "symbol", "shares", k)
+
+
+def trades_with_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade with the name of every company whose upper-cased symbol equals it.
+
+    The company table is a fixed-size reference table; Spark broadcasts it
+    when its size is under the broadcast threshold and shuffles otherwise.
+    """
+    t = trades(spark, tables_dir, ["symbol", "shares", "sharePrice"])
+    names = companies(spark, tables_dir).select(F.upper("symbol").alias("company_symbol"),
+                                                F.col("name").alias("companyName"))
+    joined = t.join(names, F.col("symbol") == F.col("company_symbol"), "left")
+    return joined.select("partition", "offset", "symbol", "shares", "sharePrice", "companyName")
+
+
+# --------------------------------------------------------------- companies
+
+def distinct_industries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The set of industries of the listed companies (null is one value)."""
+    return companies(spark, tables_dir).select("industry").distinct()
+
+
+def ticker_quotes_from_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company as a ticker quote: upper-case symbol and price at two decimals."""
+    return mk.ticker_quotes(companies(spark, tables_dir))
+
+
+def publish_company_quotes(spark: SparkSession, tables_dir: str,
+                           topics: tuple[str, ...] = (mk.TICKER_TABLE_TOPIC,
+                                                      mk.TICKER_STREAM_TOPIC)) -> DataFrame:
+    """Every quote copied to the ticker table topic and the ticker stream topic, keyed by symbol."""
+    quotes = mk.ticker_quotes(companies(spark, tables_dir))
+    return fan_out(quotes, list(topics)).select("topic", F.col("symbol").alias("key"), "price")
+
+
+def company_name_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table upper-cased symbol -> company name."""
+    return mk.company_directory(companies(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- tickers
+
+def ticker_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest price per ticker key; a key whose last record is a delete has no row."""
+    recs = ticker_records(spark, tables_dir)
+    return current_table(recs, "symbol", ["price", "partition", "offset"], "deleted")
+
+
+def ticker_changelog_every_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyed update of the ticker table, deletes included (price null)."""
+    recs = ticker_records(spark, tables_dir)
+    return (recs.filter(F.col("symbol").isNotNull())
+            .select("partition", "offset", "symbol", "price"))
+
+
+def ticker_stream_vs_table(spark: SparkSession, tables_dir: str,
+                           interval_seconds: int = TABLE_INTERVAL_SECONDS) -> DataFrame:
+    """The ticker topic as an event stream (every record) and as a table (coalesced updates).
+
+    ``stream`` rows: one per record, deletes with a null price. ``table``
+    rows: per key and per ``interval_seconds`` of record time, the last
+    record, as a cache flushed at each commit interval would emit them.
+    """
+    recs = ticker_records(spark, tables_dir)
+    stream = recs.select(F.lit("stream").alias("sink"), "partition", "offset", "symbol", "price")
+    table = coalesced_updates(recs, "symbol", ["price", "partition", "offset"], "deleted",
+                              interval_seconds)
+    table = table.select(F.lit("table").alias("sink"), "partition", "offset", "symbol", "price")
+    return stream.unionByName(table)
+
+
+# ------------------------------------------------------------ derived feeds
+
+def clicks_with_trades(clicks: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Co-group a click feed (``symbol, link, timestamp``) with the trades, per symbol."""
+    t = trades(spark, tables_dir, ["symbol", "shares", "purchase"])
+    return mk.cogroup_by_symbol(clicks, t)
+
+
+def trades_with_news(news: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade with the latest news item of its industry (news: a decoded topic log
+    with ``industry`` and ``headline``)."""
+    t = trades(spark, tables_dir, ["symbol", "shares", "sharePrice", "customerId", "industry"])
+    return mk.attach_latest_news(t, news)
