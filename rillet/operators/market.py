@@ -105,7 +105,6 @@ def cogroup_by_symbol(clicks: DataFrame, trades: DataFrame) -> DataFrame:
     both = c.unionByName(t)
     return both.groupBy("symbol").agg(
         F.sum("_click").cast("bigint").alias("clicks"),
-        F.approx_count_distinct("link").alias("distinct_links"),
         F.count("_shares").alias("trades"),
         F.coalesce(F.sum("_shares"), F.lit(0)).cast("bigint").alias("shares"),
         F.count(F.when(F.col("_purchase"), 1)).alias("purchases"),
