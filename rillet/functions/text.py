@@ -21,12 +21,16 @@ def split_dropping_trailing(c: Column | str, sep: str) -> Column:
 
     That is how the producers split card numbers and console lines, and it
     differs from Spark's ``split``, which keeps trailing empty parts:
-    ``'1-2-3-'`` gives three parts here, ``'-'`` gives one empty part, and
-    inner or leading empty parts are kept.
+    ``'1-2-3-'`` gives three parts here, a text of separators only gives no
+    parts, the empty text gives one empty part, and inner or leading empty
+    parts are kept.
     """
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(col_of(c), f"(?:{quoted})+\\z", "")
-    return F.split(stripped, quoted)
+    text = col_of(c)
+    stripped = F.regexp_replace(text, f"(?:{quoted})+\\z", "")
+    only_separators = (stripped == F.lit("")) & (text != F.lit(""))
+    return F.when(only_separators, F.array().cast("array<string>")).otherwise(
+        F.split(stripped, quoted))
 
 
 def concat_null_as_text(*parts: Column | str) -> Column:

@@ -13,7 +13,7 @@ def parse_key_value_lines(records: DataFrame, value_col: str = "value") -> DataF
 
     ``accepted`` is false for null lines and lines with fewer than two parts
     (``a``, ``a:``, ``:`` and the empty line); parts after the second are
-    dropped. White space is kept.
+    dropped. White space is kept. ``line`` keeps the original text.
     """
     line = F.col(value_col).cast("string")
     parts = split_dropping_trailing(line, ":")
@@ -22,7 +22,8 @@ def parse_key_value_lines(records: DataFrame, value_col: str = "value") -> DataF
         "topic", "partition", "offset", "timestamp",
         F.when(accepted, F.get(parts, 0)).alias("key"),
         F.when(accepted, F.get(parts, 1)).alias("value"),
-        F.coalesce(accepted, F.lit(False)).alias("accepted"))
+        F.coalesce(accepted, F.lit(False)).alias("accepted"),
+        line.alias("line"))
 
 
 def consumer_line(key: str = "key", value: str = "value", offset: str = "offset",
