@@ -35,8 +35,8 @@ def _log(spark: SparkSession, tables_dir: str, topics: list[str] | None = None)
 def uppercase_text_stream(spark: SparkSession, tables_dir: str, topic: str = INPUT_TOPIC) -> DataFrame:
     """Every line of ``topic`` upper-cased (full Unicode case mapping), key unchanged."""
     recs = distinct_records(_log(spark, tables_dir, [topic]).select(
-        "topic", "partition", "offset", "timestamp", F.upper(F.col("value").cast("string")).alias("value")))
-    return recs.select("partition", "offset", "value")
+        "topic", "partition", "offset", "timestamp", "value"))
+    return recs.select("partition", "offset", F.upper(F.col("value").cast("string")).alias("value"))
 
 
 def select_topics_by_list(spark: SparkSession, tables_dir: str,
