@@ -36,17 +36,21 @@ def trades(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
            topic: str = TRADE_TOPIC) -> DataFrame:
     """Valid trades (``topic, partition, offset, timestamp`` plus ``columns``), one row per record."""
     log = read_topic_log(spark, table_path(tables_dir, "trade_topic"), [topic])
-    decoded = mk.decode_trades(log).filter(F.col("status") == OK)
+    decoded = mk.decode_trades(log)
     cols = columns if columns is not None else ["key", *mk.TRADE_COLUMNS]
-    return distinct_records(decoded.select("topic", "partition", "offset", "timestamp", *cols))
+    records = distinct_records(
+        decoded.select("topic", "partition", "offset", "timestamp", *cols, "status"))
+    # Filtering on status after collapsing copies keeps the decoder out of the filter.
+    return records.filter(F.col("status") == OK).drop("status")
 
 
 def ticker_records(spark: SparkSession, tables_dir: str, topic: str = TICKER_TOPIC) -> DataFrame:
     """Decoded ticker records (updates and deletes, invalid ones removed), one row per record."""
     log = read_topic_log(spark, table_path(tables_dir, "ticker_topic"), [topic])
-    decoded = mk.decode_tickers(log).filter(F.col("status") != INVALID)
-    return distinct_records(decoded.select("topic", "partition", "offset", "timestamp",
-                                           "symbol", "price", "deleted"))
+    decoded = mk.decode_tickers(log)
+    records = distinct_records(decoded.select("topic", "partition", "offset", "timestamp",
+                                              "symbol", "price", "deleted", "status"))
+    return records.filter(F.col("status") != INVALID).drop("status")
 
 
 def companies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,15 +46,19 @@ def masked_purchases(spark: SparkSession, tables_dir: str, topic: str = PURCHASE
     """Valid purchases with masked cards, one row per record.
 
     Rows carry ``topic, partition, offset, timestamp`` and the purchase
-    fields (or only ``columns`` of them). Set-aside records are dropped
-    before the copies are collapsed, so they never reach the shuffle.
+    fields (or only ``columns`` of them).
     """
     log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [topic])
     decoded = r.decode_purchases(log)
     fields = columns if columns is not None else r.PURCHASE_COLUMNS
-    ok = decoded.filter(F.col("status") == OK)
-    masked = r.mask_purchases(ok).select("topic", "partition", "offset", "timestamp", *fields)
-    return distinct_records(masked)
+    records = distinct_records(
+        decoded.select("topic", "partition", "offset", "timestamp", *fields, "status"))
+    # The status filter stays above the step that collapses copies: pushed
+    # below it, the optimizer would inline the whole decoder into the filter.
+    ok = records.filter(F.col("status") == OK)
+    if "creditCardNumber" in fields:
+        ok = r.mask_purchases(ok)
+    return ok.select("topic", "partition", "offset", "timestamp", *fields)
 
 
 def client_directory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,23 +98,30 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
         F.from_json(text, wire, {"mode": "PERMISSIVE",
                                  "columnNameOfCorruptRecord": _CORRUPT}).alias("_j"),
     )
-    raw = {n: F.col("_j").getField(n) for n, _ in fields}
-    typed = {n: _convert(raw[n], k) for n, k in fields}
+    # Stage 1: raw text and converted value of every field, as plain columns,
+    # so that later stages refer to them instead of repeating the conversions.
+    converted = parsed.select(
+        *keep, "_empty", "_object",
+        (F.col("_j").isNull() | F.col("_j").getField(_CORRUPT).isNotNull()).alias("_corrupt"),
+        *[F.col("_j").getField(n).alias(f"_raw_{n}") for n, k in fields if k not in ("string", "bool")],
+        *[_convert(F.col("_j").getField(n), k).alias(f"_typed_{n}") for n, k in fields])
+    # Stage 2: the record's status.
     bad_type = F.lit(False)
     for n, k in fields:
-        if k != "string" and k != "bool":
-            bad_type = bad_type | (raw[n].isNotNull() & typed[n].isNull())
+        if k not in ("string", "bool"):
+            bad_type = bad_type | (F.col(f"_raw_{n}").isNotNull() & F.col(f"_typed_{n}").isNull())
     status = (F.when(F.col("_empty"), F.lit(EMPTY))
-              .when(F.col("_j").isNull() | ~F.col("_object")
-                    | F.col("_j").getField(_CORRUPT).isNotNull() | bad_type, F.lit(INVALID))
+              .when(F.col("_corrupt") | ~F.col("_object") | bad_type, F.lit(INVALID))
               .otherwise(F.lit(OK)))
+    with_status = converted.select(*keep, *[f"_typed_{n}" for n, _ in fields], status.alias("status"))
+    # Stage 3: defaults for absent numbers and booleans of valid records.
     out = [F.col(c) for c in keep]
     for n, k in fields:
-        value = typed[n]
+        value = F.col(f"_typed_{n}")
         if k in _DEFAULTS:
-            value = F.when(status == OK, F.coalesce(value, F.lit(_DEFAULTS[k])))
+            value = F.when(F.col("status") == OK, F.coalesce(value, F.lit(_DEFAULTS[k])))
         out.append(value.alias(n))
-    return parsed.select(*out, status.alias("status"))
+    return with_status.select(*out, "status")
 
 
 def encode_json(cols: list[str], date_pattern: str = DATE_PATTERN) -> Column:
