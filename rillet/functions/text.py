@@ -61,20 +61,24 @@ def utf16_hash(c: Column | str) -> Column:
     """The signed 32-bit string hash over UTF-16 code units.
 
     ``h = 31 * h + unit`` for each code unit, wrapping at 32 bits; the empty
-    string hashes to 0 and ``'a'`` to 97. Computed with a higher-order
-    ``aggregate`` over the UTF-16BE hex digits, four per code unit. Null stays
-    null.
+    string hashes to 0 and ``'a'`` to 97. A higher-order ``aggregate`` folds
+    over the characters; a character outside the Basic Multilingual Plane
+    counts as its two surrogate code units. Null stays null.
     """
-    units = F.hex(F.encode(col_of(c), "UTF-16BE"))
-    n = F.length(units)
-    starts = F.when(n > 0, F.sequence(F.lit(1), n, F.lit(4))).otherwise(
-        F.array().cast("array<int>"))
-    unsigned = F.aggregate(
-        starts, F.lit(0).cast("bigint"),
-        lambda h, i: F.pmod(h * 31 + F.conv(F.substring(units, i, 4), 16, 10).cast("bigint"),
-                            F.lit(4294967296)))
-    signed = F.when(unsigned >= 2147483648, unsigned - 4294967296).otherwise(unsigned)
-    return F.when(col_of(c).isNull(), F.lit(None)).otherwise(signed).cast("int")
+    modulus = F.lit(1 << 32)
+
+    def step(h: Column, ch: Column) -> Column:
+        cp = F.ascii(ch).cast("bigint")
+        high = F.lit(0xD800) + F.shiftright(cp - 0x10000, 10)
+        low = F.lit(0xDC00) + (cp - 0x10000) % 1024
+        pair = F.pmod(F.pmod(h * 31 + high, modulus) * 31 + low, modulus)
+        return F.when(cp > 0xFFFF, pair).otherwise(F.pmod(h * 31 + cp, modulus))
+
+    text = col_of(c)
+    chars = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(text, ""))
+    unsigned = F.aggregate(chars, F.lit(0).cast("bigint"), step)
+    signed = F.when(unsigned >= 1 << 31, unsigned - (1 << 32)).otherwise(unsigned)
+    return signed.cast("int")
 
 
 def bytes_as_text(c: Column | str) -> Column:

@@ -156,9 +156,10 @@ def card_format_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partition_purchases_by_customer(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Target partition of each purchase in an ``n``-partition topic keyed by customer id hash."""
     m = masked_purchases(spark, tables_dir, columns=["customerId"])
-    h, target = r.customer_partition(n)
-    return (m.filter(F.col("customerId").isNotNull())
-            .select("partition", "offset", "customerId", h.alias("hash"), target.alias("target")))
+    h, _ = r.customer_partition(n)
+    hashed = m.filter(F.col("customerId").isNotNull()).select(
+        "partition", "offset", "customerId", h.alias("hash"))
+    return hashed.withColumn("target", F.pmod(F.col("hash"), F.lit(n)).cast("int"))
 
 
 def purchases_with_client_names(spark: SparkSession, tables_dir: str) -> DataFrame:

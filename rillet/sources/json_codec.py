@@ -121,7 +121,10 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
         if k in _DEFAULTS:
             value = F.when(F.col("status") == OK, F.coalesce(value, F.lit(_DEFAULTS[k])))
         out.append(value.alias(n))
-    return with_status.select(*out, "status")
+    # The decoded row leaves through a generator. Filters on decoded columns
+    # (status above all) then stay above it: pushed through plain projections
+    # they would inline the whole decoder into the filter, once per reference.
+    return with_status.select(F.inline(F.array(F.struct(*out, F.col("status")))))
 
 
 def encode_json(cols: list[str], date_pattern: str = DATE_PATTERN) -> Column:

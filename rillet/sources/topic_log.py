@@ -70,13 +70,20 @@ def read_topic_log(spark: SparkSession, path: str, topics: list[str] | None = No
 def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Keep one row per record id ``(topic, partition, offset)``.
 
-    Copies are identical rows, so any projection or row filter may run
-    before this step; doing so shrinks the shuffle to the columns a job
-    needs. On a stream, ids are remembered for ``delay`` of record time.
+    Copies of a record are identical rows, and stay identical under any
+    deterministic projection, so in batch this is a plain ``distinct`` of
+    the projected rows: a hash aggregate that drops copies map-side before
+    the shuffle (``dropDuplicates`` on the id would plan a sort-based
+    aggregate). Projecting first shrinks the shuffle to the columns a job
+    needs; the rows must keep the record id. On a stream, ids are
+    remembered for ``delay`` of record time.
     """
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"rows must keep the record id; missing {missing}")
     if df.isStreaming:
         return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def arrival_order() -> list[Column]:
