@@ -17,20 +17,16 @@ from rillet.functions.text import col_of
 DATE_PATTERN = "MMM d, yyyy h:mm:ss a"
 
 
-def normalize_date_text(c: Column | str) -> Column:
-    """Fold the three spellings into the first one."""
-    text = F.regexp_replace(col_of(c), "[\\x{202F}\\x{00A0}]", " ")
-    return F.regexp_replace(text, r"^(\s*\S+ \d+, \d+),", "$1")
-
-
 def parse_log_date(c: Column | str, zone: str = "+0000") -> Column:
     """Parse log date text as wall time in ``zone`` (UTC by default).
 
-    The zone is written into the text, so the result does not depend on the
-    session time zone. Unparseable text gives null.
+    The narrow and plain no-break spaces are mapped to spaces, and the comma
+    after the year is an optional part of the pattern, so all three
+    spellings parse. The zone is written into the text, so the result does
+    not depend on the session time zone. Unparseable text gives null.
     """
-    text = F.concat(normalize_date_text(c), F.lit(" " + zone))
-    return F.try_to_timestamp(text, F.lit(DATE_PATTERN + " Z"))
+    text = F.concat(F.translate(col_of(c), "\u202f\u00a0", "  "), F.lit(" " + zone))
+    return F.try_to_timestamp(text, F.lit("MMM d, yyyy[,] h:mm:ss a Z"))
 
 
 def format_log_date(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ from rillet.operators import retail as r
 from rillet.operators.interval_join import interval_join
 from rillet.operators.routing import fan_out
 from rillet.operators.running import prefix_aggregate, time_chunk
-from rillet.sources.json_codec import EMPTY, INVALID, OK
+from rillet.sources.json_codec import EMPTY, INVALID, OK, encode_json
 from rillet.sources.topic_log import (
     ARRIVAL_ORDER,
     distinct_records,
@@ -351,3 +351,35 @@ def purchase_correlation_stream(spark: SparkSession, tables_dir: str,
         F.col("electronics_partition").alias("partner_partition"),
         F.col("electronics_offset").alias("partner_offset"))
     return patterns.unionByName(rewards).unionByName(routed).unionByName(pairs)
+
+
+# ------------------------------------------------------------ quarantine and sinks
+
+def quarantined_purchases(spark: SparkSession, tables_dir: str, topic: str = PURCHASE_TOPIC) -> DataFrame:
+    """Records set aside by the purchase jobs, with the reason and their original text.
+
+    ``reason`` is ``invalid`` (not a JSON object, or a field of the wrong
+    type) or ``null_card`` (a purchase without a card number). Empty records
+    carry no purchase and are not quarantined.
+    """
+    log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [topic])
+    decoded = r.decode_purchases(log.withColumn("raw_value", F.col("value")))
+    records = distinct_records(decoded.select("topic", "partition", "offset", "timestamp",
+                                              "raw_value", "status"))
+    return (records.filter(F.col("status").isin(INVALID, r.NULL_CARD))
+            .select("partition", "offset", F.col("status").alias("reason"),
+                    F.col("raw_value").cast("string").alias("value")))
+
+
+def published_masked_purchases(spark: SparkSession, tables_dir: str,
+                               out_topic: str = "ccmasked") -> DataFrame:
+    """The masked purchases as the records a topic receives: null key, JSON value.
+
+    Fields that are null are left out of the JSON; dates are written as
+    ``MMM d, yyyy h:mm:ss a`` in UTC. Decoding these values gives back the
+    rows of :func:`masked_purchase_stream`.
+    """
+    m = masked_purchases(spark, tables_dir)
+    return m.select(F.lit(out_topic).alias("topic"), "partition", "offset",
+                    F.lit(None).cast("string").alias("key"),
+                    encode_json(r.PURCHASE_COLUMNS).alias("value"))
