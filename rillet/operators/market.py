@@ -19,10 +19,15 @@ TICKER_TABLE_TOPIC = "stock-ticker-table"
 TICKER_STREAM_TOPIC = "stock-ticker-stream"
 
 
-def decode_trades(records: DataFrame) -> DataFrame:
-    """Decode trade payloads; the record key is kept as UTF-8 text."""
+def decode_trades(records: DataFrame, keep: list[str] | None = None,
+                  outputs: list[str] | None = None) -> DataFrame:
+    """Decode trade payloads; the record key is kept as UTF-8 text.
+
+    ``keep`` names the record columns to carry (default: all but value) and
+    ``outputs`` the trade fields to return (default: all).
+    """
     keyed = records.withColumn("key", F.col("key").cast("string"))
-    return decode_json(keyed, TRADE_FIELDS)
+    return decode_json(keyed, TRADE_FIELDS, keep=keep, outputs=outputs)
 
 
 def decode_tickers(records: DataFrame) -> DataFrame:

@@ -30,18 +30,19 @@ CORRELATION_WINDOW_SECONDS = 20 * 60
 SECURITY_EMPLOYEE_ID = "000000"
 
 
-def decode_purchases(records: DataFrame) -> DataFrame:
+def decode_purchases(records: DataFrame, keep: list[str] | None = None,
+                     outputs: list[str] | None = None) -> DataFrame:
     """Decode purchase payloads; ``status`` is ok, empty, invalid or null_card.
 
     A decoded purchase without a card number is set aside as ``null_card``:
-    it can be neither masked nor published.
+    it can be neither masked nor published. ``keep`` names the record
+    columns to carry (default: all but key and value) and ``outputs`` the
+    purchase fields to return (default: all).
     """
-    keep = [c for c in records.columns if c not in ("value", "key")]
-    decoded = decode_json(records, PURCHASE_FIELDS, keep=keep)
-    status = (F.when((F.col("status") == OK) & F.col("creditCardNumber").isNull(),
-                     F.lit(NULL_CARD))
-              .otherwise(F.col("status")))
-    return decoded.withColumn("status", status)
+    if keep is None:
+        keep = [c for c in records.columns if c not in ("value", "key")]
+    return decode_json(records, PURCHASE_FIELDS, keep=keep, outputs=outputs,
+                       required="creditCardNumber", missing=NULL_CARD)
 
 
 def mask_purchases(purchases: DataFrame) -> DataFrame:

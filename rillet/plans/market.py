@@ -33,13 +33,16 @@ def trade_records(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC
 
 
 def trades(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
-           topic: str = TRADE_TOPIC) -> DataFrame:
-    """Valid trades (``topic, partition, offset, timestamp`` plus ``columns``), one row per record."""
+           topic: str = TRADE_TOPIC, with_time: bool = True) -> DataFrame:
+    """Valid trades (``topic, partition, offset``, the record ``timestamp`` when
+    ``with_time``, and ``columns``), one row per record."""
     log = read_topic_log(spark, table_path(tables_dir, "trade_topic"), [topic])
-    decoded = mk.decode_trades(log)
     cols = columns if columns is not None else ["key", *mk.TRADE_COLUMNS]
-    records = distinct_records(
-        decoded.select("topic", "partition", "offset", "timestamp", *cols, "status"))
+    ident = ["topic", "partition", "offset", *(["timestamp"] if with_time else [])]
+    record_cols = [c for c in cols if c not in mk.TRADE_COLUMNS]
+    decoded = mk.decode_trades(log, keep=ident + record_cols,
+                               outputs=[c for c in cols if c in mk.TRADE_COLUMNS])
+    records = distinct_records(decoded.select(*ident, *cols, "status"))
     # Filtering on status after collapsing copies keeps the decoder out of the filter.
     return records.filter(F.col("status") == OK).drop("status")
 
@@ -61,13 +64,13 @@ def companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_trade_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed trade rows; empty records give none and invalid JSON is set aside."""
-    t = trades(spark, tables_dir)
+    t = trades(spark, tables_dir, with_time=False)
     return t.select("partition", "offset", "key", *mk.TRADE_COLUMNS)
 
 
 def share_volume_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade as a share volume record: symbol, shares (64-bit) and industry."""
-    t = trades(spark, tables_dir, ["symbol", "shares", "industry"])
+    t = trades(spark, tables_dir, ["symbol", "shares", "industry"], with_time=False)
     return t.select("partition", "offset", "symbol", F.col("shares").cast("bigint").alias("shares"),
                     "industry")
 
@@ -86,14 +89,14 @@ def trade_reduce_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def share_volume_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total shares per industry as written on the trades (null industry is one group)."""
-    t = trades(spark, tables_dir, ["shares", "industry"])
+    t = trades(spark, tables_dir, ["shares", "industry"], with_time=False)
     return (t.groupBy("industry")
             .agg(F.sum(F.col("shares").cast("bigint")).cast("bigint").alias("shares")))
 
 
 def top_symbols_by_industry(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` symbols with the largest share volume in each industry."""
-    t = trades(spark, tables_dir, ["symbol", "shares", "industry"])
+    t = trades(spark, tables_dir, ["symbol", "shares", "industry"], with_time=False)
     volumes = (t.filter(F.col("industry").isNotNull() & F.col("symbol").isNotNull())
                .groupBy("industry", "symbol")
                .agg(F.sum(F.col("shares").cast("bigint")).cast("bigint").alias("shares")))
@@ -106,7 +109,7 @@ def trades_with_company_names(spark: SparkSession, tables_dir: str) -> DataFrame
     The company table is a fixed-size reference table; Spark broadcasts it
     when its size is under the broadcast threshold and shuffles otherwise.
     """
-    t = trades(spark, tables_dir, ["symbol", "shares", "sharePrice"])
+    t = trades(spark, tables_dir, ["symbol", "shares", "sharePrice"], with_time=False)
     names = companies(spark, tables_dir).select(F.upper("symbol").alias("company_symbol"),
                                                 F.col("name").alias("companyName"))
     joined = t.join(names, F.col("symbol") == F.col("company_symbol"), "left")

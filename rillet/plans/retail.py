@@ -42,23 +42,23 @@ def purchase_records(spark: SparkSession, tables_dir: str, topic: str = PURCHASE
 
 
 def masked_purchases(spark: SparkSession, tables_dir: str, topic: str = PURCHASE_TOPIC,
-                     columns: list[str] | None = None) -> DataFrame:
+                     columns: list[str] | None = None, with_time: bool = False) -> DataFrame:
     """Valid purchases with masked cards, one row per record.
 
-    Rows carry ``topic, partition, offset, timestamp`` and the purchase
-    fields (or only ``columns`` of them).
+    Rows carry ``topic, partition, offset``, the record ``timestamp`` when
+    ``with_time`` (for jobs that follow arrival order), and the purchase
+    fields (or only ``columns`` of them). Nothing else is read or shuffled.
     """
     log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [topic])
-    decoded = r.decode_purchases(log)
     fields = columns if columns is not None else r.PURCHASE_COLUMNS
-    records = distinct_records(
-        decoded.select("topic", "partition", "offset", "timestamp", *fields, "status"))
-    # The status filter stays above the step that collapses copies: pushed
-    # below it, the optimizer would inline the whole decoder into the filter.
+    ident = ["topic", "partition", "offset", *(["timestamp"] if with_time else [])]
+    decoded = r.decode_purchases(log, keep=ident, outputs=fields)
+    records = distinct_records(decoded)
+    # The status filter stays above the step that collapses copies.
     ok = records.filter(F.col("status") == OK)
     if "creditCardNumber" in fields:
         ok = r.mask_purchases(ok)
-    return ok.select("topic", "partition", "offset", "timestamp", *fields)
+    return ok.select(*ident, *fields)
 
 
 def client_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +148,9 @@ def security_employee_purchases(spark: SparkSession, tables_dir: str,
 
 def card_format_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every decoded purchase (null cards included): is the card well formed?"""
-    rec = purchase_records(spark, tables_dir)
+    log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [PURCHASE_TOPIC])
+    rec = distinct_records(r.decode_purchases(log, keep=["topic", "partition", "offset"],
+                                              outputs=["creditCardNumber"]))
     return (rec.filter(F.col("status").isin(OK, r.NULL_CARD))
             .select("partition", "offset", r.card_check().alias("valid")))
 
@@ -184,7 +186,9 @@ def client_name_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def observe_purchase_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of records read, empty, invalid, with a null card, and purchases passed on."""
-    rec = purchase_records(spark, tables_dir).select("status")
+    log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [PURCHASE_TOPIC])
+    rec = distinct_records(r.decode_purchases(log, keep=["topic", "partition", "offset"],
+                                              outputs=[])).select("status")
     status = F.col("status")
     return rec.agg(
         F.count(F.lit(1)).alias("records"),
@@ -227,7 +231,7 @@ def _pattern_rows(m: DataFrame, sink: str) -> DataFrame:
 def running_reward_stream(spark: SparkSession, tables_dir: str,
                           chunk_seconds: int = 60) -> DataFrame:
     """Patterns, and rewards carrying each reward name's running point total in arrival order."""
-    m = masked_purchases(spark, tables_dir)
+    m = masked_purchases(spark, tables_dir, with_time=True)
     return _pattern_rows(m, "patterns4").unionByName(_reward_rows(m, "rewards4", chunk_seconds))
 
 
@@ -328,7 +332,7 @@ def purchase_correlation_stream(spark: SparkSession, tables_dir: str,
     Purchases without a date are set aside. ``joined`` pairs exclude late
     purchases (see :func:`late_purchases`), which still feed the other sinks.
     """
-    m = masked_purchases(spark, tables_dir).filter(F.col("purchaseDate").isNotNull())
+    m = masked_purchases(spark, tables_dir, with_time=True).filter(F.col("purchaseDate").isNotNull())
     ident = ["sink", "partition", "offset"]
     partner = [F.lit(None).cast("int").alias("partner_partition"),
                F.lit(None).cast("bigint").alias("partner_offset")]
@@ -363,9 +367,9 @@ def quarantined_purchases(spark: SparkSession, tables_dir: str, topic: str = PUR
     carry no purchase and are not quarantined.
     """
     log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [topic])
-    decoded = r.decode_purchases(log.withColumn("raw_value", F.col("value")))
-    records = distinct_records(decoded.select("topic", "partition", "offset", "timestamp",
-                                              "raw_value", "status"))
+    decoded = r.decode_purchases(log.withColumn("raw_value", F.col("value")),
+                                 keep=["topic", "partition", "offset", "raw_value"], outputs=[])
+    records = distinct_records(decoded)
     return (records.filter(F.col("status").isin(INVALID, r.NULL_CARD))
             .select("partition", "offset", F.col("status").alias("reason"),
                     F.col("raw_value").cast("string").alias("value")))

@@ -77,7 +77,8 @@ def value_is_empty(value_text: Column) -> Column:
 
 
 def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "value",
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, outputs: list[str] | None = None,
+                required: str | None = None, missing: str | None = None) -> DataFrame:
     """Decode a JSON value column into typed fields plus ``status``.
 
     Every field is first read as text (a JSON number, quoted or not, keeps
@@ -85,7 +86,11 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
     field that does not convert makes the record ``invalid``. Absent numbers
     and booleans take their defaults once the record is valid.
 
-    ``keep`` lists the input columns carried along (default: all others).
+    ``keep`` lists the input columns carried along (default: all others) and
+    ``outputs`` the decoded fields to return (default: all); decode only what
+    a job needs, as the optimizer cannot prune the decoded row afterwards.
+    With ``required``, a valid record whose ``required`` field is null gets
+    status ``missing`` instead of ok.
     """
     text = F.col(value_col).cast("string")
     wire = T.StructType([T.StructField(n, T.StringType()) for n, _ in fields]
@@ -104,19 +109,23 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
         *keep, "_empty", "_object",
         (F.col("_j").isNull() | F.col("_j").getField(_CORRUPT).isNotNull()).alias("_corrupt"),
         *[F.col("_j").getField(n).alias(f"_raw_{n}") for n, k in fields if k not in ("string", "bool")],
-        *[_convert(F.col("_j").getField(n), k).alias(f"_typed_{n}") for n, k in fields])
+        *[_convert(F.col("_j").getField(n), k).alias(f"_typed_{n}") for n, k in fields
+          if outputs is None or n in outputs or n == required or k not in ("string", "bool")])
     # Stage 2: the record's status.
     bad_type = F.lit(False)
     for n, k in fields:
         if k not in ("string", "bool"):
             bad_type = bad_type | (F.col(f"_raw_{n}").isNotNull() & F.col(f"_typed_{n}").isNull())
     status = (F.when(F.col("_empty"), F.lit(EMPTY))
-              .when(F.col("_corrupt") | ~F.col("_object") | bad_type, F.lit(INVALID))
-              .otherwise(F.lit(OK)))
-    with_status = converted.select(*keep, *[f"_typed_{n}" for n, _ in fields], status.alias("status"))
+              .when(F.col("_corrupt") | ~F.col("_object") | bad_type, F.lit(INVALID)))
+    if required:
+        status = status.when(F.col(f"_typed_{required}").isNull(), F.lit(missing))
+    status = status.otherwise(F.lit(OK))
+    emitted = [(n, k) for n, k in fields if outputs is None or n in outputs]
+    with_status = converted.select(*keep, *[f"_typed_{n}" for n, _ in emitted], status.alias("status"))
     # Stage 3: defaults for absent numbers and booleans of valid records.
     out = [F.col(c) for c in keep]
-    for n, k in fields:
+    for n, k in emitted:
         value = F.col(f"_typed_{n}")
         if k in _DEFAULTS:
             value = F.when(F.col("status") == OK, F.coalesce(value, F.lit(_DEFAULTS[k])))
