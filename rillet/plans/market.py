@@ -47,12 +47,18 @@ def trades(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
     return records.filter(F.col("status") == OK).drop("status")
 
 
-def ticker_records(spark: SparkSession, tables_dir: str, topic: str = TICKER_TOPIC) -> DataFrame:
-    """Decoded ticker records (updates and deletes, invalid ones removed), one row per record."""
+def ticker_records(spark: SparkSession, tables_dir: str, topic: str = TICKER_TOPIC,
+                   shared: bool = False) -> DataFrame:
+    """Decoded ticker records (updates and deletes, invalid ones removed), one row per record.
+
+    ``shared``: the rows feed several filtered branches, which then share
+    one scan and one shuffle.
+    """
     log = read_topic_log(spark, table_path(tables_dir, "ticker_topic"), [topic])
     decoded = mk.decode_tickers(log)
     records = distinct_records(decoded.select("topic", "partition", "offset", "timestamp",
-                                              "symbol", "price", "deleted", "status"))
+                                              "symbol", "price", "deleted", "status"),
+                               shared=shared)
     return records.filter(F.col("status") != INVALID).drop("status")
 
 
@@ -164,7 +170,7 @@ def ticker_stream_vs_table(spark: SparkSession, tables_dir: str,
     rows: per key and per ``interval_seconds`` of record time, the last
     record, as a cache flushed at each commit interval would emit them.
     """
-    recs = ticker_records(spark, tables_dir)
+    recs = ticker_records(spark, tables_dir, shared=True)
     stream = recs.select(F.lit("stream").alias("sink"), "partition", "offset", "symbol", "price")
     table = coalesced_updates(recs, "symbol", ["price", "partition", "offset"], "deleted",
                               interval_seconds)

@@ -42,18 +42,21 @@ def purchase_records(spark: SparkSession, tables_dir: str, topic: str = PURCHASE
 
 
 def masked_purchases(spark: SparkSession, tables_dir: str, topic: str = PURCHASE_TOPIC,
-                     columns: list[str] | None = None, with_time: bool = False) -> DataFrame:
+                     columns: list[str] | None = None, with_time: bool = False,
+                     shared: bool = False) -> DataFrame:
     """Valid purchases with masked cards, one row per record.
 
     Rows carry ``topic, partition, offset``, the record ``timestamp`` when
     ``with_time`` (for jobs that follow arrival order), and the purchase
     fields (or only ``columns`` of them). Nothing else is read or shuffled.
+    ``shared``: the rows feed several filtered branches of one job, which
+    then share one scan and one shuffle (see ``distinct_records``).
     """
     log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [topic])
     fields = columns if columns is not None else r.PURCHASE_COLUMNS
     ident = ["topic", "partition", "offset", *(["timestamp"] if with_time else [])]
     decoded = r.decode_purchases(log, keep=ident, outputs=fields)
-    records = distinct_records(decoded)
+    records = distinct_records(decoded, shared=shared)
     # The status filter stays above the step that collapses copies.
     ok = records.filter(F.col("status") == OK)
     if "creditCardNumber" in fields:
@@ -280,7 +283,7 @@ def correlate(coffee: DataFrame, electronics: DataFrame, how: str = "inner",
 def _pairing_inputs(spark: SparkSession, tables_dir: str, outer: bool):
     m = masked_purchases(spark, tables_dir,
                          columns=["customerId", "itemPurchased", "price", "purchaseDate",
-                                  "department"])
+                                  "department"], shared=True)
     if outer:
         m = m.filter(F.col("customerId").isNotNull())
     return _departments(m)
@@ -332,7 +335,8 @@ def purchase_correlation_stream(spark: SparkSession, tables_dir: str,
     Purchases without a date are set aside. ``joined`` pairs exclude late
     purchases (see :func:`late_purchases`), which still feed the other sinks.
     """
-    m = masked_purchases(spark, tables_dir, with_time=True).filter(F.col("purchaseDate").isNotNull())
+    m = (masked_purchases(spark, tables_dir, with_time=True, shared=True)
+         .filter(F.col("purchaseDate").isNotNull()))
     ident = ["sink", "partition", "offset"]
     partner = [F.lit(None).cast("int").alias("partner_partition"),
                F.lit(None).cast("bigint").alias("partner_offset")]

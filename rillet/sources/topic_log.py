@@ -67,7 +67,8 @@ def read_topic_log(spark: SparkSession, path: str, topics: list[str] | None = No
     return df
 
 
-def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY,
+                     shared: bool = False) -> DataFrame:
     """Keep one row per record id ``(topic, partition, offset)``.
 
     Copies of a record are identical rows, and stay identical under any
@@ -77,13 +78,22 @@ def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFra
     aggregate). Projecting first shrinks the shuffle to the columns a job
     needs; the rows must keep the record id. On a stream, ids are
     remembered for ``delay`` of record time.
+
+    Filters applied to the result are pushed below this shuffle, which
+    shrinks it. With ``shared`` (the result feeds several branches of one
+    job, each with its own filter) the rows leave through a generator that
+    keeps those filters above it, so every branch reads the same shuffle and
+    the log is scanned and decoded once.
     """
     missing = [c for c in RECORD_ID if c not in df.columns]
     if missing:
         raise ValueError(f"rows must keep the record id; missing {missing}")
     if df.isStreaming:
         return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    return df.distinct()
+    unique = df.distinct()
+    if shared:
+        unique = unique.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return unique
 
 
 def arrival_order() -> list[Column]:
