@@ -204,8 +204,11 @@ def observe_purchase_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ stateful jobs
 
-def _reward_rows(m: DataFrame, sink: str, chunk_seconds: int) -> DataFrame:
-    """Reward rows whose totalRewardPoints is the running total per reward name."""
+def reward_rows(m: DataFrame, sink: str, chunk_seconds: int = 60) -> DataFrame:
+    """Reward rows of ``sink`` whose totalRewardPoints is the running total per reward name.
+
+    ``m`` holds masked purchases with their record ``timestamp``.
+    """
     base = m.select("partition", "offset", "timestamp", "price", "quantity",
                     r.reward_customer().alias("_name"),
                     r.reward_points().cast("bigint").alias("_points"),
@@ -235,7 +238,7 @@ def running_reward_stream(spark: SparkSession, tables_dir: str,
                           chunk_seconds: int = 60) -> DataFrame:
     """Patterns, and rewards carrying each reward name's running point total in arrival order."""
     m = masked_purchases(spark, tables_dir, with_time=True)
-    return _pattern_rows(m, "patterns4").unionByName(_reward_rows(m, "rewards4", chunk_seconds))
+    return _pattern_rows(m, "patterns4").unionByName(reward_rows(m, "rewards4", chunk_seconds))
 
 
 def reward_balance_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,7 +345,7 @@ def purchase_correlation_stream(spark: SparkSession, tables_dir: str,
                F.lit(None).cast("bigint").alias("partner_offset")]
 
     patterns = _pattern_rows(m, "patterns5").select(*ident, *partner)
-    rewards = _reward_rows(m, "rewards5", chunk_seconds).select(*ident, *partner)
+    rewards = reward_rows(m, "rewards5", chunk_seconds).select(*ident, *partner)
     branch = r.department_branch()
     routed = (m.withColumn("_b", branch).filter(F.col("_b").isNotNull())
               .select(F.concat(F.col("_b"), F.lit("5")).alias("sink"), "partition", "offset",

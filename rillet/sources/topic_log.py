@@ -68,7 +68,7 @@ def read_topic_log(spark: SparkSession, path: str, topics: list[str] | None = No
 
 
 def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY,
-                     shared: bool = False) -> DataFrame:
+                     shared: bool = False, time_col: str = "timestamp") -> DataFrame:
     """Keep one row per record id ``(topic, partition, offset)``.
 
     Copies of a record are identical rows, and stay identical under any
@@ -77,7 +77,8 @@ def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY,
     the shuffle (``dropDuplicates`` on the id would plan a sort-based
     aggregate). Projecting first shrinks the shuffle to the columns a job
     needs; the rows must keep the record id. On a stream, ids are
-    remembered for ``delay`` of record time.
+    remembered for ``delay`` of ``time_col`` (the record time, or the event
+    time when a job watermarks on that: a query has one watermark).
 
     Filters applied to the result are pushed below this shuffle, which
     shrinks it. With ``shared`` (the result feeds several branches of one
@@ -89,7 +90,7 @@ def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY,
     if missing:
         raise ValueError(f"rows must keep the record id; missing {missing}")
     if df.isStreaming:
-        return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+        return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(RECORD_ID)
     unique = df.distinct()
     if shared:
         unique = unique.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -236,7 +236,13 @@ def start_correlation(spark: SparkSession, source: TopicSource, out_path: str,
                            F.col("customerId"), _purchase_json())
     queries.append(_start(routed, out_path, checkpoint_root, "departments5", trigger))
 
-    timed = m.withWatermark("purchaseDate", lateness).withColumn("_b", branch)
+    log = source.read(spark, [in_topic])
+    dated = r.decode_purchases(log).filter((F.col("status") == OK)
+                                           & F.col("purchaseDate").isNotNull())
+    # One watermark per query: copies share their purchase date, so they are
+    # collapsed within the event-time watermark the join uses.
+    events = r.mask_purchases(distinct_records(dated, delay=lateness, time_col="purchaseDate"))
+    timed = events.withColumn("_b", branch)
     cols = ["partition", "offset", "timestamp", "customerId", "itemPurchased", "price",
             "purchaseDate"]
     coffee = timed.filter(F.col("_b") == r.COFFEE).select(*[F.col(c).alias("c_" + c) for c in cols])
