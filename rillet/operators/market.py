@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.numeric import round_two_decimals
 from rillet.operators.running import prefix_aggregate, time_chunk
-from rillet.sources.json_codec import EMPTY, OK, TICKER_FIELDS, TRADE_FIELDS, decode_json
+from rillet.sources.json_codec import EMPTY, TICKER_FIELDS, TRADE_FIELDS, decode_json
 from rillet.sources.topic_log import arrival_struct
 
 TRADE_COLUMNS = [n for n, _ in TRADE_FIELDS]
@@ -148,16 +148,3 @@ def attach_latest_news(trades: DataFrame, news: DataFrame, chunk_seconds: int =
                     F.col("_latest.h").alias("headline"),
                     F.col("_latest.t").alias("headline_time")))
 
-
-__all__ = [
-    "OK",
-    "attach_latest_news",
-    "cogroup_by_symbol",
-    "company_directory",
-    "decode_tickers",
-    "decode_trades",
-    "reduce_by_symbol",
-    "share_volume_by_symbol",
-    "ticker_quotes",
-    "top_symbols",
-]

@@ -14,7 +14,7 @@ from rillet.functions.cards import card_format_valid, mask_card
 from rillet.functions.numeric import truncate_to_int
 from rillet.functions.text import concat_null_as_text, equals_ignore_case, utf16_hash
 from rillet.operators.routing import branch_label
-from rillet.sources.json_codec import OK, PURCHASE_FIELDS, decode_json
+from rillet.sources.json_codec import PURCHASE_FIELDS, decode_json
 
 NULL_CARD = "null_card"
 
@@ -68,30 +68,6 @@ def reward_points() -> Column:
     return truncate_to_int(amount())
 
 
-def purchase_pattern(purchases: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """zipCode, item, date and amount of each purchase."""
-    return purchases.select(*(keep or []), "zipCode",
-                            F.col("itemPurchased").alias("item"),
-                            F.col("purchaseDate").alias("date"),
-                            amount().alias("amount"))
-
-
-def reward_record(purchases: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """The reward record of each purchase taken alone.
-
-    ``totalRewardPoints`` equals the purchase's own points here;
-    :func:`rillet.operators.running.prefix_aggregate` turns it into a
-    running total.
-    """
-    points = reward_points()
-    return purchases.select(*(keep or []),
-                            reward_customer().alias("customerId"),
-                            amount().alias("purchaseTotal"),
-                            points.cast("bigint").alias("totalRewardPoints"),
-                            points.alias("currentRewardPoints"),
-                            F.lit(0).alias("daysFromLastPurchase"))
-
-
 def expensive(threshold: float = PRICE_THRESHOLD) -> Column:
     """Unit price strictly above ``threshold`` (NaN is not above anything)."""
     return (F.col("price") > F.lit(threshold)) & ~F.isnan(F.col("price"))

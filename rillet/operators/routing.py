@@ -1,4 +1,4 @@
-"""Generic record routing: re-keying, labelled branches and fan-out."""
+"""Generic record routing: labelled branches, fan-out and long record keys."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def rekey(df: DataFrame, key: Column) -> DataFrame:
-    """Replace the record key with an expression over the record."""
-    return df.withColumn("key", key)
-
-
 def branch_label(conditions: list[tuple[str, Column]]) -> Column:
     """Label of the first matching branch, or null when none matches.
 

@@ -70,8 +70,9 @@ def client_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     named = directory.select(
         "customerId",
         r.concat_null_as_text(F.col("lastName"), ", ", F.col("firstName")).alias("name"))
-    # Rows equal in customerId are copies; one row per id remains.
-    return named.dropDuplicates(["customerId"])
+    # Rows equal in customerId are identical copies, so a distinct of the
+    # projected rows (a hash aggregate) leaves one row per id.
+    return named.distinct()
 
 
 # ----------------------------------------------------------- stateless jobs
@@ -82,11 +83,6 @@ def masked_purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select("partition", "offset", *r.PURCHASE_COLUMNS)
 
 
-_PATTERN_COLS = ["zipCode", "item", "date", "amount"]
-_REWARD_COLS = ["customerId", "purchaseTotal", "totalRewardPoints", "currentRewardPoints",
-                "daysFromLastPurchase"]
-
-
 def _pattern_and_reward_columns(sink_col: str, pattern_sinks: list[str],
                                 reward_sinks: list[str], total=None) -> list:
     """Columns of the pattern and reward records, each null on the other sink."""

@@ -54,11 +54,6 @@ _SPARK_TYPES = {
 _DEFAULTS = {"int": 0, "double": 0.0, "bool": False}
 
 
-def record_struct_type(fields: list[tuple[str, str]]) -> T.StructType:
-    """The typed schema of decoded records."""
-    return T.StructType([T.StructField(n, _SPARK_TYPES[k]) for n, k in fields])
-
-
 def _convert(raw: Column, kind: str) -> Column:
     if kind == "int":
         return json_int(raw)

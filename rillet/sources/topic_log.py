@@ -42,17 +42,21 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_topic_log(spark: SparkSession, path: str, topics: list[str] | None = None,
                    streaming: bool = False, fmt: str = "parquet",
-                   options: dict[str, str] | None = None) -> DataFrame:
-    """Read a topic log in batch or as a stream, keeping only ``topics``.
+                   options: dict[str, str] | None = None,
+                   topic_pattern: str | None = None) -> DataFrame:
+    """Read a topic log in batch or as a stream, keeping only ``topics``
+    (or the topics whose whole name matches ``topic_pattern``).
 
     With ``fmt='kafka'`` the path is ignored and ``options`` carry the broker
-    settings; the topics are subscribed and read from the earliest offset.
-    For files, the topic filter is pushed into the Parquet scan (or prunes
-    partitions when the log is partitioned by topic).
+    settings; the topics are subscribed (by list or pattern) and read from
+    the earliest offset. For files, the topic filter is pushed into the
+    Parquet scan (or prunes partitions when the log is partitioned by topic).
     """
     options = dict(options or {})
     if fmt == "kafka":
-        if topics:
+        if topic_pattern:
+            options.setdefault("subscribePattern", topic_pattern)
+        elif topics:
             options.setdefault("subscribe", ",".join(topics))
         options.setdefault("startingOffsets", "earliest")
         reader = spark.readStream if streaming else spark.read
@@ -64,6 +68,8 @@ def read_topic_log(spark: SparkSession, path: str, topics: list[str] | None = No
         df = spark.read.options(**options).parquet(path)
     if topics:
         df = df.filter(F.col("topic").isin(list(topics)))
+    if topic_pattern:
+        df = select_topics_by_pattern(df, topic_pattern)
     return df
 
 
@@ -97,11 +103,6 @@ def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY,
     return unique
 
 
-def arrival_order() -> list[Column]:
-    """Sort expressions for arrival order."""
-    return [F.col(c).asc() for c in ARRIVAL_ORDER]
-
-
 def arrival_struct(prefix: str = "") -> Column:
     """Arrival order as one comparable struct, for ``min_by`` / ``max_by``."""
     return F.struct(*[F.col(prefix + c).alias(c) for c in ARRIVAL_ORDER])

@@ -29,11 +29,6 @@ from rillet.sources.sinks import json_value, start_topic_log_stream, topic_recor
 from rillet.sources.topic_log import ARRIVAL_ORDER, distinct_records, read_topic_log
 from rillet.streaming.state import changelog_writer, running_totals
 
-PATTERN_FIELDS = ["zipCode", "item", "date", "amount"]
-REWARD_FIELDS = ["customerId", "purchaseTotal", "totalRewardPoints", "currentRewardPoints",
-                 "daysFromLastPurchase"]
-
-
 @dataclass
 class TopicSource:
     """Where a job reads its topic: a Parquet topic log path, or Kafka options."""

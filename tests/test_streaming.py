@@ -63,6 +63,7 @@ def streamed(spark, data_root, tmp_path_factory):
                                        in_topic="transactions"),
             *smarket.start_stream_vs_table(spark, src["ticker_topic"], out, ckpt,
                                            processing_time=False),
+            smarket.start_trade_table(spark, src["trade_topic"], out, ckpt),
         ]
         for q in queries:
             q.awaitTermination()
@@ -169,3 +170,15 @@ def test_stream_and_table_views(spark, streamed):
     table = read_changelog_table(spark, os.path.join(out, "ticker_table"), "symbol",
                                  ["price", "partition", "offset"], deleted="deleted")
     assert spark_rows(table) == spark_rows(market.ticker_latest_upsert(spark, data))
+
+
+def test_trade_table_and_quarantine(spark, streamed):
+    data, out = streamed
+    written = spark.read.parquet(os.path.join(out, "trades"))
+    trades = written.filter("topic = 'stock-transactions'").select(
+        "partition", "offset", "key", *market.mk.TRADE_COLUMNS)
+    assert spark_rows(trades) == spark_rows(market.decode_trade_log(spark, data))
+    invalid = market.trade_records(spark, data).filter("status = 'invalid'").count()
+    quarantined = written.filter("topic = 'stock-transactions.quarantine'")
+    assert quarantined.count() == invalid
+    assert quarantined.filter(F.col("raw_value").isNull()).count() == 0
