@@ -30,14 +30,6 @@ def time_chunk(ts: Column | str, seconds: int = DEFAULT_CHUNK_SECONDS) -> Column
     return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def _null_safe_join(big: DataFrame, small: DataFrame, cols: list[str]) -> DataFrame:
-    renamed = small.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                           *[c for c in small.columns if c not in cols])
-    cond = [big[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
-    joined = big.join(renamed, on=cond, how="left")
-    return joined.drop(*[f"_r_{c}" for c in cols])
-
-
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunk: str,
                      value: str, out: str, how: str = "sum", inclusive: bool = True) -> DataFrame:
     """Add column ``out``: the running ``sum`` or ``max`` of ``value`` per key.
@@ -52,20 +44,29 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunk: st
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
-    part = [*keys, chunk]
+    # One struct column names the (key, chunk) group: struct equality treats
+    # null fields as equal, so null keys form their own group, and the window,
+    # the chunk totals and the join back all use the same hash partitioning,
+    # which the big side keeps from its one shuffle.
+    group = F.struct(*[F.col(k) for k in keys], F.col(chunk).alias("_c"))
+    base = df.withColumn("_group", group).withColumn(
+        "_key", F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0))
     upper = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
+    local_w = (Window.partitionBy("_group").orderBy(*[F.col(c) for c in order])
                .rowsBetween(Window.unboundedPreceding, upper))
-    local = df.withColumn("_local", agg(value).over(local_w))
+    local = base.withColumn("_local", agg(value).over(local_w))
 
-    totals = local.groupBy(*part).agg(agg(value).alias("_chunk_agg"))
-    carry_w = Window.orderBy(chunk) if not keys else Window.partitionBy(*keys).orderBy(chunk)
-    carry_w = carry_w.rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*part, agg("_chunk_agg").over(carry_w).alias("_carry"))
+    totals = local.groupBy("_group", "_key", F.col(chunk).alias("_c")).agg(
+        agg(value).alias("_chunk_agg"))
+    carry_w = (Window.partitionBy("_key").orderBy("_c")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = totals.select(F.col("_group").alias("_carry_group"),
+                          agg("_chunk_agg").over(carry_w).alias("_carry"))
 
-    joined = _null_safe_join(local, carry, part)
+    joined = local.join(carry, F.col("_group") == F.col("_carry_group"), "left")
     if how == "sum":
         result = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     else:
         result = F.greatest(F.col("_local"), F.col("_carry"))
-    return joined.withColumn(out, result).drop("_local", "_carry")
+    return (joined.withColumn(out, result)
+            .drop("_local", "_carry", "_group", "_key", "_carry_group"))
