@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall time, adaptive execution with skew
@@ -54,3 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
     return root
+
+
+def checkpoint_location(spark: SparkSession, root: str | None, name: str) -> str:
+    """Checkpoint folder of query ``name``: below ``root``, or below the session's
+    ``spark.checkpoint.dir`` when no root is given."""
+    return os.path.join(root or checkpoint_root(spark), name)

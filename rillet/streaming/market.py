@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators import market as mk
+from rillet.session import checkpoint_location
 from rillet.sources.console import labelled_line
 from rillet.sources.json_codec import INVALID, OK
 from rillet.sources.sinks import start_topic_log_stream, topic_records
@@ -23,10 +24,11 @@ from rillet.streaming.retail import TopicSource
 from rillet.streaming.state import changelog_writer
 
 
-def _start_changelog(df: DataFrame, table_path: str, checkpoint_root: str, name: str,
+def _start_changelog(df: DataFrame, table_path: str, checkpoint_root: str | None, name: str,
                      trigger: dict | None) -> StreamingQuery:
     return (df.writeStream.outputMode("update")
-            .option("checkpointLocation", os.path.join(checkpoint_root, name))
+            .option("checkpointLocation",
+                    checkpoint_location(df.sparkSession, checkpoint_root, name))
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(changelog_writer(table_path)).queryName(name).start())
 
@@ -38,7 +40,7 @@ def decoded_trade_stream(spark: SparkSession, source: TopicSource,
 
 
 def start_trade_table(spark: SparkSession, source: TopicSource, out_root: str,
-                      checkpoint_root: str, topic: str = "stock-transactions",
+                      checkpoint_root: str | None = None, topic: str = "stock-transactions",
                       trigger: dict | None = None) -> StreamingQuery:
     """Write typed trades as a Parquet table; quarantine invalid JSON with its record id."""
     decoded = decoded_trade_stream(spark, source, topic)
@@ -53,12 +55,12 @@ def start_trade_table(spark: SparkSession, source: TopicSource, out_root: str,
     both = good.unionByName(bad)
     return (both.writeStream.outputMode("append").format("parquet").partitionBy("topic")
             .option("path", os.path.join(out_root, "trades"))
-            .option("checkpointLocation", os.path.join(checkpoint_root, "trades"))
+            .option("checkpointLocation", checkpoint_location(spark, checkpoint_root, "trades"))
             .trigger(**(trigger or {"availableNow": True})).queryName("trades").start())
 
 
 def start_share_volume(spark: SparkSession, source: TopicSource, table_path: str,
-                       checkpoint_root: str, topic: str = "stock-transactions",
+                       checkpoint_root: str | None = None, topic: str = "stock-transactions",
                        trigger: dict | None = None) -> StreamingQuery:
     """Running share volume per symbol with the industry of its first trade (update mode)."""
     t = decoded_trade_stream(spark, source, topic).filter(F.col("status") == OK)
@@ -67,7 +69,7 @@ def start_share_volume(spark: SparkSession, source: TopicSource, table_path: str
 
 
 def start_trade_reduce(spark: SparkSession, source: TopicSource, table_path: str,
-                       checkpoint_root: str, topic: str = "stock-transactions",
+                       checkpoint_root: str | None = None, topic: str = "stock-transactions",
                        trigger: dict | None = None) -> StreamingQuery:
     """Running reduction per symbol: summed shares, other fields of its first trade."""
     t = decoded_trade_stream(spark, source, topic).filter(F.col("status") == OK)
@@ -98,7 +100,7 @@ def _latest_per_symbol(recs: DataFrame) -> DataFrame:
 
 
 def start_ticker_table(spark: SparkSession, source: TopicSource, table_path: str,
-                       checkpoint_root: str, topic: str = "stock-ticker",
+                       checkpoint_root: str | None = None, topic: str = "stock-ticker",
                        trigger: dict | None = None) -> StreamingQuery:
     """Latest price per ticker key as a changelog: each batch appends the keys it changed.
 
@@ -106,11 +108,12 @@ def start_ticker_table(spark: SparkSession, source: TopicSource, table_path: str
     :func:`rillet.streaming.state.read_changelog_table` drops those keys.
     """
     recs = decoded_ticker_stream(spark, source, topic)
-    return _start_changelog(_latest_per_symbol(recs), table_path, checkpoint_root, "ticker_table", trigger)
+    return _start_changelog(_latest_per_symbol(recs), table_path, checkpoint_root, "ticker_table",
+                            trigger)
 
 
 def start_stream_vs_table(spark: SparkSession, source: TopicSource, out_root: str,
-                          checkpoint_root: str, topic: str = "stock-ticker",
+                          checkpoint_root: str | None = None, topic: str = "stock-ticker",
                           interval: str = "15 seconds", processing_time: bool = True
                           ) -> list[StreamingQuery]:
     """Print the ticker topic as a stream (every record) and as a table (coalesced updates).
@@ -127,8 +130,8 @@ def start_stream_vs_table(spark: SparkSession, source: TopicSource, out_root: st
         labelled_line("stock-ticker-stream", F.col("symbol"),
                       F.to_json(F.struct("price", "symbol"))))
     q1 = start_topic_log_stream(stream_lines, os.path.join(out_root, "ticker_stream"),
-                                os.path.join(checkpoint_root, "ticker_stream"), trigger,
-                                name="ticker_stream")
-    q2 = _start_changelog(_latest_per_symbol(recs), os.path.join(out_root, "ticker_table"), checkpoint_root,
-                          "ticker_table_updates", trigger)
+                                checkpoint_location(spark, checkpoint_root, "ticker_stream"),
+                                trigger, name="ticker_stream")
+    q2 = _start_changelog(_latest_per_symbol(recs), os.path.join(out_root, "ticker_table"),
+                          checkpoint_root, "ticker_table_updates", trigger)
     return [q1, q2]

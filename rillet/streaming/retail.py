@@ -24,11 +24,16 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.operators import retail as r
 from rillet.operators.interval_join import interval_join
 from rillet.operators.routing import long_key_bytes
+from rillet.session import checkpoint_location
 from rillet.sources.json_codec import EMPTY, INVALID, OK
 from rillet.sources.sinks import json_value, start_topic_log_stream, topic_records
 from rillet.sources.topic_log import ARRIVAL_ORDER, distinct_records, read_topic_log
 from rillet.streaming.state import changelog_writer, running_totals
 
+# Source partitions a repartitioned file log can tell apart in its offsets.
+OFFSET_SPAN = 1 << 16
+
+
 @dataclass
 class TopicSource:
     """Where a job reads its topic: a Parquet topic log path, or Kafka options."""
@@ -42,15 +47,12 @@ class TopicSource:
                               options=self.options)
 
 
-def _checkpoint(root: str, name: str) -> str:
-    return os.path.join(root, name)
-
-
-def _start(df: DataFrame, out_root: str, checkpoint_root: str, name: str,
+def _start(df: DataFrame, out_root: str, checkpoint_root: str | None, name: str,
            trigger: dict | None) -> StreamingQuery:
     """Start query ``name``; it owns the topic log ``<out_root>/<name>`` and its checkpoint."""
     return start_topic_log_stream(df, os.path.join(out_root, name),
-                                  _checkpoint(checkpoint_root, name), trigger, name=name)
+                                  checkpoint_location(df.sparkSession, checkpoint_root, name),
+                                  trigger, name=name)
 
 
 def decoded_purchase_stream(spark: SparkSession, source: TopicSource, topic: str) -> DataFrame:
@@ -101,7 +103,7 @@ def _reward_json(total: Column | None = None) -> Column:
 
 
 def start_masked_purchases(spark: SparkSession, source: TopicSource, out_path: str,
-                           checkpoint_root: str, in_topic: str = "transactions",
+                           checkpoint_root: str | None = None, in_topic: str = "transactions",
                            out_topic: str = "ccmasked", trigger: dict | None = None) -> StreamingQuery:
     """Mask purchases and publish them as JSON (null key); count records before and after."""
     decoded = observe_counts(decoded_purchase_stream(spark, source, in_topic), "purchases_read")
@@ -113,7 +115,7 @@ def start_masked_purchases(spark: SparkSession, source: TopicSource, out_path: s
 
 
 def start_patterns_and_rewards(spark: SparkSession, source: TopicSource, out_path: str,
-                               checkpoint_root: str, in_topic: str = "transactions2",
+                               checkpoint_root: str | None = None, in_topic: str = "transactions2",
                                topics: tuple[str, str] = ("patterns", "rewards"),
                                trigger: dict | None = None) -> StreamingQuery:
     """Publish a purchase pattern and a reward record per masked purchase."""
@@ -125,8 +127,8 @@ def start_patterns_and_rewards(spark: SparkSession, source: TopicSource, out_pat
     return _start(out, out_path, checkpoint_root, "patterns_rewards", trigger)
 
 
-def start_routing(spark: SparkSession, source: TopicSource, out_path: str, checkpoint_root: str,
-                  in_topic: str = "transactions3", suffix: str = "3",
+def start_routing(spark: SparkSession, source: TopicSource, out_path: str,
+                  checkpoint_root: str | None = None, in_topic: str = "transactions3", suffix: str = "3",
                   threshold: float = r.PRICE_THRESHOLD, trigger: dict | None = None) -> StreamingQuery:
     """Route masked purchases to five topics; the expensive sink is keyed by purchase time.
 
@@ -149,18 +151,23 @@ def start_routing(spark: SparkSession, source: TopicSource, out_path: str, check
 
 
 def start_customer_repartition(spark: SparkSession, source: TopicSource, out_path: str,
-                               checkpoint_root: str, in_topic: str = "transactions4",
+                               checkpoint_root: str | None = None, in_topic: str = "transactions4",
                                through_topic: str = "customer_transactions", n: int = 4,
                                trigger: dict | None = None) -> StreamingQuery:
     """Write masked purchases to an ``n``-partition topic, partition = customer id hash mod n.
 
     Key and value stay as they were; purchases without a customer id are
-    quarantined.
+    quarantined. In a file log the record's offset in the new topic is
+    ``source offset * OFFSET_SPAN + source partition``: records of different
+    source partitions then never share an id in a target partition (a broker
+    would number them itself).
     """
     decoded = decoded_purchase_stream(spark, source, in_topic)
     m = r.mask_purchases(decoded.filter((F.col("status") == OK) & F.col("customerId").isNotNull()))
     _, target = r.customer_partition(n)
-    out = topic_records(m.withColumn("partition", target), through_topic, None, _purchase_json())
+    renumbered = m.withColumn("offset", F.col("offset") * OFFSET_SPAN + F.col("partition"))
+    out = topic_records(renumbered.withColumn("partition", target), through_topic, None,
+                        _purchase_json())
     out = out.unionByName(_quarantine(decoded, in_topic,
                                       (F.col("status") == OK) & F.col("customerId").isNull()))
     return _start(out, out_path, checkpoint_root, "customer_repartition", trigger)
@@ -175,7 +182,7 @@ def running_reward_rows(m: DataFrame) -> DataFrame:
 
 
 def start_running_rewards(spark: SparkSession, source: TopicSource, out_path: str,
-                          checkpoint_root: str, in_topic: str = "transactions4",
+                          checkpoint_root: str | None = None, in_topic: str = "transactions4",
                           topics: tuple[str, str] = ("patterns4", "rewards4"),
                           require_date: bool = False,
                           trigger: dict | None = None) -> list[StreamingQuery]:
@@ -211,7 +218,7 @@ def start_running_rewards(spark: SparkSession, source: TopicSource, out_path: st
 
 
 def start_correlation(spark: SparkSession, source: TopicSource, out_path: str,
-                      checkpoint_root: str, in_topic: str = "transactions5",
+                      checkpoint_root: str | None = None, in_topic: str = "transactions5",
                       lateness: str = "1 day", window_seconds: int = r.CORRELATION_WINDOW_SECONDS,
                       trigger: dict | None = None) -> list[StreamingQuery]:
     """The event-time retail job: patterns5, rewards5, coffee5/electronics5 and joined pairs.
@@ -257,7 +264,7 @@ def start_correlation(spark: SparkSession, source: TopicSource, out_path: str,
 
 
 def start_reward_balances(spark: SparkSession, source: TopicSource, table_path: str,
-                          checkpoint_root: str, in_topic: str = "transactions",
+                          checkpoint_root: str | None = None, in_topic: str = "transactions",
                           trigger: dict | None = None) -> StreamingQuery:
     """Upsert point balances per reward name into a changelog table.
 
@@ -273,7 +280,8 @@ def start_reward_balances(spark: SparkSession, source: TopicSource, table_path:
                 .agg(F.sum("points").cast("bigint").alias("totalRewardPoints"),
                      F.count(F.lit(1)).alias("purchases")))
     return (balances.writeStream.outputMode("update")
-            .option("checkpointLocation", _checkpoint(checkpoint_root, "reward_balances"))
+            .option("checkpointLocation",
+                    checkpoint_location(spark, checkpoint_root, "reward_balances"))
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(changelog_writer(table_path)).queryName("reward_balances").start())
 

@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.routing import fan_out
+from rillet.session import checkpoint_location
 from rillet.sources import console
 from rillet.sources.sinks import start_topic_log_stream, topic_records
 from rillet.sources.topic_log import distinct_records
 from rillet.streaming.retail import TopicSource
 
 
-def start_uppercase(spark: SparkSession, source: TopicSource, out_root: str, checkpoint_root: str,
-                    in_topic: str = "YellingAppInput", out_topic: str = "YellingAppOutput",
+def start_uppercase(spark: SparkSession, source: TopicSource, out_root: str,
+                    checkpoint_root: str | None = None, in_topic: str = "YellingAppInput", out_topic: str = "YellingAppOutput",
                     trigger: dict | None = None) -> StreamingQuery:
     """Upper-case every line and publish it with the input key; counts records seen."""
     recs = distinct_records(source.read(spark, [in_topic]))
     recs = recs.observe("lines_seen", F.count(F.lit(1)).alias("lines"))
     out = topic_records(recs, out_topic, F.col("key"), F.upper(F.col("value").cast("string")))
     return start_topic_log_stream(out, os.path.join(out_root, "uppercase"),
-                                  os.path.join(checkpoint_root, "uppercase"), trigger,
-                                  name="uppercase")
+                                  checkpoint_location(spark, checkpoint_root, "uppercase"),
+                                  trigger, name="uppercase")
 
 
 def start_console_lines_to_topics(spark: SparkSession, source: TopicSource, out_root: str,
-                                  checkpoint_root: str, in_topic: str = "console-lines",
+                                  checkpoint_root: str | None = None, in_topic: str = "console-lines",
                                   targets: str = "kv-left,kv-right",
                                   trigger: dict | None = None) -> StreamingQuery:
     """Parse ``key:value`` lines and send each to every target topic; bad lines quarantined."""
@@ -38,5 +39,6 @@ def start_console_lines_to_topics(spark: SparkSession, source: TopicSource, out_
     bad = topic_records(parsed.filter(~F.col("accepted")), f"{in_topic}.quarantine", None,
                         F.col("line"))
     return start_topic_log_stream(out.unionByName(bad), os.path.join(out_root, "console_lines"),
-                                  os.path.join(checkpoint_root, "console_lines"), trigger,
+                                  checkpoint_location(spark, checkpoint_root, "console_lines"),
+                                  trigger,
                                   name="console_lines")

@@ -64,6 +64,11 @@ def streamed(spark, data_root, tmp_path_factory):
             *smarket.start_stream_vs_table(spark, src["ticker_topic"], out, ckpt,
                                            processing_time=False),
             smarket.start_trade_table(spark, src["trade_topic"], out, ckpt),
+            sretail.start_patterns_and_rewards(spark, src["purchase_topic"], out, ckpt,
+                                               in_topic="transactions"),
+            # No checkpoint root given: the session's spark.checkpoint.dir is used.
+            sretail.start_customer_repartition(spark, src["purchase_topic"], out,
+                                               in_topic="transactions"),
         ]
         for q in queries:
             q.awaitTermination()
@@ -182,3 +187,31 @@ def test_trade_table_and_quarantine(spark, streamed):
     quarantined = written.filter("topic = 'stock-transactions.quarantine'")
     assert quarantined.count() == invalid
     assert quarantined.filter(F.col("raw_value").isNull()).count() == 0
+
+
+def test_patterns_and_rewards(spark, streamed):
+    data, out = streamed
+    got = read_topic_logs(spark, out, ["patterns_rewards"]).filter("topic <> 'transactions.quarantine'")
+    values = got.select(
+        F.col("topic").alias("sink"), "partition", "offset",
+        F.get_json_object(F.col("value").cast("string"), "$.amount").cast("double").alias("amount"),
+        F.get_json_object(F.col("value").cast("string"), "$.purchaseTotal").cast("double").alias("total"),
+        F.get_json_object(F.col("value").cast("string"), "$.customerId").alias("customerId"))
+    want = retail.pattern_reward_stream(spark, data).select(
+        "sink", "partition", "offset", "amount", F.col("purchaseTotal").alias("total"), "customerId")
+    assert spark_rows(values) == spark_rows(want)
+
+
+def test_customer_repartition_uses_session_checkpoint(spark, streamed):
+    data, out = streamed
+    span = sretail.OFFSET_SPAN
+    got = read_topic_logs(spark, out, ["customer_repartition"]).filter(
+        "topic = 'customer_transactions'")
+    assert got.select("partition", "offset").distinct().count() == got.count()
+    got = got.select("partition", (F.col("offset") % span).cast("int").alias("source_partition"),
+                     F.floor(F.col("offset") / span).alias("offset"))
+    want = retail.partition_purchases_by_customer(spark, data).select(
+        F.col("target").alias("partition"), F.col("partition").alias("source_partition"), "offset")
+    assert spark_rows(got) == spark_rows(want)
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert os.path.isdir(os.path.join(root, "customer_repartition"))
