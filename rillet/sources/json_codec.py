@@ -131,6 +131,12 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
     return with_status.select(F.inline(F.array(F.struct(*out, F.col("status")))))
 
 
-def encode_json(cols: list[str], date_pattern: str = DATE_PATTERN) -> Column:
-    """Encode columns as a JSON object; null fields are left out, dates as log text."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": date_pattern})
+# Options of the JSON writer: dates as log text in UTC wall time, whatever
+# the session time zone.
+JSON_WRITE_OPTIONS = {"timestampFormat": DATE_PATTERN, "timeZone": "UTC"}
+
+
+def encode_json(cols: list[str | Column]) -> Column:
+    """Encode columns as a JSON object; null fields are left out, dates as UTC log text."""
+    return F.to_json(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]),
+                     JSON_WRITE_OPTIONS)

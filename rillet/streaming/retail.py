@@ -25,7 +25,7 @@ from rillet.operators import retail as r
 from rillet.operators.interval_join import interval_join
 from rillet.operators.routing import long_key_bytes
 from rillet.session import checkpoint_location
-from rillet.sources.json_codec import EMPTY, INVALID, OK
+from rillet.sources.json_codec import EMPTY, INVALID, OK, encode_json
 from rillet.sources.sinks import json_value, start_topic_log_stream, topic_records
 from rillet.sources.topic_log import ARRIVAL_ORDER, distinct_records, read_topic_log
 from rillet.streaming.state import changelog_writer, running_totals
@@ -87,9 +87,8 @@ def _purchase_json() -> Column:
 
 
 def _pattern_json() -> Column:
-    return F.to_json(F.struct(F.col("zipCode"), F.col("itemPurchased").alias("item"),
-                              F.col("purchaseDate").alias("date"), r.amount().alias("amount")),
-                     {"timestampFormat": "MMM d, yyyy h:mm:ss a"})
+    return encode_json([F.col("zipCode"), F.col("itemPurchased").alias("item"),
+                        F.col("purchaseDate").alias("date"), r.amount().alias("amount")])
 
 
 def _reward_json(total: Column | None = None) -> Column:
@@ -252,7 +251,7 @@ def start_correlation(spark: SparkSession, source: TopicSource, out_path: str,
         *[F.col(c).alias("e_" + c) for c in cols])
     pairs = interval_join(coffee, electronics, "c_customerId", "e_customerId",
                           "c_purchaseDate", "e_purchaseDate", window_seconds, "inner")
-    record = F.to_json(F.struct(*r.correlated_purchase()), {"timestampFormat": "MMM d, yyyy h:mm:ss a"})
+    record = encode_json(r.correlated_purchase())
     line = F.concat(F.lit("[joined]: "), F.col("c_customerId"), F.lit(", "), record)
     joined = pairs.select(F.lit("joined").alias("topic"), F.col("c_partition").alias("partition"),
                           F.col("c_offset").alias("offset"),

@@ -43,3 +43,14 @@ def test_topic_log_sink_round_trip(spark, data_root, tmp_path):
     back = read_topic_log(spark, path, ["ccmasked"])
     decoded = decode_purchases(back).select("partition", "offset", *PURCHASE_COLUMNS)
     assert spark_rows(decoded) == spark_rows(retail.masked_purchase_stream(spark, tables))
+
+
+def test_published_dates_do_not_depend_on_session_zone(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    utc = retail.published_masked_purchases(spark, tables).orderBy("partition", "offset").first().value
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        tokyo = retail.published_masked_purchases(spark, tables).orderBy("partition", "offset").first().value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tokyo == utc
