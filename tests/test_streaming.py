@@ -45,6 +45,7 @@ def streamed(spark, data_root, tmp_path_factory):
     run = tmp_path_factory.mktemp("stream")
     logs, out, ckpt = str(run / "logs"), str(run / "out"), str(run / "ckpt")
     src = {n: sretail.TopicSource(os.path.join(logs, n)) for n in LOGS}
+    observed = []
     for step in range(3):
         _feed(data, logs, step)
         queries = [
@@ -73,11 +74,13 @@ def streamed(spark, data_root, tmp_path_factory):
         for q in queries:
             q.awaitTermination()
             assert q.exception() is None
-    return data, out
+        observed += [p["observedMetrics"] for p in queries[0].recentProgress
+                     if p.get("observedMetrics")]
+    return data, out, observed
 
 
 def test_masked_purchases(spark, streamed):
-    data, out = streamed
+    data, out, observed = streamed
     got = read_topic_logs(spark, out, ["masked_purchases"])
     masked = got.filter("topic = 'ccmasked'")
     batch = retail.masked_purchase_stream(spark, data)
@@ -88,10 +91,15 @@ def test_masked_purchases(spark, streamed):
     assert decoded.exceptAll(want).count() == 0
     metrics = retail.observe_purchase_metrics(spark, data).first()
     assert got.filter("topic = 'transactions.quarantine'").count() == metrics.invalid + metrics.null_card
+    # The counts observed per micro-batch add up to the batch metrics.
+    read = [m["purchases_read"] for m in observed]
+    for field in ("records", "empty", "invalid", "null_card", "purchases"):
+        assert sum(r[field] for r in read) == metrics[field]
+    assert sum(m["purchases_masked"]["masked"] for m in observed) == metrics.purchases
 
 
 def test_routing(spark, streamed):
-    data, out = streamed
+    data, out, _ = streamed
     got = read_topic_logs(spark, out, ["routing"]).select(
         F.col("topic").alias("sink"), "partition", "offset",
         F.when(F.col("key").isNotNull(), F.conv(F.hex("key"), 16, 10).cast("bigint")).alias("key"))
@@ -101,7 +109,7 @@ def test_routing(spark, streamed):
 
 
 def test_running_rewards_survive_restarts(spark, streamed):
-    data, out = streamed
+    data, out, _ = streamed
     got = read_topic_logs(spark, out, ["rewards4"]).select(
         "partition", "offset",
         F.get_json_object(F.col("value").cast("string"), "$.totalRewardPoints").cast("bigint").alias("t"))
@@ -112,7 +120,7 @@ def test_running_rewards_survive_restarts(spark, streamed):
 
 
 def test_changelog_tables(spark, streamed):
-    data, out = streamed
+    data, out, _ = streamed
     balances = read_changelog_table(spark, os.path.join(out, "balances"), "customerId",
                                     ["totalRewardPoints", "purchases"])
     assert balances.exceptAll(retail.reward_balance_upsert(spark, data)).count() == 0
@@ -131,7 +139,7 @@ def test_changelog_tables(spark, streamed):
 
 
 def test_text_jobs(spark, streamed):
-    data, out = streamed
+    data, out, _ = streamed
     upper = read_topic_logs(spark, out, ["uppercase"]).select(
         "partition", "offset", F.col("value").cast("string").alias("value"))
     assert spark_rows(upper) == spark_rows(text.uppercase_text_stream(spark, data))
@@ -142,7 +150,7 @@ def test_text_jobs(spark, streamed):
 
 
 def test_correlation_job(spark, streamed):
-    data, out = streamed
+    data, out, _ = streamed
     joined = read_topic_logs(spark, out, ["joined"])
     assert joined.filter(~F.col("value").cast("string").startswith("[joined]: ")).count() == 0
     # Each joined record carries its coffee purchase's partition and offset.
@@ -167,7 +175,7 @@ def test_correlation_job(spark, streamed):
 
 
 def test_stream_and_table_views(spark, streamed):
-    data, out = streamed
+    data, out, _ = streamed
     lines = read_topic_logs(spark, out, ["ticker_stream"])
     want = market.ticker_stream_vs_table(spark, data).filter("sink = 'stream'")
     assert lines.count() == want.count()
@@ -178,7 +186,7 @@ def test_stream_and_table_views(spark, streamed):
 
 
 def test_trade_table_and_quarantine(spark, streamed):
-    data, out = streamed
+    data, out, _ = streamed
     written = spark.read.parquet(os.path.join(out, "trades"))
     trades = written.filter("topic = 'stock-transactions'").select(
         "partition", "offset", "key", *market.mk.TRADE_COLUMNS)
@@ -190,7 +198,7 @@ def test_trade_table_and_quarantine(spark, streamed):
 
 
 def test_patterns_and_rewards(spark, streamed):
-    data, out = streamed
+    data, out, _ = streamed
     got = read_topic_logs(spark, out, ["patterns_rewards"]).filter("topic <> 'transactions.quarantine'")
     values = got.select(
         F.col("topic").alias("sink"), "partition", "offset",
@@ -203,7 +211,7 @@ def test_patterns_and_rewards(spark, streamed):
 
 
 def test_customer_repartition_uses_session_checkpoint(spark, streamed):
-    data, out = streamed
+    data, out, _ = streamed
     span = sretail.OFFSET_SPAN
     got = read_topic_logs(spark, out, ["customer_repartition"]).filter(
         "topic = 'customer_transactions'")
