@@ -12,7 +12,7 @@ from rillet.operators.routing import fan_out
 from rillet.session import checkpoint_location
 from rillet.sources import console
 from rillet.sources.sinks import start_topic_log_stream, topic_records
-from rillet.sources.topic_log import distinct_records
+from rillet.sources.topic_log import as_text_records, distinct_records
 from rillet.streaming.retail import TopicSource
 
 
@@ -42,3 +42,20 @@ def start_console_lines_to_topics(spark: SparkSession, source: TopicSource, out_
                                   checkpoint_location(spark, checkpoint_root, "console_lines"),
                                   trigger,
                                   name="console_lines")
+
+
+def start_console_consumer(spark: SparkSession, source: TopicSource, out_path: str,
+                           checkpoint_root: str | None = None,
+                           topic_list: str = "YellingAppInput,console-lines",
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Render the records of a comma-separated list of topics as console lines in a text sink.
+
+    Each line shows the key, value, offset and partition of a record, null
+    key or value printed ``null``.
+    """
+    recs = distinct_records(source.read(spark, topic_list.split(",")))
+    lines = as_text_records(recs).select(console.consumer_line().alias("value"))
+    return (lines.writeStream.outputMode("append").format("text").option("path", out_path)
+            .option("checkpointLocation",
+                    checkpoint_location(spark, checkpoint_root, "console_consumer"))
+            .trigger(**(trigger or {"availableNow": True})).queryName("console_consumer").start())

@@ -70,6 +70,8 @@ def streamed(spark, data_root, tmp_path_factory):
             # No checkpoint root given: the session's spark.checkpoint.dir is used.
             sretail.start_customer_repartition(spark, src["purchase_topic"], out,
                                                in_topic="transactions"),
+            stext.start_console_consumer(spark, src["text_topic"], os.path.join(out, "console"),
+                                         ckpt),
         ]
         for q in queries:
             q.awaitTermination()
@@ -223,3 +225,12 @@ def test_customer_repartition_uses_session_checkpoint(spark, streamed):
     assert spark_rows(got) == spark_rows(want)
     root = spark.conf.get("spark.checkpoint.dir")
     assert os.path.isdir(os.path.join(root, "customer_repartition"))
+
+
+def test_console_consumer_lines(spark, streamed):
+    data, out, _ = streamed
+    files = spark.read.text(os.path.join(out, "console"), wholetext=True).collect()
+    all_text = "\n".join(r.value for r in files)
+    # Values may hold line breaks, so look for each expected line in the text.
+    for row in text.console_consume_topics(spark, data).collect():
+        assert row.line in all_text
