@@ -10,11 +10,14 @@ so the log order carries over without numbering rows globally.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.sources.json_codec import encode_json
+from rillet.sources.topic_log import TOPIC_LOG_SCHEMA
 
 TOPIC_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -62,9 +65,11 @@ def start_topic_log_stream(df: DataFrame, path: str, checkpoint: str, trigger: d
 
 
 def read_topic_logs(spark, root: str, names: list[str]) -> DataFrame:
-    """Union of the topic logs ``<root>/<name>`` written by several streaming queries."""
-    import os
-    frames = [spark.read.parquet(os.path.join(root, n)) for n in names]
+    """Union of the topic logs ``<root>/<name>`` written by several streaming queries.
+
+    A log that received no records yet reads as empty.
+    """
+    frames = [spark.read.schema(TOPIC_LOG_SCHEMA).parquet(os.path.join(root, n)) for n in names]
     out = frames[0].select(*TOPIC_COLUMNS)
     for f in frames[1:]:
         out = out.unionByName(f.select(*TOPIC_COLUMNS))

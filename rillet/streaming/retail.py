@@ -295,3 +295,63 @@ __all__ = [
     "start_routing",
     "start_running_rewards",
 ]
+
+
+def start_outer_correlation(spark: SparkSession, source: TopicSource, out_path: str,
+                            checkpoint_root: str | None = None, in_topic: str = "transactions5",
+                            how: str = "left", lateness: str = "1 day",
+                            window_seconds: int = r.CORRELATION_WINDOW_SECONDS,
+                            trigger: dict | None = None) -> list[StreamingQuery]:
+    """Coffee-electronics correlation keeping unpaired purchases (``how`` left or full).
+
+    Writes correlated records as JSON to topic ``correlated_<how>``, keyed by
+    customer id, with the coffee record's id (the electronics record's for
+    an unpaired electronics purchase). Dated purchases go through a
+    stream-stream outer join under a ``purchaseDate`` watermark: an unpaired
+    purchase is emitted once the watermark passes its date plus the window,
+    i.e. after the window plus ``lateness``. Purchases without a date can
+    never pair; a second, stateless query emits them right away.
+    """
+    if how not in ("left", "full"):
+        raise ValueError("how must be left or full")
+    topic = f"correlated_{how}"
+    cols = ["partition", "offset", "timestamp", "customerId", "itemPurchased", "price",
+            "purchaseDate"]
+    branch = r.department_branch()
+    wanted = [r.COFFEE] if how == "left" else [r.COFFEE, r.ELECTRONICS]
+
+    def side(df: DataFrame, label: str, prefix: str) -> DataFrame:
+        return df.filter(F.col("_b") == label).select(*[F.col(c).alias(prefix + c) for c in cols])
+
+    def records(df: DataFrame) -> DataFrame:
+        value = encode_json(r.correlated_purchase())
+        coffee_side = F.col("c_partition").isNotNull()
+        return df.select(
+            F.lit(topic).alias("topic"),
+            F.when(coffee_side, F.col("c_partition")).otherwise(F.col("e_partition")).alias("partition"),
+            F.when(coffee_side, F.col("c_offset")).otherwise(F.col("e_offset")).alias("offset"),
+            F.coalesce(F.col("c_timestamp"), F.col("e_timestamp")).alias("timestamp"),
+            F.coalesce(F.col("c_customerId"), F.col("e_customerId")).cast("binary").alias("key"),
+            value.cast("binary").alias("value"))
+
+    log = source.read(spark, [in_topic])
+    valid = r.decode_purchases(log).filter((F.col("status") == OK)
+                                           & F.col("customerId").isNotNull())
+    dated = r.mask_purchases(distinct_records(valid.filter(F.col("purchaseDate").isNotNull()),
+                                              delay=lateness, time_col="purchaseDate"))
+    dated = dated.withColumn("_b", branch)
+    pairs = interval_join(side(dated, r.COFFEE, "c_"), side(dated, r.ELECTRONICS, "e_"),
+                          "c_customerId", "e_customerId", "c_purchaseDate", "e_purchaseDate",
+                          window_seconds, how)
+    q1 = _start(records(pairs), out_path, checkpoint_root, topic, trigger)
+
+    log2 = source.read(spark, [in_topic])
+    undated = distinct_records(r.decode_purchases(log2).filter(
+        (F.col("status") == OK) & F.col("customerId").isNotNull()
+        & F.col("purchaseDate").isNull())).withColumn("_b", branch)
+    undated = undated.filter(F.col("_b").isin(wanted))
+    lonely = undated.select(
+        *[F.when(F.col("_b") == r.COFFEE, F.col(c)).alias("c_" + c) for c in cols],
+        *[F.when(F.col("_b") == r.ELECTRONICS, F.col(c)).alias("e_" + c) for c in cols])
+    q2 = _start(records(lonely), out_path, checkpoint_root, f"{topic}_undated", trigger)
+    return [q1, q2]
