@@ -78,6 +78,13 @@ def streamed(spark, data_root, tmp_path_factory):
             assert q.exception() is None
         observed += [p["observedMetrics"] for p in queries[0].recentProgress
                      if p.get("observedMetrics")]
+    # The reward step reading back the customer-partitioned topic, once it is complete.
+    through = sretail.TopicSource(os.path.join(out, "customer_repartition"))
+    for q in sretail.start_running_rewards(spark, through, os.path.join(out, "through"), ckpt,
+                                           in_topic="customer_transactions",
+                                           topics=("patterns_t", "rewards_t")):
+        q.awaitTermination()
+        assert q.exception() is None
     return data, out, observed
 
 
@@ -234,3 +241,18 @@ def test_console_consumer_lines(spark, streamed):
     # Values may hold line breaks, so look for each expected line in the text.
     for row in text.console_consume_topics(spark, data).collect():
         assert row.line in all_text
+
+
+def test_rewards_read_back_from_the_customer_topic(spark, streamed):
+    data, out, _ = streamed
+    span = sretail.OFFSET_SPAN
+    got = read_topic_logs(spark, os.path.join(out, "through"), ["rewards_t"]).select(
+        (F.col("offset") % span).cast("int").alias("partition"),
+        F.floor(F.col("offset") / span).alias("offset"),
+        F.get_json_object(F.col("value").cast("string"), "$.totalRewardPoints").cast("bigint").alias("t"))
+    # The customer topic sets aside purchases without a customer id, so the
+    # totals read back from it count only purchases that have one.
+    with_id = retail.masked_purchases(spark, data, with_time=True).filter("customerId IS NOT NULL")
+    want = retail.reward_rows(with_id, "rewards_t").select(
+        "partition", "offset", F.col("totalRewardPoints").alias("t"))
+    assert spark_rows(got) == spark_rows(want)
