@@ -41,6 +41,7 @@ def one_column(spark, values, ddl="s string"):
     return spark.createDataFrame([(v,) for v in values], ddl)
 
 
+# All card numbers in these tests are made up.
 @pytest.mark.parametrize("card, masked", [
     ("1111-2222-3333-4444", "xxxx-xxxx-xxxx-4444"),
     ("xxxx-xxxx-xxxx-4444", "xxxx-xxxx-xxxx-4444"),

@@ -15,7 +15,7 @@ T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def _events(seed: int, n: int = 300):
-    """Rows (key, ts, partition, offset, value); key 'hot' has a third of them."""
+    """Made-up rows (key, ts, partition, offset, value); key 'hot' has a third of them."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
@@ -50,6 +50,7 @@ def test_prefix_aggregate_matches_brute_force(spark, how, inclusive, keyed):
 
 
 def _purchases(seed: int, n: int = 120):
+    """Made-up (id, customer, time, value) rows; customer 'hot' has a third of them."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
