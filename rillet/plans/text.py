@@ -21,7 +21,11 @@ from rillet.sources.topic_log import (
     table_path,
 )
 
+# Topic names of the text jobs: the input and output topics of the upper-casing
+# job, the default topic list and pattern of the readers, the console-line topic
+# and the default fan-out targets.
 INPUT_TOPIC = "YellingAppInput"
+OUTPUT_TOPIC = "YellingAppOutput"
 DEFAULT_TOPIC_LIST = "YellingAppInput,console-lines"
 DEFAULT_TOPIC_PATTERN = "(src|console)-.*"
 CONSOLE_TOPIC = "console-lines"

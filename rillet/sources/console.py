@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import split_dropping_trailing
 
+# Console line of a consumed record: key, value, offset and partition, in that order.
+CONSUMER_LINE = "TypedConsoleConsumer: key = %s value = %s with offset = %s partition = %s"
+
 
 def parse_key_value_lines(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Split each line on ``:`` (trailing empty parts dropped) into key and value.
@@ -29,11 +32,10 @@ def parse_key_value_lines(records: DataFrame, value_col: str = "value") -> DataF
 def consumer_line(key: str = "key", value: str = "value", offset: str = "offset",
                   partition: str = "partition") -> Column:
     """The console line of a record; a null key or value is printed ``null``."""
-    return F.concat(
-        F.lit("TypedConsoleConsumer: key = "), F.coalesce(F.col(key), F.lit("null")),
-        F.lit(" value = "), F.coalesce(F.col(value), F.lit("null")),
-        F.lit(" with offset = "), F.col(offset).cast("string"),
-        F.lit(" partition = "), F.col(partition).cast("string"))
+    return F.format_string(CONSUMER_LINE,
+                           F.coalesce(F.col(key), F.lit("null")),
+                           F.coalesce(F.col(value), F.lit("null")),
+                           F.col(offset).cast("string"), F.col(partition).cast("string"))
 
 
 def labelled_line(label: str, key: Column, value: Column) -> Column:

@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.routing import fan_out
+from rillet.plans.text import (
+    CONSOLE_TOPIC,
+    DEFAULT_TARGETS,
+    DEFAULT_TOPIC_LIST,
+    INPUT_TOPIC,
+    OUTPUT_TOPIC,
+)
 from rillet.session import checkpoint_location
 from rillet.sources import console
 from rillet.sources.sinks import start_topic_log_stream, topic_records
@@ -17,7 +24,8 @@ from rillet.streaming.retail import TopicSource
 
 
 def start_uppercase(spark: SparkSession, source: TopicSource, out_root: str,
-                    checkpoint_root: str | None = None, in_topic: str = "YellingAppInput", out_topic: str = "YellingAppOutput",
+                    checkpoint_root: str | None = None, in_topic: str = INPUT_TOPIC,
+                    out_topic: str = OUTPUT_TOPIC,
                     trigger: dict | None = None) -> StreamingQuery:
     """Upper-case every line and publish it with the input key; counts records seen."""
     recs = distinct_records(source.read(spark, [in_topic]))
@@ -29,8 +37,8 @@ def start_uppercase(spark: SparkSession, source: TopicSource, out_root: str,
 
 
 def start_console_lines_to_topics(spark: SparkSession, source: TopicSource, out_root: str,
-                                  checkpoint_root: str | None = None, in_topic: str = "console-lines",
-                                  targets: str = "kv-left,kv-right",
+                                  checkpoint_root: str | None = None,
+                                  in_topic: str = CONSOLE_TOPIC, targets: str = DEFAULT_TARGETS,
                                   trigger: dict | None = None) -> StreamingQuery:
     """Parse ``key:value`` lines and send each to every target topic; bad lines quarantined."""
     parsed = distinct_records(console.parse_key_value_lines(source.read(spark, [in_topic])))
@@ -46,7 +54,7 @@ def start_console_lines_to_topics(spark: SparkSession, source: TopicSource, out_
 
 def start_console_consumer(spark: SparkSession, source: TopicSource, out_path: str,
                            checkpoint_root: str | None = None,
-                           topic_list: str = "YellingAppInput,console-lines",
+                           topic_list: str = DEFAULT_TOPIC_LIST,
                            trigger: dict | None = None) -> StreamingQuery:
     """Render the records of a comma-separated list of topics as console lines in a text sink.
 
