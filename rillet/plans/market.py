@@ -19,6 +19,8 @@ from rillet.operators.tables import coalesced_updates, current_table
 from rillet.sources.json_codec import INVALID, OK
 from rillet.sources.topic_log import distinct_records, read_topic_log, table_path
 
+# Topic names of the market feeds (trades, ticker changelog) and the interval
+# at which the ticker table's cache emits coalesced updates.
 TRADE_TOPIC = "stock-transactions"
 TICKER_TOPIC = "stock-ticker"
 TABLE_INTERVAL_SECONDS = 15

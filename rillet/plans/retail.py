@@ -29,6 +29,8 @@ from rillet.sources.topic_log import (
     table_path,
 )
 
+# The purchase topic and the event-time lateness after which a purchase no
+# longer pairs.
 PURCHASE_TOPIC = "transactions"
 LATENESS_SECONDS = 24 * 3600
 
