@@ -88,7 +88,12 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
     status ``missing`` instead of ok.
     """
     text = F.col(value_col).cast("string")
-    wire = T.StructType([T.StructField(n, T.StringType()) for n, _ in fields]
+    # Parse only the fields that are returned, required or type-checked; the
+    # parser still reads the whole object, so malformed JSON is still caught.
+    parsed_fields = [(n, k) for n, k in fields
+                     if outputs is None or n in outputs or n == required
+                     or k not in ("string", "bool")]
+    wire = T.StructType([T.StructField(n, T.StringType()) for n, _ in parsed_fields]
                         + [T.StructField(_CORRUPT, T.StringType())])
     keep = keep if keep is not None else [c for c in df.columns if c != value_col]
     parsed = df.select(
@@ -103,12 +108,12 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
     converted = parsed.select(
         *keep, "_empty", "_object",
         (F.col("_j").isNull() | F.col("_j").getField(_CORRUPT).isNotNull()).alias("_corrupt"),
-        *[F.col("_j").getField(n).alias(f"_raw_{n}") for n, k in fields if k not in ("string", "bool")],
-        *[_convert(F.col("_j").getField(n), k).alias(f"_typed_{n}") for n, k in fields
-          if outputs is None or n in outputs or n == required or k not in ("string", "bool")])
+        *[F.col("_j").getField(n).alias(f"_raw_{n}") for n, k in parsed_fields
+          if k not in ("string", "bool")],
+        *[_convert(F.col("_j").getField(n), k).alias(f"_typed_{n}") for n, k in parsed_fields])
     # Stage 2: the record's status.
     bad_type = F.lit(False)
-    for n, k in fields:
+    for n, k in parsed_fields:
         if k not in ("string", "bool"):
             bad_type = bad_type | (F.col(f"_raw_{n}").isNotNull() & F.col(f"_typed_{n}").isNull())
     status = (F.when(F.col("_empty"), F.lit(EMPTY))
@@ -116,7 +121,7 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
     if required:
         status = status.when(F.col(f"_typed_{required}").isNull(), F.lit(missing))
     status = status.otherwise(F.lit(OK))
-    emitted = [(n, k) for n, k in fields if outputs is None or n in outputs]
+    emitted = [(n, k) for n, k in parsed_fields if outputs is None or n in outputs]
     with_status = converted.select(*keep, *[f"_typed_{n}" for n, _ in emitted], status.alias("status"))
     # Stage 3: defaults for absent numbers and booleans of valid records.
     out = [F.col(c) for c in keep]
