@@ -34,3 +34,22 @@ def test_department_branches_are_disjoint(spark, data_root, folder):
     both = (routed.filter(F.col("sink").isin("coffee3", "electronics3"))
             .groupBy("partition", "offset").count().filter("count > 1"))
     assert both.count() == 0
+
+
+def _instants(df):
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "timestamp"
+            else F.col(f.name) for f in df.schema.fields]
+    return spark_rows(df.select(*cols))
+
+
+@pytest.mark.parametrize("job", [retail.coffee_electronics_pairs, retail.purchase_correlation_stream,
+                                 retail.running_reward_stream])
+def test_results_do_not_depend_on_session_zone(spark, data_root, job):
+    tables = os.path.join(data_root, "sf0.001")
+    utc = _instants(job(spark, tables))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        tokyo = _instants(job(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tokyo == utc
