@@ -6,10 +6,25 @@ DataFrame over the whole table.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import decontamination, grading, mixing, set_join, sharding, toxicity
+from rillet.llm import (
+    decontamination,
+    grading,
+    licenses,
+    mixing,
+    pivot_search,
+    repeats,
+    set_join,
+    sharding,
+    toxicity,
+)
+from rillet.llm.storage import new_folder
+from rillet.llm.token_files import read_token_files, write_token_files
 
 SHARDS = 24
 # Sources take these weights in turn.
@@ -84,3 +99,39 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with each item and how much of it they hold."""
     return decontamination.leaked_items(_table(spark, tables_dir, "documents"),
                                         _table(spark, tables_dir, "benchmark"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, read them back, and return a digest per document.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizer = Path(folder, "byte_bpe_50k.json").read_text(encoding="utf-8")
+    path = new_folder(spark, "token-files")
+    write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten rows of highest inner product for every hundredth embedding, in integers."""
+    component = lambda x: F.floor(x.cast("double") * 1024)
+    usable = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = _table(spark, tables_dir, "embeddings").where(usable).select(
+        "vec_id", F.transform("embedding", component).alias("vector"))
+    return pivot_search.top_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier documents."""
+    return repeats.without_repeats(_table(spark, tables_dir, "documents")).select(
+        "doc_id", F.length("text").cast("long").alias("n_bytes"),
+        (F.length("text") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in documents, with their differences from the usual wording."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents"))

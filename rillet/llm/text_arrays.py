@@ -101,6 +101,7 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    bounds: np.ndarray      # where each text starts in ``data`` and the last one ends
 
     def __len__(self) -> int:
         return len(self.first) - 1
@@ -121,7 +122,7 @@ def words(column: pa.Array, lower: bool = True) -> Iterator[Words]:
         closes[edges - 1] = inside[edges - 1]
         starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         yield Words(row, data, starts, ends, np.searchsorted(starts, bounds),
-                    span_hashes(data, starts, ends))
+                    span_hashes(data, starts, ends), bounds)
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
