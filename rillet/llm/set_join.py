@@ -22,10 +22,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.components import components
+from rillet.llm.key_filter import key_filter
 from rillet.llm.storage import written
 from rillet.llm.text_arrays import distinct, mix, shingle_sets
 
@@ -61,8 +63,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     classes = written(rows.where("n_shingles > 0 and doc_id is not null").groupBy(*equal)
                       .agg(F.min("doc_id").alias("id")), "shingle-classes")
 
-    parts = (rows.withColumn("id", F.col("doc_id")).join(classes, ["id", *equal])
-             .select("id", F.explode("keys").alias("key")))
+    # Most parts belong to one document only; they are left out before parts are compared.
+    repeated = (rows.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
+                .groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                .where("low < high"))
+    seen = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
+    parts = (rows.mapInArrow(_shared_parts(seen), rows.schema).withColumn("id", F.col("doc_id"))
+             .join(classes, ["id", *equal]).select("id", F.explode("keys").alias("key")))
     shared = (parts.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
               .where("leader != last").select("key", "leader"))
     families = components(parts.join(shared, "key").where("id != leader").select("id", "leader"))
@@ -157,6 +164,19 @@ def _part_keys(words: int, percent: int, common: np.ndarray):
     return run
 
 
+def _shared_parts(seen: Broadcast):
+    """Function for mapInArrow that keeps only the keys that pass the broadcast filter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("keys")
+            values = lists.flatten()
+            held = seen.value.passes(values.to_numpy())
+            ends = np.concatenate(([0], np.cumsum(held)))[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+            kept = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values.filter(pa.array(held)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], kept], batch.schema.names)
+    return run
+
+
 def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, words: int,
            percent: int) -> DataFrame:
     """Links inside families: for each linked class the lowest id of its group that it
@@ -170,7 +190,16 @@ def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, words: int,
     members = families.join(sizes, "component").select(
         "id", "component", groups.alias("groups"),
         F.pmod(F.xxhash64("id"), groups).cast("int").alias("own"))
-    held = (docs.join(members, docs.doc_id == members.id)
+    # Only texts of family members are sent; the filter knows their ids.
+    seen = docs.sparkSession.sparkContext.broadcast(
+        key_filter(members.select(F.xxhash64("id").alias("key"))))
+
+    def of_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(seen.value.passes(batch.column("key").to_numpy())))
+
+    keyed = docs.where("doc_id is not null").withColumn("key", F.xxhash64("doc_id"))
+    held = (keyed.mapInArrow(of_members, keyed.schema).join(members, F.col("doc_id") == members.id)
             .join(classes.select("id", "n_shingles"), "id"))
     other = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     held = (held.select("id", "n_shingles", "text", "component", "own", other.alias("other"))
