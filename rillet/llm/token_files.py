@@ -101,9 +101,12 @@ def _word_tokens(tokenizer_json: str, end_id: int) -> WordTokens:
     return WordTokens(tokenizer_json, end_id)
 
 
-def _sorted_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str,
+def _sorted_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, kind: str, id_column: str,
                    text_column: str) -> RDD:
-    """Ids and tokens of all documents, dealt to partitions by ranges of ids."""
+    """Ids and tokens of all documents, dealt to partitions by ranges of ids.
+
+    ``kind`` is the numpy type in which token ids travel.
+    """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_tokens(tokenizer_json, end_id)
         for batch in batches:
@@ -111,7 +114,7 @@ def _sorted_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, id_column:
                 found = encoder.encode(piece)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(piece.row, len(piece)),
-                     pa.array([t.tobytes() for t in found], pa.binary())], ["doc_id", "tokens"])
+                     pa.array([t.astype(kind).tobytes() for t in found], pa.binary())], ["doc_id", "tokens"])
 
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -131,13 +134,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     ``tokenizer_json`` is the content of a byte-level BPE tokenizer's file. ``end_id`` follows each
     document. A null text is empty. Rows that share an id follow one another in the order of their tokens.
     """
-    tokens = _sorted_tokens(docs, tokenizer_json, end_id, id_column, text_column)
     size = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1)
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    tokens = _sorted_tokens(docs, tokenizer_json, end_id, kind, id_column, text_column)
 
     def count(part: Iterator) -> Iterator[np.ndarray]:
         times = np.zeros(size, np.int64)
         for _, found in part:
-            times += np.bincount(np.frombuffer(found, np.int32), minlength=size)
+            times += np.bincount(np.frombuffer(found, kind), minlength=size)
         yield times
 
     # The shuffle's files serve both passes: counting here, coding below.
@@ -148,7 +152,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         held, n_held, segment = [], 0, 0
         rows = sorted(part, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
         for k, (doc_id, found) in enumerate(rows):
-            held.append((doc_id, np.frombuffer(found, np.int32)))
+            held.append((doc_id, np.frombuffer(found, kind)))
             n_held += len(held[-1][1])
             if n_held >= SEGMENT_TOKENS or k == len(rows) - 1:
                 data, checkpoints = encode(np.concatenate([t for _, t in held]), lengths)
