@@ -23,6 +23,8 @@ from rillet.sources.topic_log import distinct_records, read_topic_log, table_pat
 # at which the ticker table's cache emits coalesced updates.
 TRADE_TOPIC = "stock-transactions"
 TICKER_TOPIC = "stock-ticker"
+CLICK_TOPIC = "events"
+NEWS_TOPIC = "financial-news"
 TABLE_INTERVAL_SECONDS = 15
 
 
@@ -180,16 +182,40 @@ def ticker_stream_vs_table(spark: SparkSession, tables_dir: str,
     return stream.unionByName(table)
 
 
-# ------------------------------------------------------------ derived feeds
+# ---------------------------------------------------------- clicks and news
 
-def clicks_with_trades(clicks: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Co-group a click feed (``symbol, link, timestamp``) with the trades, per symbol."""
+def clicks(spark: SparkSession, tables_dir: str, topic: str = CLICK_TOPIC) -> DataFrame:
+    """Clicks on stock pages: ``symbol`` in upper case, ``link`` and the click's own ``timestamp``.
+
+    Empty and malformed records are left out; absent fields are null.
+    """
+    log = read_topic_log(spark, table_path(tables_dir, "click_topic"), [topic])
+    click = F.from_json(F.col("value").cast("string"),
+                        "symbol string, link string, timestamp struct<seconds: bigint, nanos: bigint>")
+    records = distinct_records(log.select("topic", "partition", "offset", click.alias("click")))
+    micros = (F.col("click.timestamp.seconds") * 1_000_000
+              + F.floor(F.coalesce(F.col("click.timestamp.nanos"), F.lit(0)) / 1000))
+    return (records.filter(F.coalesce("click.symbol", "click.link").isNotNull())
+            .select(F.upper("click.symbol").alias("symbol"), "click.link",
+                    F.timestamp_micros(micros).alias("timestamp")))
+
+
+def news(spark: SparkSession, tables_dir: str, topic: str = NEWS_TOPIC) -> DataFrame:
+    """News items of an industry; a null ``headline`` withdraws the item before it."""
+    log = read_topic_log(spark, table_path(tables_dir, "news_topic"), [topic])
+    return distinct_records(log.select(
+        "topic", "partition", "offset", "timestamp",
+        F.trim(F.col("key").cast("string")).alias("industry"),
+        F.col("value").cast("string").alias("headline"))).filter(F.col("industry").isNotNull())
+
+
+def clicks_cogrouped_with_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and trades of each symbol, counted side by side."""
     t = trades(spark, tables_dir, ["symbol", "shares", "purchase"])
-    return mk.cogroup_by_symbol(clicks, t)
+    return mk.cogroup_by_symbol(clicks(spark, tables_dir), t)
 
 
-def trades_with_news(news: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each trade with the latest news item of its industry (news: a decoded topic log
-    with ``industry`` and ``headline``)."""
+def trades_with_industry_news(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade with the latest news item of its industry, if it isn't withdrawn."""
     t = trades(spark, tables_dir, ["symbol", "shares", "sharePrice", "customerId", "industry"])
-    return mk.attach_latest_news(t, news)
+    return mk.attach_latest_news(t, news(spark, tables_dir))

@@ -343,7 +343,8 @@ def purchase_correlation_stream(spark: SparkSession, tables_dir: str,
                F.lit(None).cast("bigint").alias("partner_offset")]
 
     patterns = _pattern_rows(m, "patterns5").select(*ident, *partner)
-    rewards = reward_rows(m, "rewards5", chunk_seconds).select(*ident, *partner)
+    # Every purchase gives one reward record; its running total isn't part of this result.
+    rewards = m.select(F.lit("rewards5").alias("sink"), "partition", "offset", *partner)
     branch = r.department_branch()
     routed = (m.withColumn("_b", branch).filter(F.col("_b").isNotNull())
               .select(F.concat(F.col("_b"), F.lit("5")).alias("sink"), "partition", "offset",

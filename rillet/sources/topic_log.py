@@ -31,9 +31,6 @@ TOPIC_LOG_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-# How long a streaming job remembers record ids to drop redelivered copies.
-DEFAULT_DEDUP_DELAY = "1 day"
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table in a folder of tables."""
@@ -73,7 +70,7 @@ def read_topic_log(spark: SparkSession, path: str, topics: list[str] | None = No
     return df
 
 
-def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY,
+def distinct_records(df: DataFrame, delay: str | None = None,
                      shared: bool = False, time_col: str = "timestamp") -> DataFrame:
     """Keep one row per record id ``(topic, partition, offset)``.
 
@@ -82,9 +79,10 @@ def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY,
     the projected rows: a hash aggregate that drops copies map-side before
     the shuffle (``dropDuplicates`` on the id would plan a sort-based
     aggregate). Projecting first shrinks the shuffle to the columns a job
-    needs; the rows must keep the record id. On a stream, ids are
-    remembered for ``delay`` of ``time_col`` (the record time, or the event
-    time when a job watermarks on that: a query has one watermark).
+    needs; the rows must keep the record id. On a stream, every id is
+    remembered in the query's state, so records may come in any order and at
+    any age. Only with ``delay`` are ids forgotten after that much of
+    ``time_col``, and older rows dropped: for joins that leave late rows out.
 
     Filters applied to the result are pushed below this shuffle, which
     shrinks it. With ``shared`` (the result feeds several branches of one
@@ -96,6 +94,8 @@ def distinct_records(df: DataFrame, delay: str = DEFAULT_DEDUP_DELAY,
     if missing:
         raise ValueError(f"rows must keep the record id; missing {missing}")
     if df.isStreaming:
+        if delay is None:
+            return df.dropDuplicates(RECORD_ID)
         return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(RECORD_ID)
     unique = df.distinct()
     if shared:

@@ -19,7 +19,6 @@ from rillet.session import checkpoint_location
 from rillet.sources.console import labelled_line
 from rillet.sources.json_codec import INVALID, OK
 from rillet.sources.sinks import start_topic_log_stream, topic_records
-from rillet.sources.topic_log import distinct_records
 from rillet.streaming.retail import TopicSource
 from rillet.streaming.state import changelog_writer
 
@@ -36,7 +35,7 @@ def _start_changelog(df: DataFrame, table_path: str, checkpoint_root: str | None
 def decoded_trade_stream(spark: SparkSession, source: TopicSource,
                          topic: str = "stock-transactions") -> DataFrame:
     log = source.read(spark, [topic]).withColumn("raw_value", F.col("value"))
-    return distinct_records(mk.decode_trades(log))
+    return source.distinct(mk.decode_trades(log))
 
 
 def start_trade_table(spark: SparkSession, source: TopicSource, out_root: str,
@@ -85,7 +84,7 @@ def decoded_ticker_stream(spark: SparkSession, source: TopicSource,
     instead of their own timestamp (replays keep the record time).
     """
     log = source.read(spark, [topic])
-    decoded = distinct_records(mk.decode_tickers(log).filter(F.col("status") != INVALID))
+    decoded = source.distinct(mk.decode_tickers(log).filter(F.col("status") != INVALID))
     if processing_time:
         decoded = decoded.withColumn("timestamp", F.current_timestamp())
     return decoded

@@ -46,6 +46,10 @@ class TopicSource:
         return read_topic_log(spark, self.path, topics, streaming=True, fmt=self.fmt,
                               options=self.options)
 
+    def distinct(self, df: DataFrame) -> DataFrame:
+        """One row per record. Kafka hands out each record once, so nothing is remembered there."""
+        return df if self.fmt == "kafka" else distinct_records(df)
+
 
 def _start(df: DataFrame, out_root: str, checkpoint_root: str | None, name: str,
            trigger: dict | None) -> StreamingQuery:
@@ -59,7 +63,7 @@ def decoded_purchase_stream(spark: SparkSession, source: TopicSource, topic: str
     """Decoded purchases with status, copies of a record dropped, raw value kept."""
     log = source.read(spark, [topic]).withColumn("raw_value", F.col("value"))
     decoded = r.decode_purchases(log)
-    return distinct_records(decoded)
+    return source.distinct(decoded)
 
 
 def observe_counts(df: DataFrame, name: str) -> DataFrame:
@@ -346,7 +350,7 @@ def start_outer_correlation(spark: SparkSession, source: TopicSource, out_path:
     q1 = _start(records(pairs), out_path, checkpoint_root, topic, trigger)
 
     log2 = source.read(spark, [in_topic])
-    undated = distinct_records(r.decode_purchases(log2).filter(
+    undated = source.distinct(r.decode_purchases(log2).filter(
         (F.col("status") == OK) & F.col("customerId").isNotNull()
         & F.col("purchaseDate").isNull())).withColumn("_b", branch)
     undated = undated.filter(F.col("_b").isin(wanted))

@@ -19,7 +19,7 @@ from rillet.plans.text import (
 from rillet.session import checkpoint_location
 from rillet.sources import console
 from rillet.sources.sinks import start_topic_log_stream, topic_records
-from rillet.sources.topic_log import as_text_records, distinct_records
+from rillet.sources.topic_log import as_text_records
 from rillet.streaming.retail import TopicSource
 
 
@@ -28,7 +28,7 @@ def start_uppercase(spark: SparkSession, source: TopicSource, out_root: str,
                     out_topic: str = OUTPUT_TOPIC,
                     trigger: dict | None = None) -> StreamingQuery:
     """Upper-case every line and publish it with the input key; counts records seen."""
-    recs = distinct_records(source.read(spark, [in_topic]))
+    recs = source.distinct(source.read(spark, [in_topic]))
     recs = recs.observe("lines_seen", F.count(F.lit(1)).alias("lines"))
     out = topic_records(recs, out_topic, F.col("key"), F.upper(F.col("value").cast("string")))
     return start_topic_log_stream(out, os.path.join(out_root, "uppercase"),
@@ -41,7 +41,7 @@ def start_console_lines_to_topics(spark: SparkSession, source: TopicSource, out_
                                   in_topic: str = CONSOLE_TOPIC, targets: str = DEFAULT_TARGETS,
                                   trigger: dict | None = None) -> StreamingQuery:
     """Parse ``key:value`` lines and send each to every target topic; bad lines quarantined."""
-    parsed = distinct_records(console.parse_key_value_lines(source.read(spark, [in_topic])))
+    parsed = source.distinct(console.parse_key_value_lines(source.read(spark, [in_topic])))
     good = fan_out(parsed.filter(F.col("accepted")), targets.split(","), "target")
     out = topic_records(good, F.col("target"), F.col("key"), F.col("value"))
     bad = topic_records(parsed.filter(~F.col("accepted")), f"{in_topic}.quarantine", None,
@@ -61,7 +61,7 @@ def start_console_consumer(spark: SparkSession, source: TopicSource, out_path: s
     Each line shows the key, value, offset and partition of a record, null
     key or value printed ``null``.
     """
-    recs = distinct_records(source.read(spark, topic_list.split(",")))
+    recs = source.distinct(source.read(spark, topic_list.split(",")))
     lines = as_text_records(recs).select(console.consumer_line().alias("value"))
     return (lines.writeStream.outputMode("append").format("text").option("path", out_path)
             .option("checkpointLocation",
