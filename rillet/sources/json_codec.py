@@ -99,7 +99,8 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
     parsed = df.select(
         *keep,
         value_is_empty(text).alias("_empty"),
-        F.ltrim(text).startswith("{").alias("_object"),
+        # Text after the closing brace is malformed; the parser itself stops at the brace.
+        (F.ltrim(text).startswith("{") & text.rlike(r"\}\s*\z")).alias("_object"),
         F.from_json(text, wire, {"mode": "PERMISSIVE",
                                  "columnNameOfCorruptRecord": _CORRUPT}).alias("_j"),
     )

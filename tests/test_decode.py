@@ -73,3 +73,11 @@ def test_record_key_kept_as_text(spark):
         ("ABC", 1.5, False, "ok"), ("ABC", None, True, "empty"), ("abc", None, True, "empty"),
         (None, 0.0, False, "ok"), ("ABC", None, False, "invalid")]
     assert F is not None
+
+
+def test_text_after_the_object_is_invalid(spark):
+    # Values made up for the test.
+    values = ['{"symbol":"A"}', '{"symbol":"A"} \n', '{"symbol":"A"} xx', '{"symbol":"A"}}x']
+    rows = spark.createDataFrame(log_rows("t", values), LOG_SCHEMA)
+    found = decode_json(rows, [("symbol", "string")]).orderBy("offset").collect()
+    assert [r.status for r in found] == ["ok", "ok", "invalid", "invalid"]
