@@ -2,8 +2,8 @@
 
     python -m rillet <job> <tables_dir> <out_path> [--master local[8]] [--partitions 200]
 
-``<job>`` is a job function of :mod:`rillet.plans.retail`, :mod:`rillet.plans.market`
-or :mod:`rillet.plans.text` that takes ``(spark, tables_dir)``. The output folder must
+``<job>`` is a job function of :mod:`rillet.plans.retail`, :mod:`rillet.plans.published`,
+:mod:`rillet.plans.market` or :mod:`rillet.plans.text` that takes ``(spark, tables_dir)``. The output folder must
 not exist yet.
 """
 
@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from rillet.plans import market, retail, text
+from rillet.plans import market, published, retail, text
 from rillet.session import build_session
 
-MODULES = (retail, market, text)
+MODULES = (retail, published, market, text)
 
 
 def find_job(name: str):

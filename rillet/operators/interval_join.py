@@ -14,6 +14,9 @@ sides, which Spark runs as a symmetric hash join with bounded state.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,42 +42,44 @@ def _condition(left_key: str, right_key: str,
     return cond
 
 
+def _unpaired(df: DataFrame, pairs: DataFrame, row_id: list[str] | None) -> DataFrame:
+    """Rows of ``df`` that are in no pair."""
+    row_id = row_id or df.columns
+    paired = pairs.select(*[F.col(c).alias("_paired_" + c) for c in row_id]).distinct()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col("_paired_" + c)) for c in row_id])
+    return df.join(paired, same, "left_anti")
+
+
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                  left_time: str, right_time: str, window_seconds: int,
-                  how: str = "inner") -> DataFrame:
+                  left_time: str, right_time: str, window_seconds: int, how: str = "inner",
+                  left_id: list[str] | None = None, right_id: list[str] | None = None) -> DataFrame:
     """Join ``left`` and ``right`` on key equality within ``window_seconds``.
 
     ``how`` is ``inner``, ``left`` (every left row, paired or once with
     nulls) or ``full`` (also every unpaired right row once). Column names of
     the two sides must differ. Rows with a null key or time pair with
     nothing.
+
+    In batch, unpaired rows are those whose id isn't among the pairs, so a hot key never
+    meets in an outer join. ``left_id`` and ``right_id`` name the columns that tell a side's
+    rows apart; by default all columns do.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError("how must be inner, left or full")
-    window_us = int(window_seconds) * 1_000_000
     if left.isStreaming or right.isStreaming:
         cond = _condition(left_key, right_key, left_time, right_time,
                           window_seconds, None, None)
         return left.join(right, cond, {"inner": "inner", "left": "left_outer",
                                        "full": "full_outer"}[how])
 
+    window_us = int(window_seconds) * 1_000_000
     lb, rb = "_lbucket", "_rbucket"
-    left_b = left.withColumn(lb, _bucket(left_time, window_us))
-    right_x = _replicated(right, right_time, window_us, rb)
-    cond = _condition(left_key, right_key, left_time, right_time,
-                      window_seconds, lb, rb)
-    pairs = left_b.join(right_x, cond, "inner" if how == "inner" else "left")
-    pairs = pairs.drop(lb, rb)
-    if how != "full":
-        return pairs
-
-    # Right rows that pair with nothing: right in its own bucket against the
-    # replicated left side.
-    left_x = _replicated(left, left_time, window_us, lb)
-    right_b = right.withColumn(rb, _bucket(right_time, window_us))
-    anti_cond = _condition(left_key, right_key, left_time, right_time,
-                           window_seconds, lb, rb)
-    unpaired = right_b.join(left_x, anti_cond, "left_anti").drop(rb)
-    for c in left.columns:
-        unpaired = unpaired.withColumn(c, F.lit(None).cast(left.schema[c].dataType))
-    return pairs.unionByName(unpaired.select(*pairs.columns))
+    cond = _condition(left_key, right_key, left_time, right_time, window_seconds, lb, rb)
+    pairs = (left.withColumn(lb, _bucket(left_time, window_us))
+             .join(_replicated(right, right_time, window_us, rb), cond).drop(lb, rb))
+    out = pairs
+    if how != "inner":
+        out = out.unionByName(_unpaired(left, pairs, left_id), allowMissingColumns=True)
+    if how == "full":
+        out = out.unionByName(_unpaired(right, pairs, right_id), allowMissingColumns=True)
+    return out

@@ -34,12 +34,12 @@ def decode_tickers(records: DataFrame) -> DataFrame:
     """Decode ticker quotes; a null, empty or ``null`` value is a delete.
 
     Adds ``symbol`` (the key as UTF-8 text, case kept), ``price`` (null for
-    deletes, 0.0 when absent) and ``deleted``; ``status`` is ok, empty
+    deletes, 0.0 when absent), ``quoted_symbol`` (the symbol in the JSON) and ``deleted``; ``status`` is ok, empty
     (a delete) or invalid.
     """
     text_key = records.withColumn("_key", F.col("key").cast("string")).drop("key")
     decoded = decode_json(text_key, TICKER_FIELDS)
-    return (decoded.drop("symbol")
+    return (decoded.withColumnRenamed("symbol", "quoted_symbol")
             .withColumnRenamed("_key", "symbol")
             .withColumn("deleted", F.col("status") == EMPTY))
 
@@ -86,6 +86,24 @@ def ticker_quotes(companies: DataFrame) -> DataFrame:
                             round_two_decimals("price").alias("price"))
 
 
+def price_bars(quotes: DataFrame, bar_seconds: int) -> DataFrame:
+    """Open, high, low and close price per symbol and epoch-aligned bar of record time."""
+    length = F.lit(bar_seconds * 1_000_000)
+    start = F.timestamp_micros((F.floor(F.unix_micros("timestamp") / length) * length).cast("bigint"))
+    return quotes.groupBy("symbol", start.alias("barStart")).agg(
+        F.min_by("price", arrival_struct()).alias("open"), F.max("price").alias("high"),
+        F.min("price").alias("low"), F.max_by("price", arrival_struct()).alias("close"),
+        F.count("*").alias("quotes"))
+
+
+def net_holdings(trades: DataFrame) -> DataFrame:
+    """Shares bought minus shares sold per customer and symbol."""
+    shares = F.col("shares").cast("bigint")
+    return (trades.filter(F.col("customerId").isNotNull() & F.col("symbol").isNotNull())
+            .groupBy("customerId", "symbol")
+            .agg(F.sum(F.when(F.col("purchase"), shares).otherwise(-shares)).alias("shares")))
+
+
 def company_directory(companies: DataFrame) -> DataFrame:
     """Keyed table: upper-cased symbol -> company name."""
     return companies.select(F.upper("symbol").alias("symbol"), "name")

@@ -2,8 +2,8 @@
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends every row of a key
 to one task; a key holding a third of the log would then hold a third of the
-data in a single task. Instead the log is cut into ordered *chunks* (for
-example, one minute of arrival time), and the prefix is computed in two
+data in a single task. Instead the log is cut into ordered *chunks* (stretches
+of arrival time, see :func:`chunk_width`), and the prefix is computed in two
 levels:
 
 1. within each ``(key, chunk)`` by a window (one shuffle, spread over chunks),
@@ -22,12 +22,26 @@ from pyspark.sql import functions as F
 
 # Default chunk width for arrival-time chunks.
 DEFAULT_CHUNK_SECONDS = 60
+# Rows of all keys that a chunk holds on average; one task can sort as many.
+CHUNK_ROWS = 4_000_000
 
 
-def time_chunk(ts: Column | str, seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
+def time_chunk(ts: Column | str, seconds: float = DEFAULT_CHUNK_SECONDS) -> Column:
     """Chunk number of a timestamp: whole ``seconds`` since the epoch."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("bigint")
+    return F.floor(F.unix_micros(c) / F.lit(int(seconds * 1_000_000))).cast("bigint")
+
+
+def chunk_width(log: DataFrame, ts: str = "timestamp", rows: int = CHUNK_ROWS) -> float:
+    """Seconds of ``log`` that hold about ``rows`` rows: the fuller the log, the shorter.
+
+    Reads only the time column. A short log is one chunk.
+    """
+    n, first, last = log.agg(F.count("*"), F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
+    if first is None:
+        return DEFAULT_CHUNK_SECONDS
+    # A chunk that starts at the epoch covers a short log as a whole.
+    return last / 1e6 + 1 if n <= rows else max((last - first) / 1e6 * rows / n, 1e-3)
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunk: str,
@@ -63,6 +77,8 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunk: st
     carry = totals.select(F.col("_group").alias("_carry_group"),
                           agg("_chunk_agg").over(carry_w).alias("_carry"))
 
+    # A key's first chunk carries nothing in; most keys have no other.
+    carry = carry.where(F.col("_carry").isNotNull())
     joined = local.join(carry, F.col("_group") == F.col("_carry_group"), "left")
     if how == "sum":
         result = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))

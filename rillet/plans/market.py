@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from rillet.operators import market as mk
 from rillet.operators.routing import fan_out
 from rillet.operators.tables import coalesced_updates, current_table
-from rillet.sources.json_codec import INVALID, OK
+from rillet.plans.retail import client_directory
+from rillet.sources.json_codec import INVALID, OK, encode_json
+from rillet.sources.sinks import emitted, numbered, topic_record
 from rillet.sources.topic_log import distinct_records, read_topic_log, table_path
 
 # Topic names of the market feeds (trades, ticker changelog) and the interval
@@ -52,7 +54,7 @@ def trades(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
 
 
 def ticker_records(spark: SparkSession, tables_dir: str, topic: str = TICKER_TOPIC,
-                   shared: bool = False) -> DataFrame:
+                   shared: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Decoded ticker records (updates and deletes, invalid ones removed), one row per record.
 
     ``shared``: the rows feed several filtered branches, which then share
@@ -61,7 +63,7 @@ def ticker_records(spark: SparkSession, tables_dir: str, topic: str = TICKER_TOP
     log = read_topic_log(spark, table_path(tables_dir, "ticker_topic"), [topic])
     decoded = mk.decode_tickers(log)
     records = distinct_records(decoded.select("topic", "partition", "offset", "timestamp",
-                                              "symbol", "price", "deleted", "status"),
+                                              "symbol", "price", *extra, "deleted", "status"),
                                shared=shared)
     return records.filter(F.col("status") != INVALID).drop("status")
 
@@ -126,6 +128,30 @@ def trades_with_company_names(spark: SparkSession, tables_dir: str) -> DataFrame
     return joined.select("partition", "offset", "symbol", "shares", "sharePrice", "companyName")
 
 
+def trade_quarantine(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Trade records set aside as invalid JSON, with their record id and original text."""
+    log = read_topic_log(spark, table_path(tables_dir, "trade_topic"), [topic])
+    ident = ["topic", "partition", "offset", "key", "original"]
+    records = distinct_records(mk.decode_trades(log.withColumn("original", F.col("value")), keep=ident,
+                                                outputs=[]))
+    return (records.filter(F.col("status") == INVALID)
+            .select("topic", "partition", "offset", "key", F.col("original").cast("string").alias("value")))
+
+
+def portfolio_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's net holding of each symbol at the latest ticker price, with the client's name.
+
+    Trades are summed before the joins. A holding without a price or name stays, with nulls.
+    """
+    held = mk.net_holdings(trades(spark, tables_dir, ["customerId", "symbol", "shares", "purchase"],
+                                  with_time=False))
+    prices = ticker_latest_upsert(spark, tables_dir).select("symbol", "price")
+    clients = client_directory(spark, tables_dir).withColumnRenamed("name", "clientName")
+    return (held.join(prices, "symbol", "left").join(clients, "customerId", "left")
+            .select("customerId", "symbol", "clientName", "shares", "price",
+                    (F.col("shares").cast("double") * F.col("price")).alias("value")))
+
+
 # --------------------------------------------------------------- companies
 
 def distinct_industries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,6 +172,21 @@ def publish_company_quotes(spark: SparkSession, tables_dir: str,
     return fan_out(quotes, list(topics)).select("topic", F.col("symbol").alias("key"), "price")
 
 
+def company_quote_records(spark: SparkSession, tables_dir: str,
+                          topics: tuple[str, ...] = (mk.TICKER_TABLE_TOPIC,
+                                                     mk.TICKER_STREAM_TOPIC)) -> DataFrame:
+    """The quotes as records for ``write_topic_log``: key symbol, value ``{price, symbol}``."""
+    quotes = numbered(mk.ticker_quotes(companies(spark, tables_dir)))
+    value = encode_json(["price", "symbol"])
+    return emitted(quotes, *[topic_record(t, F.col("symbol"), value) for t in topics])
+
+
+def company_directory_records(spark: SparkSession, tables_dir: str, topic: str = "companies") -> DataFrame:
+    """The company directory as records of a keyed topic: key symbol, value name."""
+    names = numbered(company_name_directory(spark, tables_dir))
+    return emitted(names, topic_record(topic, F.col("symbol"), F.col("name")))
+
+
 def company_name_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table upper-cased symbol -> company name."""
     return mk.company_directory(companies(spark, tables_dir))
@@ -166,6 +207,34 @@ def ticker_changelog_every_update(spark: SparkSession, tables_dir: str) -> DataF
             .select("partition", "offset", "symbol", "price"))
 
 
+def ticker_price_bars(spark: SparkSession, tables_dir: str, bar_seconds: int = 3600) -> DataFrame:
+    """Open, high, low and close price of each symbol per hour, and the number of quotes."""
+    recs = ticker_records(spark, tables_dir)
+    return mk.price_bars(recs.filter(F.col("symbol").isNotNull() & ~F.col("deleted")), bar_seconds)
+
+
+def ticker_changelog_records(spark: SparkSession, tables_dir: str, topic: str = mk.TICKER_TABLE_TOPIC,
+                             interval_seconds: int = TABLE_INTERVAL_SECONDS) -> DataFrame:
+    """The ticker table as records of its changelog topic: per key and interval the last update.
+
+    A value is ``{price, symbol}``, or null for a delete.
+    """
+    recs = ticker_records(spark, tables_dir, extra=("quoted_symbol",))
+    last = coalesced_updates(recs, "symbol", ["price", "quoted_symbol", "timestamp", "partition", "offset"],
+                             "deleted", interval_seconds)
+    value = encode_json(["price", F.col("quoted_symbol").alias("symbol")])
+    return emitted(last, topic_record(topic, F.col("symbol"), F.when(~F.col("deleted"), value)))
+
+
+def ticker_table_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ticker table's changelog topic, decoded: one row per record, deletes as tombstones."""
+    quote = F.from_json(F.col("value").cast("string"), "price double, symbol string")
+    return (ticker_changelog_records(spark, tables_dir)
+            .select("partition", "offset", F.col("key").cast("string").alias("key"),
+                    F.col("value").isNull().alias("tombstone"), quote.alias("quote"))
+            .select("partition", "offset", "key", "tombstone", "quote.price", "quote.symbol"))
+
+
 def ticker_stream_vs_table(spark: SparkSession, tables_dir: str,
                            interval_seconds: int = TABLE_INTERVAL_SECONDS) -> DataFrame:
     """The ticker topic as an event stream (every record) and as a table (coalesced updates).

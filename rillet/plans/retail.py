@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from rillet.operators import retail as r
 from rillet.operators.interval_join import interval_join
 from rillet.operators.routing import fan_out
-from rillet.operators.running import prefix_aggregate, time_chunk
+from rillet.operators.running import chunk_width, prefix_aggregate, time_chunk
 from rillet.sources.json_codec import EMPTY, INVALID, OK, encode_json
 from rillet.sources.topic_log import (
     ARRIVAL_ORDER,
+    arrival_struct,
     distinct_records,
     read_topic_log,
     table_path,
@@ -202,7 +203,13 @@ def observe_purchase_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ stateful jobs
 
-def reward_rows(m: DataFrame, sink: str, chunk_seconds: int = 60) -> DataFrame:
+def purchase_chunk_width(spark: SparkSession, tables_dir: str) -> float:
+    """Seconds of the purchase topic that one task can sort."""
+    log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [PURCHASE_TOPIC])
+    return chunk_width(log)
+
+
+def reward_rows(m: DataFrame, sink: str, chunk_seconds: float = 60) -> DataFrame:
     """Reward rows of ``sink`` whose totalRewardPoints is the running total per reward name.
 
     ``m`` holds masked purchases with their record ``timestamp``.
@@ -232,11 +239,11 @@ def _pattern_rows(m: DataFrame, sink: str) -> DataFrame:
         *_pattern_and_reward_columns("_s", [sink], []))
 
 
-def running_reward_stream(spark: SparkSession, tables_dir: str,
-                          chunk_seconds: int = 60) -> DataFrame:
+def running_reward_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patterns, and rewards carrying each reward name's running point total in arrival order."""
     m = masked_purchases(spark, tables_dir, with_time=True)
-    return _pattern_rows(m, "patterns4").unionByName(reward_rows(m, "rewards4", chunk_seconds))
+    return _pattern_rows(m, "patterns4").unionByName(reward_rows(
+        m, "rewards4", purchase_chunk_width(spark, tables_dir)))
 
 
 def reward_balance_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,6 +257,33 @@ def reward_balance_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("purchases")))
 
 
+def daily_purchase_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and amount of purchases per UTC day, zip code and item."""
+    m = masked_purchases(spark, tables_dir,
+                         columns=["purchaseDate", "zipCode", "itemPurchased", "price", "quantity"])
+    day = F.date_from_unix_date(F.floor(F.unix_micros("purchaseDate") / F.lit(86_400_000_000)).cast("int"))
+    return (m.groupBy(day.alias("day"), "zipCode", F.col("itemPurchased").alias("item"))
+            .agg(F.count("*").alias("purchases"), F.sum(r.amount()).alias("amount")))
+
+
+def resent_purchases(spark: SparkSession, tables_dir: str, topic: str = PURCHASE_TOPIC) -> DataFrame:
+    """Purchases sent again with the same bytes, their first sending, and the points each repeat added.
+
+    Payloads are compared by their SHA-256, so the shuffles don't carry them.
+    """
+    log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [topic])
+    decoded = r.decode_purchases(log.withColumn("payload", F.unhex(F.sha2("value", 256))),
+                                 keep=["topic", "partition", "offset", "timestamp", "payload"],
+                                 outputs=["firstName", "lastName", "price", "quantity"])
+    sent = distinct_records(decoded, shared=True).filter(F.col("status") == OK)
+    first = (sent.groupBy("payload").agg(F.min(arrival_struct()).alias("first"), F.count("*").alias("times"))
+             .filter("times > 1"))
+    return (sent.join(first, "payload").filter(arrival_struct() != F.col("first"))
+            .select("partition", "offset", F.col("first.partition").alias("firstPartition"),
+                    F.col("first.offset").alias("firstOffset"), r.reward_customer().alias("customerId"),
+                    r.reward_points().alias("currentRewardPoints")))
+
+
 # ------------------------------------------------------------------- joins
 
 _SIDE_COLS = ["partition", "offset", "customerId", "itemPurchased", "price", "purchaseDate"]
@@ -273,7 +307,8 @@ def correlate(coffee: DataFrame, electronics: DataFrame, how: str = "inner",
     purchaseDate`` prefixed ``c_`` and ``e_``.
     """
     pairs = interval_join(coffee, electronics, "c_customerId", "e_customerId",
-                          "c_purchaseDate", "e_purchaseDate", window_seconds, how)
+                          "c_purchaseDate", "e_purchaseDate", window_seconds, how,
+                          ["c_partition", "c_offset"], ["e_partition", "e_offset"])
     return pairs.select(
         F.col("c_partition").alias("coffee_partition"), F.col("c_offset").alias("coffee_offset"),
         F.col("e_partition").alias("electronics_partition"),
@@ -309,7 +344,7 @@ def purchase_full_outer_correlation(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def late_purchases(m: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
-                   chunk_seconds: int = 60) -> DataFrame:
+                   chunk_seconds: float = 60) -> DataFrame:
     """Flag ``late``: purchaseDate more than ``lateness_seconds`` before the latest
     purchaseDate of all earlier records in arrival order.
 
@@ -329,8 +364,7 @@ def late_purchases(m: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
 
 
 def purchase_correlation_stream(spark: SparkSession, tables_dir: str,
-                                lateness_seconds: int = LATENESS_SECONDS,
-                                chunk_seconds: int = 60) -> DataFrame:
+                                lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """The event-time retail job: patterns5, rewards5 (running), coffee5, electronics5, joined.
 
     Purchases without a date are set aside. ``joined`` pairs exclude late
@@ -353,7 +387,7 @@ def purchase_correlation_stream(spark: SparkSession, tables_dir: str,
     on_time = late_purchases(
         m.select("partition", "offset", "timestamp", "customerId", "itemPurchased", "price",
                  "purchaseDate", "department"),
-        lateness_seconds, chunk_seconds).filter(~F.col("late"))
+        lateness_seconds, purchase_chunk_width(spark, tables_dir)).filter(~F.col("late"))
     coffee, electronics = _departments(on_time)
     pairs = correlate(coffee, electronics, "inner").select(
         F.lit("joined").alias("sink"),

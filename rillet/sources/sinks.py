@@ -11,60 +11,104 @@ so the log order carries over without numbering rows globally.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.sources.json_codec import encode_json
 from rillet.sources.topic_log import TOPIC_LOG_SCHEMA
 
 TOPIC_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
-def topic_records(df: DataFrame, topic: Column | str, key: Column | None,
-                  value: Column) -> DataFrame:
-    """Shape rows as output records of ``topic`` with the given key and value (bytes)."""
-    topic_col = F.lit(topic) if isinstance(topic, str) else topic
-    key_col = F.lit(None).cast("binary") if key is None else key.cast("binary")
-    return df.select(topic_col.alias("topic"), F.col("partition"), F.col("offset"),
-                     F.col("timestamp"), key_col.alias("key"), value.cast("binary").alias("value"))
+@dataclass
+class TopicSink:
+    """Where a job writes its records: a folder of Parquet topic logs, or Kafka options."""
 
+    path: str = ""
+    fmt: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
 
-def json_value(cols: list[str]) -> Column:
-    """The JSON payload of the named columns (nulls left out, dates as log text)."""
-    return encode_json(cols)
+    @classmethod
+    def of(cls, out: TopicSink | str) -> TopicSink:
+        """``out`` itself, or the folder that it names."""
+        return out if isinstance(out, cls) else cls(out)
 
+    def named(self, name: str) -> TopicSink:
+        """The log ``name`` in the folder; Kafka has no folders."""
+        return TopicSink(os.path.join(self.path, name) if self.path else "", self.fmt, self.options)
 
-def write_topic_log(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet",
-                    options: dict[str, str] | None = None) -> None:
-    """Write output records in batch."""
+
+def topic_record(topic: Column | str, key: Column | None, value: Column,
+                 target: Column | None = None, offset: Column | None = None) -> Column:
+    """One output record of a row, with the row's partition, offset and timestamp.
+
+    ``target`` is the partition that the job itself chooses for the record, if it does.
+    """
+    return F.struct(
+        (F.lit(topic) if isinstance(topic, str) else topic).alias("topic"),
+        F.col("partition"), (F.lit(None) if target is None else target).cast("int").alias("target"),
+        (F.col("offset") if offset is None else offset).alias("offset"), F.col("timestamp"),
+        (F.lit(None) if key is None else key).cast("binary").alias("key"),
+        value.cast("binary").alias("value"))
+
+
+def emitted(df: DataFrame, *records: Column) -> DataFrame:
+    """All records of every row, null ones left out, from one pass over ``df``."""
+    return df.select(F.inline(F.array_compact(F.array(*records))))
+
+
+def sink_rows(df: DataFrame, fmt: str) -> DataFrame:
+    """Records with the columns that a sink of format ``fmt`` takes.
+
+    A partition that the job chose goes to both kinds of sink. Otherwise a file log keeps
+    the source record's partition, and Kafka's producer chooses one.
+    """
+    target = F.col("target") if "target" in df.columns else F.lit(None).cast("int")
     if fmt == "kafka":
-        df.select("topic", "key", "value").write.format("kafka").options(**(options or {})).save()
-        return
-    df.select(*TOPIC_COLUMNS).write.mode(mode).partitionBy("topic").parquet(path)
+        return df.select("topic", "key", "value", target.alias("partition"))
+    return df.withColumn("partition", F.coalesce(target, "partition")).select(*TOPIC_COLUMNS)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """Give table rows the partition, offset and timestamp of records, without a shuffle."""
+    number = F.monotonically_increasing_id()
+    return (df.withColumn("_n", number)
+            .withColumn("partition", F.shiftright("_n", 33).cast("int"))
+            .withColumn("offset", F.col("_n").bitwiseAND(F.lit((1 << 33) - 1)))
+            .withColumn("timestamp", F.current_timestamp()).drop("_n"))
 
 
-def start_topic_log_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                           fmt: str = "parquet", options: dict[str, str] | None = None,
-                           name: str | None = None) -> StreamingQuery:
+def write_topic_log(df: DataFrame, out: TopicSink | str, mode: str = "append") -> None:
+    """Write output records in batch."""
+    sink = TopicSink.of(out)
+    rows = sink_rows(df, sink.fmt)
+    if sink.fmt == "kafka":
+        rows.write.format("kafka").options(**sink.options).save()
+    else:
+        rows.write.mode(mode).options(**sink.options).partitionBy("topic").parquet(sink.path)
+
+
+def start_topic_log_stream(df: DataFrame, out: TopicSink | str, checkpoint: str,
+                           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Start a streaming write of output records; the checkpoint makes it resumable.
 
     The file sink commits each micro-batch exactly once; the Kafka sink is
     at least once.
     """
-    cols = ["topic", "key", "value"] if fmt == "kafka" else TOPIC_COLUMNS
-    writer = (df.select(*cols).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
+    sink = TopicSink.of(out)
+    writer = (sink_rows(df, sink.fmt).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).options(**sink.options)
               .trigger(**(trigger or {"availableNow": True})))
     if name:
         writer = writer.queryName(name)
-    if fmt == "kafka":
-        return writer.format("kafka").options(**(options or {})).start()
-    return writer.format("parquet").partitionBy("topic").option("path", path).start()
+    if sink.fmt == "kafka":
+        return writer.format("kafka").start()
+    return writer.format("parquet").partitionBy("topic").option("path", sink.path).start()
 
 
-def read_topic_logs(spark, root: str, names: list[str]) -> DataFrame:
+def read_topic_logs(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """Union of the topic logs ``<root>/<name>`` written by several streaming queries.
 
     A log that received no records yet reads as empty.

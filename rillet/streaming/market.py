@@ -18,7 +18,13 @@ from rillet.operators import market as mk
 from rillet.session import checkpoint_location
 from rillet.sources.console import labelled_line
 from rillet.sources.json_codec import INVALID, OK
-from rillet.sources.sinks import start_topic_log_stream, topic_records
+from rillet.sources.sinks import (
+    TopicSink,
+    emitted,
+    start_topic_log_stream,
+    topic_record,
+    write_topic_log,
+)
 from rillet.streaming.retail import TopicSource
 from rillet.streaming.state import changelog_writer
 
@@ -43,15 +49,11 @@ def start_trade_table(spark: SparkSession, source: TopicSource, out_root: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Write typed trades as a Parquet table; quarantine invalid JSON with its record id."""
     decoded = decoded_trade_stream(spark, source, topic)
-    good = decoded.filter(F.col("status") == OK).select(
-        "topic", "partition", "offset", "timestamp", "key", *mk.TRADE_COLUMNS,
-        F.lit(None).cast("binary").alias("raw_value"))
-    bad = decoded.filter(F.col("status") == INVALID).select(
-        F.concat(F.col("topic"), F.lit(".quarantine")).alias("topic"), "partition", "offset",
-        "timestamp", "key",
-        *[F.lit(None).cast(good.schema[c].dataType).alias(c) for c in mk.TRADE_COLUMNS],
-        "raw_value")
-    both = good.unionByName(bad)
+    ok, bad = F.col("status") == OK, F.col("status") == INVALID
+    topic_name = F.when(bad, F.concat("topic", F.lit(".quarantine"))).otherwise(F.col("topic"))
+    both = decoded.filter(ok | bad).select(
+        topic_name.alias("topic"), "partition", "offset", "timestamp", "key",
+        *[F.when(ok, F.col(c)).alias(c) for c in mk.TRADE_COLUMNS], F.when(bad, F.col("raw_value")).alias("raw_value"))
     return (both.writeStream.outputMode("append").format("parquet").partitionBy("topic")
             .option("path", os.path.join(out_root, "trades"))
             .option("checkpointLocation", checkpoint_location(spark, checkpoint_root, "trades"))
@@ -93,9 +95,9 @@ def decoded_ticker_stream(spark: SparkSession, source: TopicSource,
 def _latest_per_symbol(recs: DataFrame) -> DataFrame:
     """Per ticker key, the last record so far (price, record id, delete flag)."""
     return (recs.filter(F.col("symbol").isNotNull()).groupBy("symbol")
-            .agg(F.max_by(F.struct("price", "partition", "offset", "deleted"),
+            .agg(F.max_by(F.struct("price", "partition", "offset", "timestamp", "deleted"),
                           F.struct("timestamp", "partition", "offset")).alias("_last"))
-            .select("symbol", "_last.price", "_last.partition", "_last.offset", "_last.deleted"))
+            .select("symbol", "_last.*"))
 
 
 def start_ticker_table(spark: SparkSession, source: TopicSource, table_path: str,
@@ -111,7 +113,7 @@ def start_ticker_table(spark: SparkSession, source: TopicSource, table_path: str
                             trigger)
 
 
-def start_stream_vs_table(spark: SparkSession, source: TopicSource, out_root: str,
+def start_stream_vs_table(spark: SparkSession, source: TopicSource, out: TopicSink | str,
                           checkpoint_root: str | None = None, topic: str = "stock-ticker",
                           interval: str = "15 seconds", processing_time: bool = True
                           ) -> list[StreamingQuery]:
@@ -120,17 +122,25 @@ def start_stream_vs_table(spark: SparkSession, source: TopicSource, out_root: st
     The table query runs every ``interval`` in update mode, so each key
     appears once per interval with its latest value, as a cache flushed at
     each commit would emit it. Both outputs are labelled console lines in
-    topic logs.
+    topic logs, a delete printed as null.
     """
     trigger = {"processingTime": interval} if processing_time else None
     recs = decoded_ticker_stream(spark, source, topic, processing_time=processing_time)
-    stream_lines = topic_records(
-        recs, "stock-ticker-stream.print", F.col("symbol"),
-        labelled_line("stock-ticker-stream", F.col("symbol"),
-                      F.to_json(F.struct("price", "symbol"))))
-    q1 = start_topic_log_stream(stream_lines, os.path.join(out_root, "ticker_stream"),
+    sink = TopicSink.of(out)
+
+    def lines(quotes: DataFrame, label: str) -> DataFrame:
+        quote = F.when(~F.col("deleted"), F.to_json(F.struct("price", "symbol")))
+        return emitted(quotes, topic_record(f"{label}.print", F.col("symbol"),
+                                            labelled_line(label, F.col("symbol"), quote)))
+
+    q1 = start_topic_log_stream(lines(recs, mk.TICKER_STREAM_TOPIC), sink.named("ticker_stream"),
                                 checkpoint_location(spark, checkpoint_root, "ticker_stream"),
                                 trigger, name="ticker_stream")
-    q2 = _start_changelog(_latest_per_symbol(recs), os.path.join(out_root, "ticker_table"),
-                          checkpoint_root, "ticker_table_updates", trigger)
+
+    def print_updates(batch: DataFrame, batch_id: int) -> None:
+        write_topic_log(lines(batch, mk.TICKER_TABLE_TOPIC), sink.named("ticker_table"))
+
+    q2 = (_latest_per_symbol(recs).writeStream.outputMode("update").foreachBatch(print_updates)
+          .option("checkpointLocation", checkpoint_location(spark, checkpoint_root, "ticker_table_updates"))
+          .trigger(**(trigger or {"availableNow": True})).queryName("ticker_table_updates").start())
     return [q1, q2]

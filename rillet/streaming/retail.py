@@ -14,7 +14,7 @@ before anything is published.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,13 +23,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators import retail as r
 from rillet.operators.interval_join import interval_join
-from rillet.operators.routing import long_key_bytes
+from rillet.operators.records import (
+    correlated_records,
+    pattern_json,
+    purchase_json,
+    reward_json,
+    routed_records,
+)
 from rillet.session import checkpoint_location
+from rillet.sources.console import labelled_line
 from rillet.sources.json_codec import EMPTY, INVALID, OK, encode_json
-from rillet.sources.sinks import json_value, start_topic_log_stream, topic_records
+from rillet.sources.sinks import (
+    TopicSink,
+    emitted,
+    start_topic_log_stream,
+    topic_record,
+    write_topic_log,
+)
 from rillet.sources.topic_log import ARRIVAL_ORDER, distinct_records, read_topic_log
-from rillet.streaming.state import changelog_writer, running_totals
+from rillet.streaming.state import add_running_totals, changelog_writer, dated_rows
 
+# Columns of a purchase that the correlations carry.
+SIDE_COLUMNS = ["partition", "offset", "timestamp", "customerId", "itemPurchased", "price", "purchaseDate"]
 # Source partitions a repartitioned file log can tell apart in its offsets.
 OFFSET_SPAN = 1 << 16
 
@@ -51,14 +66,29 @@ class TopicSource:
         return df if self.fmt == "kafka" else distinct_records(df)
 
 
-def _start(df: DataFrame, out_root: str, checkpoint_root: str | None, name: str,
+def _start(df: DataFrame, out: TopicSink | str, checkpoint_root: str | None, name: str,
            trigger: dict | None) -> StreamingQuery:
-    """Start query ``name``; it owns the topic log ``<out_root>/<name>`` and its checkpoint."""
-    return start_topic_log_stream(df, os.path.join(out_root, name),
+    """Start query ``name``; it owns the topic log ``name`` of the sink and its checkpoint."""
+    return start_topic_log_stream(df, TopicSink.of(out).named(name),
                                   checkpoint_location(df.sparkSession, checkpoint_root, name),
                                   trigger, name=name)
 
 
+def _start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+                   trigger: dict | None) -> StreamingQuery:
+    """Start query ``name``, which hands each micro-batch to ``write``.
+
+    A batch is read several times there, so it stays persisted meanwhile.
+    """
+    def held(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write(batch, batch_id)
+        batch.unpersist()
+
+    return (df.writeStream.foreachBatch(held).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).queryName(name).start())
+
+
 def decoded_purchase_stream(spark: SparkSession, source: TopicSource, topic: str) -> DataFrame:
     """Decoded purchases with status, copies of a record dropped, raw value kept."""
     log = source.read(spark, [topic]).withColumn("raw_value", F.col("value"))
@@ -79,81 +109,46 @@ def observe_counts(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _quarantine(decoded: DataFrame, topic: str, extra: Column | None = None) -> DataFrame:
+def _quarantine(topic: str, also: Column | None = None) -> Column:
+    """The quarantine record of a row that was set aside, or that meets ``also``; else null."""
     bad = F.col("status").isin(INVALID, r.NULL_CARD)
-    if extra is not None:
-        bad = bad | extra
-    return topic_records(decoded.filter(bad), f"{topic}.quarantine", None, F.col("raw_value"))
-
-
-def _purchase_json() -> Column:
-    return json_value(r.PURCHASE_COLUMNS)
-
+    return F.when(bad if also is None else bad | also,
+                  topic_record(f"{topic}.quarantine", None, F.col("raw_value")))
 
-def _pattern_json() -> Column:
-    return encode_json([F.col("zipCode"), F.col("itemPurchased").alias("item"),
-                        F.col("purchaseDate").alias("date"), r.amount().alias("amount")])
 
-
-def _reward_json(total: Column | None = None) -> Column:
-    points = r.reward_points()
-    return F.to_json(F.struct(r.reward_customer().alias("customerId"),
-                              r.amount().alias("purchaseTotal"),
-                              (total if total is not None else points.cast("bigint"))
-                              .alias("totalRewardPoints"),
-                              points.alias("currentRewardPoints"),
-                              F.lit(0).alias("daysFromLastPurchase")))
-
-
-def start_masked_purchases(spark: SparkSession, source: TopicSource, out_path: str,
+def start_masked_purchases(spark: SparkSession, source: TopicSource, out: TopicSink | str,
                            checkpoint_root: str | None = None, in_topic: str = "transactions",
                            out_topic: str = "ccmasked", trigger: dict | None = None) -> StreamingQuery:
     """Mask purchases and publish them as JSON (null key); count records before and after."""
     decoded = observe_counts(decoded_purchase_stream(spark, source, in_topic), "purchases_read")
-    masked = r.mask_purchases(decoded.filter(F.col("status") == OK))
-    masked = masked.observe("purchases_masked", F.count(F.lit(1)).alias("masked"))
-    out = topic_records(masked, out_topic, None, _purchase_json())
-    out = out.unionByName(_quarantine(decoded, in_topic))
-    return _start(out, out_path, checkpoint_root, "masked_purchases", trigger)
+    ok = F.col("status") == OK
+    masked = r.mask_purchases(decoded).observe("purchases_masked", F.count(F.when(ok, 1)).alias("masked"))
+    records = emitted(masked, F.when(ok, topic_record(out_topic, None, purchase_json())), _quarantine(in_topic))
+    return _start(records, out, checkpoint_root, "masked_purchases", trigger)
 
 
-def start_patterns_and_rewards(spark: SparkSession, source: TopicSource, out_path: str,
+def start_patterns_and_rewards(spark: SparkSession, source: TopicSource, out: TopicSink | str,
                                checkpoint_root: str | None = None, in_topic: str = "transactions2",
                                topics: tuple[str, str] = ("patterns", "rewards"),
                                trigger: dict | None = None) -> StreamingQuery:
     """Publish a purchase pattern and a reward record per masked purchase."""
-    decoded = decoded_purchase_stream(spark, source, in_topic)
-    m = r.mask_purchases(decoded.filter(F.col("status") == OK))
-    out = (topic_records(m, topics[0], None, _pattern_json())
-           .unionByName(topic_records(m, topics[1], None, _reward_json()))
-           .unionByName(_quarantine(decoded, in_topic)))
-    return _start(out, out_path, checkpoint_root, "patterns_rewards", trigger)
+    ok = F.col("status") == OK
+    records = emitted(decoded_purchase_stream(spark, source, in_topic),
+                      F.when(ok, topic_record(topics[0], None, pattern_json())),
+                      F.when(ok, topic_record(topics[1], None, reward_json())), _quarantine(in_topic))
+    return _start(records, out, checkpoint_root, "patterns_rewards", trigger)
 
 
-def start_routing(spark: SparkSession, source: TopicSource, out_path: str,
+def start_routing(spark: SparkSession, source: TopicSource, out: TopicSink | str,
                   checkpoint_root: str | None = None, in_topic: str = "transactions3", suffix: str = "3",
                   threshold: float = r.PRICE_THRESHOLD, trigger: dict | None = None) -> StreamingQuery:
-    """Route masked purchases to five topics; the expensive sink is keyed by purchase time.
+    """Route masked purchases to five topics (see :func:`rillet.operators.records.routed_records`)."""
+    masked = r.mask_purchases(decoded_purchase_stream(spark, source, in_topic))
+    routed = [F.when(F.col("status") == OK, record) for record in routed_records(suffix, threshold)]
+    return _start(emitted(masked, *routed, _quarantine(in_topic)), out, checkpoint_root, "routing", trigger)
 
-    ``ccmasked<suffix>`` gets purchases above ``threshold`` with an 8-byte
-    big-endian epoch-millisecond key; patterns, rewards, coffee and
-    electronics topics get every matching purchase with a null key.
-    """
-    decoded = decoded_purchase_stream(spark, source, in_topic)
-    m = r.mask_purchases(decoded.filter(F.col("status") == OK))
-    branch = r.department_branch()
-    expensive = m.filter(r.expensive(threshold) & F.col("purchaseDate").isNotNull())
-    out = (topic_records(expensive, "ccmasked" + suffix, long_key_bytes(r.purchase_time_key()),
-                         _purchase_json())
-           .unionByName(topic_records(m, "patterns" + suffix, None, _pattern_json()))
-           .unionByName(topic_records(m, "rewards" + suffix, None, _reward_json()))
-           .unionByName(topic_records(m.filter(branch.isNotNull()),
-                                      F.concat(branch, F.lit(suffix)), None, _purchase_json()))
-           .unionByName(_quarantine(decoded, in_topic)))
-    return _start(out, out_path, checkpoint_root, "routing", trigger)
-
-
-def start_customer_repartition(spark: SparkSession, source: TopicSource, out_path: str,
+
+def start_customer_repartition(spark: SparkSession, source: TopicSource, out: TopicSink | str,
                                checkpoint_root: str | None = None, in_topic: str = "transactions4",
                                through_topic: str = "customer_transactions", n: int = 4,
                                trigger: dict | None = None) -> StreamingQuery:
@@ -165,62 +160,59 @@ def start_customer_repartition(spark: SparkSession, source: TopicSource, out_pat
     source partitions then never share an id in a target partition (a broker
     would number them itself).
     """
-    decoded = decoded_purchase_stream(spark, source, in_topic)
-    m = r.mask_purchases(decoded.filter((F.col("status") == OK) & F.col("customerId").isNotNull()))
+    masked = r.mask_purchases(decoded_purchase_stream(spark, source, in_topic))
+    ok, known = F.col("status") == OK, F.col("customerId").isNotNull()
     _, target = r.customer_partition(n)
-    renumbered = m.withColumn("offset", F.col("offset") * OFFSET_SPAN + F.col("partition"))
-    out = topic_records(renumbered.withColumn("partition", target), through_topic, None,
-                        _purchase_json())
-    out = out.unionByName(_quarantine(decoded, in_topic,
-                                      (F.col("status") == OK) & F.col("customerId").isNull()))
-    return _start(out, out_path, checkpoint_root, "customer_repartition", trigger)
-
+    record = topic_record(through_topic, None, purchase_json(), target,
+                          F.col("offset") * OFFSET_SPAN + F.col("partition"))
+    return _start(emitted(masked, F.when(ok & known, record), _quarantine(in_topic, ok & ~known)), out,
+                  checkpoint_root, "customer_repartition", trigger)
 
-def running_reward_rows(m: DataFrame) -> DataFrame:
-    """Reward rows carrying each reward name's running total (stateful, in state)."""
-    base = m.select("topic", "partition", "offset", "timestamp", "price", "quantity",
-                    r.reward_customer().alias("_name"),
-                    r.reward_points().cast("bigint").alias("_points"))
-    return running_totals(base, "_name", ARRIVAL_ORDER, "_points", "_total")
 
-
-def start_running_rewards(spark: SparkSession, source: TopicSource, out_path: str,
+def start_running_rewards(spark: SparkSession, source: TopicSource, out: TopicSink | str,
                           checkpoint_root: str | None = None, in_topic: str = "transactions4",
                           topics: tuple[str, str] = ("patterns4", "rewards4"),
-                          require_date: bool = False,
+                          require_date: bool = False, department_suffix: str | None = None,
                           trigger: dict | None = None) -> list[StreamingQuery]:
-    """Patterns, and rewards with running totals per reward name kept in checkpointed state.
+    """Patterns, and rewards with running totals per reward name.
 
-    Two queries: a stateless one for patterns and the quarantine, and the
-    stateful one for rewards, each with its own checkpoint. The reward
+    Two queries: a stateless one for patterns and the quarantine, and one for rewards, which
+    keeps its totals in a table beside its checkpoint
+    (see :func:`rillet.streaming.state.add_running_totals`). If a micro-batch is replayed after a failure, its
+    reward records are written again with the same ids and values. The reward
     query may read the customer-partitioned topic written by
     :func:`start_customer_repartition` instead of the source topic.
+
+    With ``department_suffix``, the first query also sends coffee and electronics purchases to
+    topics of their own, keyed by customer id.
     """
-    decoded = decoded_purchase_stream(spark, source, in_topic)
-    ok = F.col("status") == OK
+    ok, undated = F.col("status") == OK, None
     if require_date:
+        undated = ok & F.col("purchaseDate").isNull()
         ok = ok & F.col("purchaseDate").isNotNull()
-    m = r.mask_purchases(decoded.filter(ok))
-    bad_date = (F.col("status") == OK) & F.col("purchaseDate").isNull() if require_date else None
-    patterns = topic_records(m, topics[0], None, _pattern_json()).unionByName(
-        _quarantine(decoded, in_topic, bad_date))
-    q1 = _start(patterns, out_path, checkpoint_root, topics[0], trigger)
-
-    decoded2 = decoded_purchase_stream(spark, source, in_topic)
-    m2 = r.mask_purchases(decoded2.filter(ok)).select(
-        "topic", "partition", "offset", "timestamp", "firstName", "lastName", "price", "quantity")
-    rewards = running_reward_rows(m2)
-    value = F.to_json(F.struct(F.col("_name").alias("customerId"),
-                               r.amount().alias("purchaseTotal"),
-                               F.col("_total").alias("totalRewardPoints"),
-                               r.reward_points().alias("currentRewardPoints"),
-                               F.lit(0).alias("daysFromLastPurchase")))
-    q2 = _start(topic_records(rewards, topics[1], None, value), out_path, checkpoint_root,
-                topics[1], trigger)
-    return [q1, q2]
-
-
-def start_correlation(spark: SparkSession, source: TopicSource, out_path: str,
+    records = [F.when(ok, topic_record(topics[0], None, pattern_json())), _quarantine(in_topic, undated)]
+    if department_suffix is not None:
+        branch = r.department_branch()
+        records.append(F.when(ok & branch.isNotNull(), topic_record(
+            F.concat(branch, F.lit(department_suffix)), F.col("customerId"), purchase_json())))
+    masked = r.mask_purchases(decoded_purchase_stream(spark, source, in_topic))
+    q1 = _start(emitted(masked, *records), out, checkpoint_root, topics[0], trigger)
+
+    bought = decoded_purchase_stream(spark, source, in_topic).filter(ok).select(
+        "partition", "offset", "timestamp", "firstName", "lastName", "price", "quantity",
+        r.reward_customer().alias("_name"), r.reward_points().cast("bigint").alias("_points"))
+    sink = TopicSink.of(out).named(topics[1])
+    checkpoint = checkpoint_location(spark, checkpoint_root, topics[1])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = add_running_totals(batch, batch_id, f"{checkpoint}-totals", "_name", ARRIVAL_ORDER,
+                                    "_points", "_total")
+        write_topic_log(emitted(totals, topic_record(topics[1], None, reward_json(F.col("_total")))), sink)
+
+    return [q1, _start_batches(bought, write, checkpoint, topics[1], trigger)]
+
+
+def start_correlation(spark: SparkSession, source: TopicSource, out: TopicSink | str,
                       checkpoint_root: str | None = None, in_topic: str = "transactions5",
                       lateness: str = "1 day", window_seconds: int = r.CORRELATION_WINDOW_SECONDS,
                       trigger: dict | None = None) -> list[StreamingQuery]:
@@ -231,41 +223,75 @@ def start_correlation(spark: SparkSession, source: TopicSource, out_path: str,
     customer id. Joined pairs are written as labelled console lines to the
     ``joined`` topic.
     """
-    queries = start_running_rewards(spark, source, out_path, checkpoint_root, in_topic,
-                                    ("patterns5", "rewards5"), require_date=True, trigger=trigger)
-    decoded = decoded_purchase_stream(spark, source, in_topic)
-    m = r.mask_purchases(decoded.filter((F.col("status") == OK)
-                                        & F.col("purchaseDate").isNotNull()))
-    branch = r.department_branch()
-    routed = topic_records(m.filter(branch.isNotNull()), F.concat(branch, F.lit("5")),
-                           F.col("customerId"), _purchase_json())
-    queries.append(_start(routed, out_path, checkpoint_root, "departments5", trigger))
-
+    queries = start_running_rewards(spark, source, out, checkpoint_root, in_topic, ("patterns5", "rewards5"),
+                                    require_date=True, department_suffix="5", trigger=trigger)
     log = source.read(spark, [in_topic])
     dated = r.decode_purchases(log).filter((F.col("status") == OK)
                                            & F.col("purchaseDate").isNotNull())
     # One watermark per query: copies share their purchase date, so they are
     # collapsed within the event-time watermark the join uses.
-    events = r.mask_purchases(distinct_records(dated, delay=lateness, time_col="purchaseDate"))
-    timed = events.withColumn("_b", branch)
-    cols = ["partition", "offset", "timestamp", "customerId", "itemPurchased", "price",
-            "purchaseDate"]
-    coffee = timed.filter(F.col("_b") == r.COFFEE).select(*[F.col(c).alias("c_" + c) for c in cols])
-    electronics = timed.filter(F.col("_b") == r.ELECTRONICS).select(
-        *[F.col(c).alias("e_" + c) for c in cols])
+    events = distinct_records(dated, delay=lateness, time_col="purchaseDate")
+    timed = events.withColumn("_b", r.department_branch())
+    coffee, electronics = _sides(timed, SIDE_COLUMNS)
     pairs = interval_join(coffee, electronics, "c_customerId", "e_customerId",
                           "c_purchaseDate", "e_purchaseDate", window_seconds, "inner")
-    record = encode_json(r.correlated_purchase())
-    line = F.concat(F.lit("[joined]: "), F.col("c_customerId"), F.lit(", "), record)
-    joined = pairs.select(F.lit("joined").alias("topic"), F.col("c_partition").alias("partition"),
-                          F.col("c_offset").alias("offset"),
-                          F.greatest("c_timestamp", "e_timestamp").alias("timestamp"),
-                          F.col("c_customerId").cast("binary").alias("key"),
-                          line.cast("binary").alias("value"))
-    queries.append(_start(joined, out_path, checkpoint_root, "joined", trigger))
+    named, _ = correlated_records(pairs, "joined")
+    line = labelled_line("joined", F.col("customerId"), encode_json(r.correlated_purchase()))
+    queries.append(_start(emitted(named, topic_record("joined", F.col("customerId"), line)), out,
+                          checkpoint_root, "joined", trigger))
     return queries
 
 
+def _sides(purchases: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Coffee and electronics purchases, their columns prefixed ``c_`` and ``e_``."""
+    coffee, electronics = (purchases.filter(F.col("_b") == label).select(*[F.col(c).alias(p + c) for c in columns])
+                           for label, p in ((r.COFFEE, "c_"), (r.ELECTRONICS, "e_")))
+    return coffee, electronics
+
+
+def start_outer_correlation(spark: SparkSession, source: TopicSource, out: TopicSink | str,
+                            checkpoint_root: str | None = None, in_topic: str = "transactions5",
+                            how: str = "left", lateness_seconds: int = 24 * 3600,
+                            window_seconds: int = r.CORRELATION_WINDOW_SECONDS,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Coffee-electronics correlation keeping unpaired purchases (``how`` left or full).
+
+    Writes correlated records as JSON to topic ``correlated_<how>``, keyed by
+    customer id, with the coffee record's id (the electronics record's for
+    an unpaired electronics purchase). An unpaired purchase goes out once the latest purchase date
+    is past its own by the window plus the lateness. Late purchases, and those without a date, can't
+    pair and go out at once. Open purchases are kept in a table beside the checkpoint; a
+    micro-batch that is replayed after a failure writes the same records again.
+    """
+    if how not in ("left", "full"):
+        raise ValueError("how must be left or full")
+    topic = f"correlated_{how}"
+    checkpoint = checkpoint_location(spark, checkpoint_root, topic)
+    sink = TopicSink.of(out).named(topic)
+    bought = (decoded_purchase_stream(spark, source, in_topic).filter(F.col("status") == OK)
+              .select(*SIDE_COLUMNS, r.department_branch().alias("_b")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows, late, closes = dated_rows(batch, batch_id, f"{checkpoint}-open", "purchaseDate",
+                                        lateness_seconds, window_seconds)
+        coffee, electronics = _sides(rows.withColumn("closes", closes).filter(F.col("customerId").isNotNull()),
+                                     [*SIDE_COLUMNS, "batch_id", "closes"])
+        joined = interval_join(coffee, electronics, "c_customerId", "e_customerId", "c_purchaseDate",
+                               "e_purchaseDate", window_seconds, how, ["c_partition", "c_offset"],
+                               ["e_partition", "e_offset"])
+        paired = F.col("c_offset").isNotNull() & F.col("e_offset").isNotNull()
+        due = joined.filter(F.when(paired, F.greatest("c_batch_id", "e_batch_id") == batch_id)
+                            .otherwise(F.coalesce("c_closes", "e_closes")))
+        alone_coffee, alone_electronics = _sides(batch.filter(late & F.col("customerId").isNotNull()), SIDE_COLUMNS)
+        due = due.unionByName(alone_coffee, allowMissingColumns=True)
+        if how == "full":
+            due = due.unionByName(alone_electronics, allowMissingColumns=True)
+        named, record = correlated_records(due, topic)
+        write_topic_log(emitted(named, record), sink)
+
+    return _start_batches(bought, write, checkpoint, topic, trigger)
+
+
 def start_reward_balances(spark: SparkSession, source: TopicSource, table_path: str,
                           checkpoint_root: str | None = None, in_topic: str = "transactions",
                           trigger: dict | None = None) -> StreamingQuery:
@@ -294,68 +320,9 @@ __all__ = [
     "start_correlation",
     "start_customer_repartition",
     "start_masked_purchases",
+    "start_outer_correlation",
     "start_patterns_and_rewards",
     "start_reward_balances",
     "start_routing",
     "start_running_rewards",
 ]
-
-
-def start_outer_correlation(spark: SparkSession, source: TopicSource, out_path: str,
-                            checkpoint_root: str | None = None, in_topic: str = "transactions5",
-                            how: str = "left", lateness: str = "1 day",
-                            window_seconds: int = r.CORRELATION_WINDOW_SECONDS,
-                            trigger: dict | None = None) -> list[StreamingQuery]:
-    """Coffee-electronics correlation keeping unpaired purchases (``how`` left or full).
-
-    Writes correlated records as JSON to topic ``correlated_<how>``, keyed by
-    customer id, with the coffee record's id (the electronics record's for
-    an unpaired electronics purchase). Dated purchases go through a
-    stream-stream outer join under a ``purchaseDate`` watermark: an unpaired
-    purchase is emitted once the watermark passes its date plus the window,
-    i.e. after the window plus ``lateness``. Purchases without a date can
-    never pair; a second, stateless query emits them right away.
-    """
-    if how not in ("left", "full"):
-        raise ValueError("how must be left or full")
-    topic = f"correlated_{how}"
-    cols = ["partition", "offset", "timestamp", "customerId", "itemPurchased", "price",
-            "purchaseDate"]
-    branch = r.department_branch()
-    wanted = [r.COFFEE] if how == "left" else [r.COFFEE, r.ELECTRONICS]
-
-    def side(df: DataFrame, label: str, prefix: str) -> DataFrame:
-        return df.filter(F.col("_b") == label).select(*[F.col(c).alias(prefix + c) for c in cols])
-
-    def records(df: DataFrame) -> DataFrame:
-        value = encode_json(r.correlated_purchase())
-        coffee_side = F.col("c_partition").isNotNull()
-        return df.select(
-            F.lit(topic).alias("topic"),
-            F.when(coffee_side, F.col("c_partition")).otherwise(F.col("e_partition")).alias("partition"),
-            F.when(coffee_side, F.col("c_offset")).otherwise(F.col("e_offset")).alias("offset"),
-            F.coalesce(F.col("c_timestamp"), F.col("e_timestamp")).alias("timestamp"),
-            F.coalesce(F.col("c_customerId"), F.col("e_customerId")).cast("binary").alias("key"),
-            value.cast("binary").alias("value"))
-
-    log = source.read(spark, [in_topic])
-    valid = r.decode_purchases(log).filter((F.col("status") == OK)
-                                           & F.col("customerId").isNotNull())
-    dated = r.mask_purchases(distinct_records(valid.filter(F.col("purchaseDate").isNotNull()),
-                                              delay=lateness, time_col="purchaseDate"))
-    dated = dated.withColumn("_b", branch)
-    pairs = interval_join(side(dated, r.COFFEE, "c_"), side(dated, r.ELECTRONICS, "e_"),
-                          "c_customerId", "e_customerId", "c_purchaseDate", "e_purchaseDate",
-                          window_seconds, how)
-    q1 = _start(records(pairs), out_path, checkpoint_root, topic, trigger)
-
-    log2 = source.read(spark, [in_topic])
-    undated = source.distinct(r.decode_purchases(log2).filter(
-        (F.col("status") == OK) & F.col("customerId").isNotNull()
-        & F.col("purchaseDate").isNull())).withColumn("_b", branch)
-    undated = undated.filter(F.col("_b").isin(wanted))
-    lonely = undated.select(
-        *[F.when(F.col("_b") == r.COFFEE, F.col(c)).alias("c_" + c) for c in cols],
-        *[F.when(F.col("_b") == r.ELECTRONICS, F.col(c)).alias("e_" + c) for c in cols])
-    q2 = _start(records(lonely), out_path, checkpoint_root, f"{topic}_undated", trigger)
-    return [q1, q2]

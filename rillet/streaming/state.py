@@ -1,44 +1,82 @@
-"""Stateful pieces of the streaming jobs: running totals and changelog tables."""
+"""State that streaming jobs keep in tables: changelogs, running totals and open purchases."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from rillet.operators.running import chunk_width, prefix_aggregate, time_chunk
 
+# Micro-batches after which the totals of all keys are written as one snapshot.
+SNAPSHOT_EVERY = 64
 
-def running_totals(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
-    """Per ``key``, add ``out`` = stored total + running sum of ``value`` in ``order``.
 
-    The total lives in the query's state store (checkpointed, so it
-    survives a restart) and never expires. Within a micro-batch a key's rows
-    are sorted by ``order`` before summing; across micro-batches records
-    count in the order they are delivered. A key's rows of one micro-batch
-    are held in memory together, so bound the batch size with
-    ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``.
-    """
-    out_schema = T.StructType(df.schema.fields + [T.StructField(out, T.LongType())])
-    names = [f.name for f in out_schema.fields]
-
-    def step(_key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        total = state.get[0] if state.exists else 0
-        frames = [c for c in chunks if len(c)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-        running = rows[value].fillna(0).astype("int64").cumsum() + int(total)
-        rows[out] = running
-        state.update((int(running.iloc[-1]),))
-        yield rows[names]
+def add_running_totals(batch: DataFrame, batch_id: int, path: str, key: str, order: list[str], value: str,
+                       out: str) -> DataFrame:
+    """Add ``out`` to a micro-batch: the running sum of ``value`` per ``key`` over all batches so far.
 
-    return df.groupBy(key).applyInPandasWithState(
-        step, out_schema, T.StructType([T.StructField("total", T.LongType())]),
-        "append", GroupStateTimeout.NoTimeout)
+    Within a batch, rows count in ``order``; across batches, as they are delivered. A key's
+    rows are summed in chunks of time, so no task holds them all. The folder ``path`` keeps the sums
+    of each batch and, every ``SNAPSHOT_EVERY`` batches, those of all before it. Only sums of earlier batches are
+    read, so a batch that is replayed after a failure gets the same totals.
+    """
+    spark = batch.sparkSession
+    schema = f"{key} {batch.schema[key].dataType.simpleString()}, total bigint, batch_id bigint"
+    snapshot = batch_id // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+
+    def earlier(from_id: int, to_id: int) -> DataFrame:
+        """Totals of the batches before ``to_id``, from the snapshot made at ``from_id`` on."""
+        sums = spark.createDataFrame([], schema)
+        if to_id > from_id:
+            # A replayed batch has written its sums twice.
+            sums = (spark.read.schema(schema).parquet(f"{path}/sums")
+                    .where((F.col("batch_id") >= from_id) & (F.col("batch_id") < to_id)).distinct())
+        if from_id:
+            sums = sums.union(spark.read.schema(schema).parquet(f"{path}/snapshots")
+                              .where(F.col("batch_id") == from_id).distinct())
+        return sums.groupBy(key).agg(F.sum("total").alias("total"))
+
+    if batch_id and batch_id == snapshot:
+        (earlier(snapshot - SNAPSHOT_EVERY, snapshot).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(f"{path}/snapshots"))
+    (batch.groupBy(key).agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("total"))
+     .withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{path}/sums"))
+    before = earlier(snapshot, batch_id).select(F.col(key).alias("_key_before"), F.col("total").alias("_before"))
+    running = prefix_aggregate(batch.withColumn("_chunk", time_chunk(order[0], chunk_width(batch, order[0]))),
+                               [key], order, "_chunk", value, out)
+    return (running.join(before, F.col(key).eqNullSafe(F.col("_key_before")), "left")
+            .withColumn(out, (F.col(out) + F.coalesce("_before", F.lit(0))).cast("bigint"))
+            .drop("_chunk", "_key_before", "_before"))
+
+
+def dated_rows(batch: DataFrame, batch_id: int, path: str, date: str, lateness_seconds: int,
+               window_seconds: int) -> tuple[DataFrame, Column, Column]:
+    """Keep the dated rows of a micro-batch, and return those of all batches that can still matter.
+
+    Event time closes ``lateness_seconds`` behind the latest ``date`` of the batches before. Returns the rows, each
+    with its ``batch_id``, that came in time and lie at most two windows behind the closed time; whether a row of
+    ``batch`` is late or has no date; and the same rows' condition that their window closes with this batch.
+    """
+    spark = batch.sparkSession
+    latest = "latest bigint, batch_id bigint"
+    newest = batch.agg(F.max(F.unix_micros(date)).alias("latest"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+    newest.write.mode("append").parquet(f"{path}/latest")
+    seen = spark.read.schema(latest).parquet(f"{path}/latest").where(F.col("batch_id") <= batch_id)
+    before, now = seen.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))), F.max("latest")).first()
+    first = -(1 << 62)
+    closed, closing = (first if t is None else t - lateness_seconds * 1_000_000 for t in (before, now))
+    micros, window = F.unix_micros(date), window_seconds * 1_000_000
+    late = F.coalesce(micros < closed, F.lit(True))
+    day = F.floor(micros / F.lit(86_400_000_000))
+    kept = batch.where(~late).withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("day", day)
+    kept.write.mode("append").partitionBy("day").parquet(f"{path}/rows")
+    # Whole days are pruned by the folder names. A replayed batch has written its rows twice.
+    rows = (spark.read.schema(kept.schema).parquet(f"{path}/rows")
+            .where((F.col("day") >= (closed - 2 * window) // 86_400_000_000) & (F.col("batch_id") <= batch_id)
+                   & (micros >= closed - 2 * window)).drop("day").distinct())
+    return rows, late, (micros + window >= closed) & (micros + window < closing)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -58,6 +96,13 @@ def read_changelog(spark: SparkSession, path: str, key: str) -> DataFrame:
     return spark.read.parquet(path).dropDuplicates(["batch_id", key])
 
 
+def compact_changelog(spark: SparkSession, path: str, key: str, out_path: str) -> None:
+    """Write the last update of each key to the new folder ``out_path``, which reads as the same table."""
+    updates = read_changelog(spark, path, key)
+    last = updates.groupBy(key).agg(F.max_by(F.struct(*updates.columns), "batch_id").alias("_last"))
+    last.select("_last.*").write.parquet(out_path)
+
+
 def read_changelog_table(spark: SparkSession, path: str, key: str, value_cols: list[str],
                          deleted: str | None = None) -> DataFrame:
     """The table a changelog describes: per key, the values of its last batch.

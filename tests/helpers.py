@@ -43,6 +43,8 @@ def norm(v):
         return tuple(norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    elif isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime.combine(v, dt.time())
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v

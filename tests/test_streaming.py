@@ -179,7 +179,9 @@ def test_correlation_job(spark, streamed):
     want = retail.reward_rows(dated, "rewards5").select(
         "partition", "offset", F.col("totalRewardPoints").alias("t"))
     assert spark_rows(rewards) == spark_rows(want)
-    keyed = read_topic_logs(spark, out, ["departments5"])
+    keyed = read_topic_logs(spark, out, ["patterns5"]).filter(
+        "topic IN ('coffee5', 'electronics5')")
+    assert keyed.count() > 0
     assert keyed.filter(F.col("key").isNull()).count() == 0
 
 
@@ -189,9 +191,13 @@ def test_stream_and_table_views(spark, streamed):
     want = market.ticker_stream_vs_table(spark, data).filter("sink = 'stream'")
     assert lines.count() == want.count()
     assert lines.filter(~F.col("value").cast("string").startswith("[stock-ticker-stream]: ")).count() == 0
-    table = read_changelog_table(spark, os.path.join(out, "ticker_table"), "symbol",
-                                 ["price", "partition", "offset"], deleted="deleted")
-    assert spark_rows(table) == spark_rows(market.ticker_latest_upsert(spark, data))
+    # The last line printed for a symbol shows its price in the table; a deleted one shows null.
+    table = read_topic_logs(spark, out, ["ticker_table"])
+    assert table.filter(~F.col("value").cast("string").startswith("[stock-ticker-table]: ")).count() == 0
+    last = table.groupBy("key").agg(F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value"))
+    quote = F.from_json(F.regexp_extract(F.col("value").cast("string"), r"(?s)(\{.*\})\z", 1), "price double")
+    shown = last.select(F.col("key").cast("string"), quote.price.alias("price")).filter("price IS NOT NULL")
+    assert spark_rows(shown) == spark_rows(market.ticker_latest_upsert(spark, data).select("symbol", "price"))
 
 
 def test_trade_table_and_quarantine(spark, streamed):

@@ -16,7 +16,7 @@ from rillet.plans import retail
 from rillet.sources.sinks import read_topic_logs
 from rillet.streaming import retail as sretail
 
-from helpers import spark_rows
+from helpers import BASE_TIME, LOG_SCHEMA, spark_rows
 
 LOG_ARROW = pa.schema([("offset", pa.int64()), ("partition", pa.int32()), ("topic", pa.string()),
                        ("timestamp", pa.timestamp("us", tz="UTC")), ("key", pa.binary()),
@@ -52,8 +52,8 @@ def outer(spark, data_root, tmp_path_factory):
         os.utime(path, (1_700_000_000 + step * 60, 1_700_000_000 + step * 60))
         queries = []
         for how in ("left", "full"):
-            queries += sretail.start_outer_correlation(
-                spark, sretail.TopicSource(logs), out, ckpt, in_topic="transactions", how=how)
+            queries.append(sretail.start_outer_correlation(
+                spark, sretail.TopicSource(logs), out, ckpt, in_topic="transactions", how=how))
         for q in queries:
             q.awaitTermination()
             assert q.exception() is None
@@ -61,7 +61,7 @@ def outer(spark, data_root, tmp_path_factory):
 
 
 def _streamed(spark, out, how):
-    got = read_topic_logs(spark, out, [f"correlated_{how}", f"correlated_{how}_undated"])
+    got = read_topic_logs(spark, out, [f"correlated_{how}"])
     v = F.col("value").cast("string")
     return got.select(
         "partition", "offset",
@@ -91,3 +91,27 @@ def test_full_outer_stream_equals_batch(spark, outer):
     data, out = outer
     want = _batch(retail.purchase_full_outer_correlation(spark, data))
     assert spark_rows(_streamed(spark, out, "full")) == spark_rows(want)
+
+
+def test_late_purchases_go_out_alone(spark, tmp_path):
+    # Purchases made up for the test: (customer, department, purchase date), one file each. The second
+    # file's pair waits for its partner in the third; the fourth comes too late to pair.
+    steps = [[("a", "Coffee", "Mar 1, 2024 10:00:00 AM"), ("a", "Electronics", "Mar 1, 2024 10:20:00 AM")],
+             [("b", "Coffee", "Mar 9, 2024 10:00:00 AM")],
+             [("b", "Electronics", "Mar 9, 2024 9:45:00 AM"), ("d", "Electronics", None)],
+             [("a", "Coffee", "Mar 1, 2024 10:10:00 AM"), ("c", "Electronics", "Mar 1, 2024 9:00:00 AM")],
+             [("z", "Books", "Mar 20, 2024 9:00:00 AM")]]
+    logs, out, ckpt = (str(tmp_path / name) for name in ("log", "out", "ckpt"))
+    offset = 0
+    for step in steps:
+        rows = []
+        for customer, department, date in step:
+            value = {"customerId": customer, "creditCardNumber": "1-2-3-4", "department": department,
+                     "itemPurchased": "x", "price": 1.0, "quantity": 1, "purchaseDate": date}
+            rows.append((offset, 0, "transactions5", BASE_TIME, None, json.dumps(value).encode()))
+            offset += 1
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(logs)
+        sretail.start_outer_correlation(spark, sretail.TopicSource(logs), out, ckpt, how="full").awaitTermination()
+    got = read_topic_logs(spark, out, ["correlated_full"]).collect()
+    records = {(r.offset, len(json.loads(r.value)["itemsPurchased"])) for r in got}
+    assert records == {(0, 2), (2, 2), (4, 1), (5, 1), (6, 1)} and len(got) == 5
