@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,13 @@ _WIDE_SPACES = np.array([int.from_bytes(chr(c).encode()[-2:], "big") for c in (
     0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
 
 
+def _longer(values: np.ndarray, size: int) -> np.ndarray:
+    """``values`` with room for ``size`` values, at least doubled if it has to grow."""
+    if size <= len(values):
+        return values
+    return np.concatenate((values, np.zeros(max(size - len(values), len(values)), values.dtype)))
+
+
 class WordTokens:
     """Tokenizes whole texts word by word, with a memory of words already seen.
 
@@ -46,20 +54,21 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
+        # Word ``i`` has the tokens ``pool[first[i]:first[i + 1]]``.
         self.place: dict[int, int] = {}
-        self.pool, self.filled = np.zeros(1 << 16, np.int32), 0
-        self.first: list[int] = [0]
+        self.pool, self.first = np.zeros(1 << 16, np.int32), np.zeros(1 << 12, np.int64)
 
     def _learn(self, data: np.ndarray, spans: list[tuple[int, int, int]]) -> None:
         texts = [data[a:b].tobytes().decode() for _, a, b in spans]
-        for (key, _, _), found in zip(spans, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = found.ids
-            while self.filled + len(ids) > len(self.pool):
-                self.pool = np.concatenate((self.pool, np.zeros_like(self.pool)))
-            self.pool[self.filled:self.filled + len(ids)] = ids
-            self.filled += len(ids)
-            self.place[key] = len(self.first) - 1
-            self.first.append(self.filled)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        known = len(self.place)
+        ends = self.first[known] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        if len(found):
+            self.first = _longer(self.first, known + len(found) + 1)
+            self.pool = _longer(self.pool, int(ends[-1]))
+            self.pool[self.first[known]:ends[-1]] = np.fromiter(chain.from_iterable(found), np.int32)
+            self.first[known + 1:known + 1 + len(found)] = ends
+            self.place.update(zip((key for key, _, _ in spans), range(known, known + len(found))))
 
     def encode(self, piece: Words) -> list[np.ndarray]:
         """Token ids of every text of a piece, each with the end id behind them."""
@@ -76,9 +85,8 @@ class WordTokens:
         keys = keys.tolist()
         self._learn(piece.data, [(k, int(starts[w]), int(ends[w]))
                                  for k, w in zip(keys, where) if k not in self.place])
-        first = np.array(self.first)
         at = np.array([self.place[k] for k in keys], np.int64)[back]
-        begin, size = first[at], first[at + 1] - first[at]
+        begin, size = self.first[at], self.first[at + 1] - self.first[at]
         upto = np.concatenate(([0], np.cumsum(size)))
         ids = self.pool[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])]
         cuts = upto[np.searchsorted(ends, bounds, "right")]
