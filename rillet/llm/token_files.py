@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm.huffman import code_lengths, decode, encode
-from rillet.llm.text_arrays import Words, span_hashes, words
+from rillet.llm.text_arrays import Words, distinct, span_hashes, words
 
 # Tokens after which a segment ends with the current document.
 SEGMENT_TOKENS = 1 << 20
@@ -77,7 +77,7 @@ class WordTokens:
             self._forget()
         # A span runs from the end of the word before to the end of this one; white space
         # at a text's end is a span of its own.
-        ends = np.unique(np.concatenate((piece.ends, bounds[1:])))
+        ends = distinct(np.concatenate((piece.ends, bounds[1:])))
         ends = ends[ends > 0]
         starts = np.concatenate(([0], ends[:-1]))[:len(ends)]
         hashes = span_hashes(piece.data, starts, ends)
