@@ -4,9 +4,11 @@ The join is exact. It runs in three steps:
 
 1. **Partition similar documents.** Two sets of at most ``n`` shingles that are
    similar enough differ in at most ``e`` of them. Cut into ``e + 1`` parts by
-   shingle hash, they agree in one whole part. Documents that share a part go to
-   one family; no link can leave a family. Documents with equal sets are one class
-   and enter once.
+   shingle hash, they agree in one whole part. Sets that leave too many parts empty
+   for this are compared by single shingles: in one order of all shingles, the first
+   few of both sets have one in common. Documents that share a part or such a
+   shingle go to one family; no link can leave a family. Documents with equal sets
+   are one class and enter once.
 2. **Token-group matrix.** Families are split into groups of bounded size. A
    group's matrix lists its token union and the members that hold each token.
 3. **Bound and open.** A document's overlap with a group's token union bounds its
@@ -37,6 +39,8 @@ COMMON_SHARE = 1000
 GROUP_SIZE = 256
 # Hash seeds tried with common shingles left out, before all shingles are used.
 RARE_SEEDS = 4
+# Hash seeds tried in all, before single shingles are used.
+SEEDS = 12
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -108,6 +112,26 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(found.toPandas()["key"].to_numpy(np.int64).view(np.uint64))
 
 
+def _part_counts(largest: float, smallest: float, percent: int) -> tuple[int, int]:
+    """Number of parts for sets of ``smallest`` to ``largest`` shingles, and how many may be empty.
+
+    The number is 0 if so many parts would be empty that parts are of no use.
+    """
+    differ = int((100 - percent) / (100 + percent) * 2 * largest + 1e-6)
+    if not differ:
+        return 1, 0
+    spare = 1 + differ // 16
+    while True:
+        n_parts = differ + 1 + spare
+        if n_parts > smallest:
+            return 0, 0
+        # Expected empty parts of the smallest set, with a margin for chance.
+        needed = math.ceil(n_parts * math.exp(-smallest / n_parts) * 17 / 16)
+        if spare >= needed:
+            return n_parts, spare
+        spare = needed
+
+
 def _part_keys(words: int, percent: int, common: np.ndarray):
     """Function for mapInArrow: every document's set size, set hash and part keys."""
     step = -math.log(percent / 100) * 1.000001 if percent < 100 else 1.0
@@ -119,16 +143,12 @@ def _part_keys(words: int, percent: int, common: np.ndarray):
         if len(common):
             at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
             is_common = common[at] == tokens
-        rare, found = tokens[~is_common], []
+        rare, found, single = tokens[~is_common], [], False
         band = int(math.log(len(tokens)) / step)
         # Similar sets lie in one size band or in neighbouring ones.
         for b in (band, band + 1):
-            largest = math.exp((b + 1) * step)
-            differ = int((100 - percent) / (100 + percent) * 2 * largest + 1e-6)
-            spare = 1 + differ // 16 if differ else 0
-            n_parts = differ + 1 + spare
-            seed = 0
-            while True:
+            n_parts, spare = _part_counts(math.exp((b + 1) * step), math.exp((b - 1) * step), percent)
+            for seed in range(SEEDS if n_parts else 0):
                 # At least 1 + spare parts are equal. If so many parts are empty, the equal
                 # ones may be the empty ones; both documents then go on with another seed.
                 held = rare if seed < RARE_SEEDS else tokens
@@ -141,7 +161,13 @@ def _part_keys(words: int, percent: int, common: np.ndarray):
                 found.append(mix(sums[full] + mix(full.astype(np.uint64) * np.uint64(1 << 20) + salt)))
                 if n_parts - len(full) <= spare:
                     break
-                seed += 1
+            else:
+                single = True
+        if single:
+            # Similar sets have at least ``least`` shingles in common, so the first of these
+            # comes before the last ``least - 1`` shingles of either set.
+            least = -(-percent * len(tokens) // 100)
+            found.append(mix(np.concatenate([rare, tokens[is_common]])[:len(tokens) - max(least, 1) + 1]))
         return np.concatenate(found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

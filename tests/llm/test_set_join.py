@@ -39,7 +39,7 @@ def edited(rng: random.Random, words: list[str], edits: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (3, 75), (3, 50)])
 def test_matches_all_pairs(spark, size, percent):
     # Texts made up for the test: near copies with 0 to 6 edits, short texts, and odd rows.
     rng = random.Random(size)
@@ -67,6 +67,16 @@ def test_family_larger_than_a_group(spark):
     assert found == brute_force(rows, 3, 80)
 
 
+def test_very_long_texts(spark):
+    # Made-up texts of about 45,000 different words; the second differs from the first in a tenth.
+    base = [f"w{i}" for i in range(44943)]
+    near = [f"x{i}" if i % 10 == 0 else w for i, w in enumerate(base)]
+    far = [f"y{i}" if i % 3 == 0 else w for i, w in enumerate(base)]
+    rows = [(i, " ".join(t), None, None) for i, t in enumerate([base, near, far], 1)]
+    found = similar_documents(spark.createDataFrame(rows, SCHEMA), 1, 80).collect()
+    assert {(r.doc_id, r.component_id, r.n_links) for r in found} == {(1, 1, 1), (2, 1, 1), (3, 3, 0)}
+
+
 def test_missing_and_repeated_ids(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(None, text, "", ""), (7, text, "", ""), (7, text, "", ""), (7, "other words", "", ""),
