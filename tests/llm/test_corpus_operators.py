@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from rillet.llm import (
     decontamination, grading, huffman, licenses, mixing, pivot_search, repeats, sharding, token_files, toxicity,
 )
+from rillet.llm.license_notices import NOTICES
 
 # ``doc``, ``size`` and ``shard`` also name columns that the operators make.
 SCHEMA = "doc_id long, text string, source string, doc string, size int, shard string"
@@ -134,6 +135,14 @@ def test_licence_versions_are_told_apart(spark):
     assert {(r.doc_id, r.license, r.line) for r in found} == {(20, "GPL-3.0", 1), (21, "GPL-2.0", 0), (24, "MIT", 2)}
 
 
+def test_licences_within_a_line_of_prose(spark):
+    # Made-up documents of one line each.
+    prose = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"{prose} {text} {prose}", "a") for i, (_, text) in enumerate(NOTICES)]
+    found = licenses.license_notices(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license, r.added) for r in found) == [(i, name, []) for i, (name, _) in enumerate(NOTICES)]
+
+
 def test_classifiers_on_texts_held_back(spark):
     # Made-up texts: grade 0 shouts, grade 1 lists, grade 2 is prose; "grumblefoo" marks toxic ones.
     rng = random.Random(7)
