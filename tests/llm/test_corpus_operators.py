@@ -143,6 +143,17 @@ def test_licences_within_a_line_of_prose(spark):
     assert sorted((r.doc_id, r.license, r.added) for r in found) == [(i, name, []) for i, (name, _) in enumerate(NOTICES)]
 
 
+def test_licences_side_by_side(spark):
+    gpl = "This work is licensed under the GNU General Public License, version "
+    rows = [(1, "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.", "a"),
+            (2, f"{gpl}2. {gpl}3.", "a"), (3, f"{gpl}2 or version 3.", "a"),
+            (4, "Released under the MIT License.\n\nReleased under the MIT License.", "a")]
+    found = licenses.license_notices(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license, r.line) for r in found) == [
+        (1, "Apache-2.0", 1), (1, "MIT", 0), (2, "GPL-2.0", 0), (2, "GPL-3.0", 0),
+        (3, "GPL-2.0", 0), (3, "GPL-3.0", 0), (4, "MIT", 0), (4, "MIT", 2)]
+
+
 def test_classifiers_on_texts_held_back(spark):
     # Made-up texts: grade 0 shouts, grade 1 lists, grade 2 is prose; "grumblefoo" marks toxic ones.
     rng = random.Random(7)
