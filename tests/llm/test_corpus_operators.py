@@ -154,6 +154,13 @@ def test_licences_side_by_side(spark):
         (3, "GPL-2.0", 0), (3, "GPL-3.0", 0), (4, "MIT", 0), (4, "MIT", 2)]
 
 
+def test_licences_in_any_case(spark):
+    rows = [(2 * i + k, case(text), "a") for i, (_, text) in enumerate(NOTICES)
+            for k, case in enumerate((str.lower, str.upper))]
+    found = licenses.license_notices(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, NOTICES[k // 2][0]) for k in range(len(rows))]
+
+
 def test_classifiers_on_texts_held_back(spark):
     # Made-up texts: grade 0 shouts, grade 1 lists, grade 2 is prose; "grumblefoo" marks toxic ones.
     rng = random.Random(7)
