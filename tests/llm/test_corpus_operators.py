@@ -161,6 +161,23 @@ def test_licences_in_any_case(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(k, NOTICES[k // 2][0]) for k in range(len(rows))]
 
 
+def test_numbered_clauses_and_openings_of_licences(spark):
+    # Made-up holders; the licences are told apart by their clauses.
+    text = {name: text for name, text in NOTICES}
+    numbered = lambda t: t.replace("Redistributions of", "\n1. Redistributions of").replace(
+        "Redistributions in", "\n2. Redistributions in").replace("Neither", "\n3. Neither")
+    opening = ("GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\nCopyright (C) 2007 Free Software "
+               "Foundation, Inc. <https://fsf.org/>\nEveryone is permitted to copy and distribute verbatim copies\n"
+               "of this license document, but changing it is not allowed.\n\nPreamble")
+    rows = [(1, "Copyright (c) 2001, A. Holder\n" + numbered(text["BSD-2-Clause"]), "a"),
+            (2, "Copyright (c) 2001, A. Holder\n" + numbered(text["BSD-3-Clause"]), "a"),
+            (3, opening, "a"), (4, opening.replace("AFFERO ", "").replace("19 November", "29 June"), "a"),
+            (5, text["Unlicense"], "a")]
+    found = licenses.license_notices(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (1, "BSD-2-Clause"), (2, "BSD-3-Clause"), (3, "AGPL-3.0"), (4, "GPL-3.0"), (5, "Unlicense")]
+
+
 def test_classifiers_on_texts_held_back(spark):
     # Made-up texts: grade 0 shouts, grade 1 lists, grade 2 is prose; "grumblefoo" marks toxic ones.
     rng = random.Random(7)
