@@ -2,9 +2,12 @@
 
 Latent semantic retrieval: benchmark passages become TF-IDF vectors, weighted by word counts
 of the whole corpus. A distributed randomised SVD finds the space that they span.
-Document passages are projected into it, and a high cosine makes a candidate. A
+Where a document holds some of an item's rarest words close together, the passages there are
+projected into it. A passage is a candidate if it holds as much of the item's weight as the
+lightest words that could make a copy; words around the copy don't count against it. A
 candidate counts if enough of the item's words stand in the passage in the item's order and,
-where an item has a known answer and the copy is loose, the answer stands there too.
+where an item has a known answer and the copy is loose, the answer stands there too. Both
+steps before that only leave out passages that can't hold enough of the item's words.
 """
 
 from __future__ import annotations
@@ -18,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.text_arrays import words
+from rillet.llm.text_arrays import Words, words
 
 # Words of a document passage; each starts half a passage after the one before.
 PASSAGE = 32
+# Rare words of an item that must stand close together before its passages are projected.
+RARE_WORDS = 3
 # Benchmark items handled in one pass over the documents. The SVD keeps as many dimensions, so
-# cosines with these items lose nothing.
+# products with these items lose nothing.
 ITEMS = 512
 # From this share of an item's words on, a copy counts as literal and needs no answer.
 LITERAL = 0.9
@@ -40,7 +45,10 @@ class Items:
     weights: np.ndarray         # inverse document frequency of each word
     basis: np.ndarray           # latent vector of each word
     latent: np.ndarray          # unit vector of each item
-    most: np.ndarray            # what a word adds to any item's score at most
+    least: np.ndarray           # product with each item that any copy of it reaches
+    n_rare: np.ndarray          # how many of each item's rare words any copy of it holds
+    rare_first: np.ndarray      # items that a word is rare in: rare_items[rare_first[w]:rare_first[w + 1]]
+    rare_items: np.ndarray
 
 
 def _hashes(texts: list[str | None]) -> list[np.ndarray]:
@@ -110,7 +118,7 @@ def latent_basis(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarra
     return spanned @ turned[:, ::-1]
 
 
-def _items(docs: DataFrame, part: DataFrame, n_docs: int) -> Items | None:
+def _items(docs: DataFrame, part: DataFrame, n_docs: int, least_share: float) -> Items | None:
     rows = part.orderBy("item_id", "text").collect()
     texts = _hashes([r["text"] for r in rows])
     vocabulary = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]))
@@ -121,9 +129,22 @@ def _items(docs: DataFrame, part: DataFrame, n_docs: int) -> Items | None:
     basis = latent_basis(part, vocabulary, weights, min(len(rows), len(vocabulary)))
     matrix = np.stack([np.bincount(_positions(vocabulary, t), minlength=len(vocabulary)) * weights
                        for t in texts])
-    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+    norms = np.maximum(np.linalg.norm(matrix, axis=1), 1e-12)
+    least, n_rare, rare = np.zeros(len(texts)), np.ones(len(texts), np.int64), []
+    for i, text in enumerate(texts):
+        at = _positions(vocabulary, text)
+        at = at[np.lexsort((at, weights[at]))]
+        needed = max(math.ceil(least_share * len(at) - 1e-9), 1)
+        least[i] = (weights[at[:needed]] ** 2).sum() / norms[i]
+        # A copy lacks at most len(at) - needed words, so it holds n_rare of this many.
+        n_rare[i] = min(RARE_WORDS, needed)
+        words_of_item = np.unique(at[needed - n_rare[i]:])
+        rare.append(np.stack([words_of_item, np.full(len(words_of_item), i)]))
+    word, item = np.concatenate(rare, axis=1)
+    order = np.argsort(word, kind="stable")
     return Items([r["item_id"] for r in rows], texts, _hashes([r["answer"] for r in rows]), vocabulary,
-                 weights, basis, matrix @ basis, matrix.max(axis=0) * weights)
+                 weights, basis, matrix / norms[:, None] @ basis, least, n_rare,
+                 np.searchsorted(word[order], np.arange(len(vocabulary) + 1)), item[order])
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -144,9 +165,8 @@ def _holds(text: np.ndarray, answer: np.ndarray) -> bool:
     return any(np.array_equal(text[i:i + len(answer)], answer) for i in runs)
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.25,
-                 least_share: float = 0.6, id_column: str = "doc_id", text_column: str = "text",
-                 item_column: str = "item_id", item_text_column: str = "text",
+def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6,
+                 id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text",
                  answer_column: str | None = None) -> DataFrame:
     """Benchmark items found in documents: one row per document and item.
 
@@ -165,48 +185,68 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.
     n_docs, parts = docs.count(), math.ceil(items.count() / ITEMS)
     for k in range(parts):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k)
-        held = _items(docs, part, n_docs)
+        held = _items(docs, part, n_docs, least_share)
         if held:
-            found = found.union(docs.mapInArrow(_search(held, least_cosine, least_share), schema))
+            found = found.union(docs.mapInArrow(_search(held, least_share), schema))
     return found
 
 
-def _search(items: Items, least_cosine: float, least_share: float):
+def _search(items: Items, least_share: float):
     """Function for mapInArrow that finds ``items`` in texts."""
     unknown = items.weights.max()
-
-    def passages(text: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Start, item and cosine of every candidate passage."""
-        at = _positions(items.vocabulary, text)
-        weight = np.where(at >= 0, items.weights[at], unknown)
-        starts = np.arange(0, max(len(text) - PASSAGE // 2, 1), PASSAGE // 2)
-        ends = np.minimum(starts + PASSAGE, len(text))
-        squares = np.concatenate(([0], np.cumsum(weight ** 2)))
-        norms = np.sqrt(squares[ends] - squares[starts])
-        # Most passages can't reach the cosine with any item; they are never projected.
-        bound = np.concatenate(([0], np.cumsum(np.where(at >= 0, items.most[at], 0))))
-        for i in np.flatnonzero(bound[ends] - bound[starts] >= least_cosine * norms):
-            held = at[starts[i]:ends[i]]
-            held = held[held >= 0]
-            cosines = items.latent @ (items.weights[held] @ items.basis[held]) / norms[i]
-            for item in np.flatnonzero(cosines >= least_cosine):
-                yield int(starts[i]), int(item), float(cosines[item])
+    lengths = np.array([len(t) for t in items.texts])
+
+    def near(item: int, start: int, first: int, end: int) -> slice:
+        """Neighbourhood of a passage in which an item is compared, inside its text."""
+        return slice(max(first, start - lengths[item]), min(end, start + PASSAGE + lengths[item]))
+
+    def passages(piece: Words, at: np.ndarray) -> set[tuple[int, int, int]]:
+        """Text, item and start of the passages with enough of an item's rare words around them."""
+        known = np.flatnonzero(at >= 0)
+        begin = items.rare_first[at[known]]
+        times = items.rare_first[at[known] + 1] - begin
+        place = np.repeat(known, times)
+        item = items.rare_items[np.repeat(begin - np.cumsum(times) + times, times) + np.arange(len(place))]
+        text = np.searchsorted(piece.first, place, "right") - 1
+        order = np.lexsort((place, item, text))
+        text, item, place = text[order], item[order], place[order]
+        last = np.arange(len(place)) + items.n_rare[item] - 1
+        inside = np.flatnonzero(last < len(place))
+        last = last[inside]
+        close = ((text[last] == text[inside]) & (item[last] == item[inside])
+                 & (place[last] - place[inside] < PASSAGE + 2 * lengths[item[inside]]))
+        found, step = set(), PASSAGE // 2
+        for a, b in zip(inside[close].tolist(), last[close].tolist()):
+            first, end = int(piece.first[text[a]]), int(piece.first[text[a] + 1])
+            # All passages whose neighbourhood holds these rare words.
+            low = max(0, int(place[b]) - first - PASSAGE - int(lengths[item[a]]) + 1)
+            high = min(int(place[a]) - first + int(lengths[item[a]]), max(end - first - step - 1, 0))
+            found.update((int(text[a]), int(item[a]), first + start)
+                         for start in range(-(-low // step) * step, high + 1, step))
+        return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for piece in words(batch.column(1)):
-                for i in range(len(piece)):
-                    text, best = piece.hashes[piece.first[i]:piece.first[i + 1]], {}
-                    for start, item, cosine in passages(text) if len(text) else ():
-                        wanted, answer = items.texts[item], items.answers[item]
-                        near = text[max(0, start - len(wanted)):start + PASSAGE + len(wanted)]
-                        share = common_subsequence(wanted, near) / len(wanted)
-                        if share >= least_share and (share >= LITERAL or not len(answer)
-                                                     or _holds(near, answer)):
-                            best[item] = max(best.get(item, (0, 0)), (share, cosine))
-                    rows += [(piece.row + i, items.ids[item], cosine, share)
-                             for item, (share, cosine) in best.items()]
+                at, best = _positions(items.vocabulary, piece.hashes), {}
+                for i, item, start in sorted(passages(piece, at)):
+                    first, end = int(piece.first[i]), int(piece.first[i + 1])
+                    around = near(item, start, first, end)
+                    held = np.unique(at[around])
+                    held = held[held >= 0]
+                    if items.latent[item] @ (items.weights[held] @ items.basis[held]) < items.least[item] * (1 - 1e-6):
+                        continue
+                    text, wanted, answer = piece.hashes[around], items.texts[item], items.answers[item]
+                    share = common_subsequence(wanted, text) / len(wanted)
+                    if share >= least_share and (share >= LITERAL or not len(answer) or _holds(text, answer)):
+                        passage = at[start:min(start + PASSAGE, end)]
+                        norm = np.linalg.norm(np.where(passage >= 0, items.weights[passage], unknown))
+                        passage = passage[passage >= 0]
+                        cosine = items.latent[item] @ (items.weights[passage] @ items.basis[passage]) / norm
+                        best[i, item] = max(best.get((i, item), (0, 0)), (share, float(cosine)))
+                rows += [(piece.row + i, items.ids[item], cosine, share)
+                         for (i, item), (share, cosine) in best.items()]
             at, ids, cosines, shares = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(ids, pa.int64()),

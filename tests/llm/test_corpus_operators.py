@@ -127,6 +127,21 @@ def test_leaks_copied_and_paraphrased(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(20, 0), (21, 1), (22, 2)}
 
 
+def test_leaks_among_unknown_words(spark):
+    # Made-up items of common and rare words, in documents whose other words stand nowhere else.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("klmnopqrst", k=7))
+    common = [word() for _ in range(12)]
+    items = [[rng.choice(common) if k % 2 else word() for k in range(n)] for n in (8, 20, 59)]
+    changed = lambda item: [word() if k % 20 in (0, 4, 8, 10, 14, 18) else w for k, w in enumerate(item)]
+    text = lambda item: " ".join([word() for _ in range(45)] + item + [word() for _ in range(45)])
+    rows = [(k, text(change(item)), "a") for k, (item, change) in enumerate((i, c) for i in items for c in (list, changed))]
+    rows += [(100 + k, " ".join(rng.choices(common, k=30)), "a") for k in range(400)]
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = decontamination.leaked_items(table(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.doc_id < 100} == {(k, k // 2) for k in range(6)}
+
+
 def test_licence_versions_are_told_apart(spark):
     gpl = "This work is licensed under the GNU General Public License, version "
     rows = ODD + [(20, f"prose\n{gpl}3.", "a"), (21, f"{gpl}2.", "a"), (22, f"{gpl}7.", "a"),
