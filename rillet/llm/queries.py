@@ -11,16 +11,20 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from rillet.llm import (
     decontamination,
     grading,
     licenses,
+    merkle,
     mixing,
     pivot_search,
+    quality_rules,
     repeats,
     set_join,
     sharding,
+    token_alignment,
     toxicity,
 )
 from rillet.llm.storage import new_folder
@@ -135,3 +139,42 @@ def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in documents, with their differences from the usual wording."""
     return licenses.license_notices(_table(spark, tables_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the hash tree of the corpus, and a test of its proof.
+
+    Half of the documents are tested on a copy that has lost its line breaks; only those that have any fail.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    held = docs.select("doc_id", "source", merkle.row_digest(*map(F.col, fields), F.col("text")).alias("digest"),
+                       merkle.row_digest(*map(F.col, fields), text).alias("tested"))
+    placed = merkle.merkle_proofs(held, F.col("digest"))
+    folded = merkle.root_from(F.col("doc.tested"), F.col("proof"))
+    return placed.select("doc.doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("proof")), 256)
+                         .alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+                             "verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    pieces = (folder / "piece_bpe_32k.model").read_bytes()
+    aligned = token_alignment.aligned_tokens(
+        _table(spark, tables_dir, "documents"), (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"),
+                                            SentencePieceProcessor(model_proto=pieces).get_piece_size())
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurements of every document, the rules that it fails, and whether it's good enough to keep."""
+    ledger = quality_rules.rule_ledger(_table(spark, tables_dir, "documents"))
+    return (ledger.withColumn("base_failed", ~quality_rules.passes(quality_rules.BASE_POLICY))
+            .withColumn("kept", quality_rules.passes(quality_rules.PROSE_POLICY)))
