@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,9 @@ from tokenizers import Tokenizer
 
 from rillet.llm.storage import written
 
-# Strings and links of them that a task remembers at most.
-MEMORY_STRINGS = 1 << 18
-MEMORY_LINKS = 1 << 22
-# Bytes of text after which aligned rows are handed on.
-BATCH_BYTES = 1 << 20
+# Bytes of text in which repeated strings are aligned once, and strings that are encoded in one call.
+BATCH_BYTES = 1 << 24
+CALL_STRINGS = 1 << 16
 # A table with so many pairs of tokens is small enough to be sent to every executor.
 SMALL_PAIRS = 1 << 21
 # Texts are cut before a single space that a character follows: no token of either kind reaches over that place.
@@ -45,7 +43,7 @@ def _byte_characters() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns both tokenizers' tokens string by string, with a memory of strings already seen."""
+    """Aligns both tokenizers' tokens of many texts at once. Strings that repeat among them are aligned once."""
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
         self.a = Tokenizer.from_str(byte_level)
@@ -61,72 +59,85 @@ class Aligner:
                         for i, e in enumerate(entries)]
         # A piece with a space after another character could reach over a cut.
         self.cuts = not any(re.search("[^▁]▁", e) for e in entries)
-        self._forget()
+        # Ids as text, with each mark that may follow them.
+        self.size = max(len(self.a_bytes), len(self.b_bytes))
+        self.names = [f"{i}{mark}" for mark in ",|;\n" for i in range(self.size)]
 
-    def _forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.counts: list[tuple[int, int, int, int]] = []
-        self.groups: list[str] = []
-        self.links: list[list[int]] = []
-        self.held = 0
-
-    def _learn(self, strings: list[str]) -> None:
+    def _tokens(self, strings: list[str]) -> tuple[list[list[int]], list[list[int]], list[list[int]], list[list[int]]]:
+        """Ids and span ends of both tokenizers, string by string; none where the text isn't given back."""
         found_a = self.a.encode_batch(strings, add_special_tokens=False)
         # The model puts a space before the text itself.
         found_b = self.b.encode([s[1:] for s in strings], return_type="proto", num_threads=1)
-        for text, a, b in zip(strings, found_a, found_b):
-            self.place[text] = len(self.counts)
-            self._align(text, a.ids, [end for _, end in a.offsets],
-                        [p.id for p in b.pieces], [p.end + 1 for p in b.pieces])
-
-    def _align(self, text: str, a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> None:
-        data = text.encode()
-        if b"".join([self.a_bytes[i] for i in a]) != data or b"".join([self.b_bytes[i] for i in b]) != data:
-            self.counts.append((-1, 0, 0, 0))
-            self.groups.append("")
-            self.links.append([])
-            return
-        if len(data) != len(text):
-            a_ends = list(accumulate(len(self.a_bytes[i]) for i in a))
-            b_ends = list(accumulate(len(self.b_bytes[i]) for i in b))
-        i = j = first_a = first_b = 0
-        links, groups, size = [], [], len(self.b_bytes)
-        while i < len(a):
-            links.append(a[i] * size + b[j])
-            step = a_ends[i] - b_ends[j]
-            i += step <= 0
-            j += step >= 0
-            if not step:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                first_a, first_b = i, j
-        self.counts.append((len(a), len(b), len(groups), len(links)))
-        self.groups.append(";".join(groups))
-        self.links.append(links)
-        self.held += len(links)
-
-    def align(self, texts: list[str | None]) -> Iterator[tuple[list[int], str, np.ndarray, np.ndarray]]:
+        a, b = [e.ids for e in found_a], [[p.id for p in f.pieces] for f in found_b]
+        a_ends, b_ends = [[end for _, end in e.offsets] for e in found_a], [[p.end + 1 for p in f.pieces] for f in found_b]
+        data = "".join(strings).encode()
+        if any(b"".join([table[i] for ids in found for i in ids]) != data
+               for found, table in ((a, self.a_bytes), (b, self.b_bytes))):
+            for k, text in enumerate(strings):
+                if not (b"".join([self.a_bytes[i] for i in a[k]]) == b"".join([self.b_bytes[i] for i in b[k]])
+                        == text.encode()):
+                    a[k], a_ends[k], b[k], b_ends[k] = [], [], [], []
+        return a, a_ends, b, b_ends
+
+    def _align(self, strings: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """Counts and groups of every string, and the links of all, in their order."""
+        a, a_ends, b, b_ends = self._tokens(strings)
+        counts = np.zeros((len(strings), 4), np.int64)
+        counts[:, 0], counts[:, 1] = [len(x) for x in a], [len(x) for x in b]
+        plain = np.array([s.isascii() for s in strings], bool)
+        sizes = np.array([len(s.encode()) for s in strings], np.int64) * (counts[:, 0] > 0)
+        starts = np.cumsum(sizes) - sizes
+
+        def placed(ids: list[list[int]], ends: list[list[int]], table: list[bytes], n: np.ndarray):
+            owner = np.repeat(np.arange(len(strings)), n)
+            ids = np.fromiter(chain.from_iterable(ids), np.int64, len(owner))
+            decoded = np.cumsum(np.fromiter((len(table[i]) for i in ids.tolist()), np.int64, len(owner)))
+            spans = starts[owner] + np.fromiter(chain.from_iterable(ends), np.int64, len(owner))
+            return ids, owner, np.where(plain[owner], spans, decoded)
+
+        a, owner_a, a_ends = placed(a, a_ends, self.a_bytes, counts[:, 0])
+        b, owner_b, b_ends = placed(b, b_ends, self.b_bytes, counts[:, 1])
+        if not len(a):
+            return counts, [""] * len(strings), a
+        # Between two neighbouring ends lies text of one token of each kind: a link.
+        edges = np.union1d(a_ends, b_ends)
+        in_a, in_b = np.searchsorted(a_ends, edges), np.searchsorted(b_ends, edges)
+        counts[:, 3] = np.bincount(owner_a[in_a], minlength=len(strings))
+        # A group closes where tokens of both kinds end.
+        close_a, close_b = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        counts[:, 2] = np.bincount(owner_a[close_a], minlength=len(strings))
+        last_b = np.append(owner_b[1:] != owner_b[:-1], True)
+        name = np.concatenate((a + self.size * close_a, b + self.size * (2 * close_b + last_b)))
+        group = np.concatenate((2 * (np.cumsum(close_a) - close_a), 2 * (np.cumsum(close_b) - close_b) + 1))
+        texts = iter("".join([self.names[k] for k in name[np.argsort(group, kind="stable")].tolist()]).split("\n"))
+        return counts, [next(texts) if n else "" for n in counts[:, 0]], a[in_a] * len(self.b_bytes) + b[in_b]
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, str, np.ndarray, np.ndarray]]:
         """Counts, groups, and distinct links with their times, of every text."""
         cut = [_CUT.split(" " + t) if self.cuts and t else [" " + t] if t else [] for t in texts]
-        new = {s for strings in cut for s in strings if s not in self.place}
-        if len(self.place) + len(new) > MEMORY_STRINGS or self.held > MEMORY_LINKS:
-            self._forget()
-            new = {s for strings in cut for s in strings}
-        self._learn(list(new))
-        none = np.zeros(0, np.int64)
-        for strings in cut:
-            at = [self.place[s] for s in strings]
-            counts = [self.counts[k] for k in at]
-            if not at or any(c[0] < 0 for c in counts):
-                yield [0, 0, 0, 0], "", none, none
+        place: dict[str, int] = {}
+        at = np.array([place.setdefault(s, len(place)) for strings in cut for s in strings], np.int64)
+        strings = list(place)
+        parts = [self._align(strings[k:k + CALL_STRINGS]) for k in range(0, max(len(strings), 1), CALL_STRINGS)]
+        counts, groups, links = (np.concatenate([p[0] for p in parts]), [g for p in parts for g in p[1]],
+                                 np.concatenate([p[2] for p in parts]))
+        first = np.concatenate(([0], np.cumsum(counts[:, 3])))
+        ends = np.cumsum([len(strings) for strings in cut])
+        for a, b in zip(np.concatenate(([0], ends)).tolist(), ends.tolist()):
+            own = at[a:b]
+            if not len(own) or not counts[own, 0].all():
+                yield np.zeros(4, np.int64), "", links[:0], links[:0]
                 continue
-            links = np.array([x for k in at for x in self.links[k]], np.int64)
-            yield ([sum(c) for c in zip(*counts)], ";".join([self.groups[k] for k in at]),
-                   *np.unique(links, return_counts=True))
+            size = counts[own, 3]
+            upto = np.cumsum(size)
+            held = links[np.repeat(first[own] - upto + size, size) + np.arange(upto[-1])]
+            yield (counts[own].sum(axis=0), ";".join([groups[k] for k in own.tolist()]),
+                   *np.unique(held, return_counts=True))
 
 
 @lru_cache(maxsize=1)
 def _aligner(byte_level: str, pieces: bytes) -> Aligner:
-    """One per worker process, so that its tasks share what it remembers."""
+    """One per worker process, so that its tasks share the vocabularies."""
     return Aligner(byte_level, pieces)
 
 
