@@ -52,6 +52,19 @@ def json_double(raw: Column) -> Column:
     return raw.try_cast("double")
 
 
+def json_instant(raw: Column) -> Column:
+    """A JSON object of ``seconds`` since 1970 and ``nanos`` read as a timestamp; null if absent or neither.
+
+    An absent part counts as 0.
+    """
+    parts = F.from_json(raw, "seconds string, nanos string")
+    seconds = F.coalesce(parts.seconds, F.lit("0")).try_cast("double")
+    nanos = F.coalesce(parts.nanos, F.lit("0")).try_cast("double")
+    # The years 1 to 9999.
+    valid = raw.startswith("{") & seconds.between(-62135596800, 253402300799) & nanos.between(0, 999999999)
+    return F.when(valid, F.timestamp_micros((F.floor(seconds) * 1_000_000 + F.floor(nanos / 1000)).cast("bigint")))
+
+
 def json_bool(raw: Column) -> Column:
     """A JSON boolean or quoted boolean: true only for the text ``true`` in any case."""
     return F.when(raw.isNull(), F.lit(None)).otherwise(F.lower(raw) == F.lit("true"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.functions.hashing import key_partition
 from rillet.functions.numeric import round_two_decimals
-from rillet.operators.running import prefix_aggregate, time_chunk
+from rillet.operators.running import in_chunks, prefix_aggregate, time_chunk
 from rillet.sources.json_codec import EMPTY, TICKER_FIELDS, TRADE_FIELDS, decode_json
-from rillet.sources.topic_log import arrival_struct
+from rillet.sources.topic_log import ARRIVAL_ORDER, arrival_struct
 
 TRADE_COLUMNS = [n for n, _ in TRADE_FIELDS]
 TRADE_DETAIL = ["sector", "industry", "sharePrice", "customerId", "transactionTimestamp",
@@ -69,6 +70,17 @@ def reduce_by_symbol(trades: DataFrame) -> DataFrame:
                       *[F.col("_first." + c).alias(c) for c in TRADE_DETAIL[2:]])
 
 
+def keyed_places(trades: DataFrame, n: int, cuts: list[float] | None = None) -> DataFrame:
+    """Add ``target`` and ``targetOffset``: where a trade lies in a topic of ``n`` partitions keyed by symbol.
+
+    The key alone chooses the partition. Offsets have no gaps and follow arrival order, counted in the chunks
+    between ``cuts``, so that no task numbers a whole partition.
+    """
+    keyed = in_chunks(trades.withColumn("target", key_partition("symbol", n)).withColumn("_one", F.lit(1)), cuts or [])
+    placed = prefix_aggregate(keyed, ["target"], ARRIVAL_ORDER, "_chunk", "_one", "_place")
+    return placed.withColumn("targetOffset", (F.col("_place") - 1).cast("bigint")).drop("_one", "_chunk", "_place")
+
+
 def top_symbols(volumes: DataFrame, group: str, item: str, measure: str, k: int = 5) -> DataFrame:
     """The ``k`` largest ``measure`` values per ``group``, ties by ``item`` ascending.
 

@@ -2,8 +2,8 @@
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends every row of a key
 to one task; a key holding a third of the log would then hold a third of the
-data in a single task. Instead the log is cut into ordered *chunks* (stretches
-of arrival time, see :func:`chunk_width`), and the prefix is computed in two
+data in a single task. Instead the log is cut into ordered *chunks* of about equally
+many rows (see :func:`time_cuts`), and the prefix is computed in two
 levels:
 
 1. within each ``(key, chunk)`` by a window (one shuffle, spread over chunks),
@@ -17,13 +17,17 @@ first order column).
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Default chunk width for arrival-time chunks.
 DEFAULT_CHUNK_SECONDS = 60
-# Rows of all keys that a chunk holds on average; one task can sort as many.
+# Rows of a chunk: one task can sort as many as the first, and fewer than the second don't pay for a task.
 CHUNK_ROWS = 4_000_000
+LEAST_ROWS = 50_000
 
 
 def time_chunk(ts: Column | str, seconds: float = DEFAULT_CHUNK_SECONDS) -> Column:
@@ -32,16 +36,28 @@ def time_chunk(ts: Column | str, seconds: float = DEFAULT_CHUNK_SECONDS) -> Colu
     return F.floor(F.unix_micros(c) / F.lit(int(seconds * 1_000_000))).cast("bigint")
 
 
-def chunk_width(log: DataFrame, ts: str = "timestamp", rows: int = CHUNK_ROWS) -> float:
-    """Seconds of ``log`` that hold about ``rows`` rows: the fuller the log, the shorter.
+def time_cuts(log: DataFrame, ts: str = "timestamp", tasks: int = 1, rows: int = CHUNK_ROWS) -> list[float]:
+    """Times, in microseconds, that cut ``log`` into chunks of about equally many rows.
 
-    Reads only the time column. A short log is one chunk.
+    A chunk has at most about ``rows`` rows, and there are at least ``tasks`` chunks unless they would be
+    tiny. Cuts lie at quantiles, so a burst is cut as often as a quiet stretch with as many rows. Reads only the time column.
     """
-    n, first, last = log.agg(F.count("*"), F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
-    if first is None:
-        return DEFAULT_CHUNK_SECONDS
-    # A chunk that starts at the epoch covers a short log as a whole.
-    return last / 1e6 + 1 if n <= rows else max((last - first) / 1e6 * rows / n, 1e-3)
+    n = log.count()
+    chunks = max(math.ceil(n / rows), min(tasks, n // min(LEAST_ROWS, rows)))
+    if chunks < 2:
+        return []
+    micros = log.select(F.unix_micros(ts).cast("double").alias("micros"))
+    shares = [k / chunks for k in range(1, chunks)]
+    return sorted(set(micros.approxQuantile("micros", shares, 1 / (4 * chunks))))
+
+
+def in_chunks(df: DataFrame, cuts: list[float], ts: str = "timestamp", out: str = "_chunk") -> DataFrame:
+    """Add the number of the chunk between ``cuts`` that holds each row's time."""
+    if not cuts:
+        return df.withColumn(out, F.lit(0.0))
+    micros = df.withColumn("_micros", F.unix_micros(ts).cast("double"))
+    edges = [-math.inf, *cuts, math.inf]
+    return Bucketizer(splits=edges, inputCol="_micros", outputCol=out).transform(micros).drop("_micros")
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunk: str,

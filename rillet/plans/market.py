@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import market as mk
 from rillet.operators.routing import fan_out
+from rillet.operators.running import time_cuts
 from rillet.operators.tables import coalesced_updates, current_table
 from rillet.plans.retail import client_directory
 from rillet.sources.json_codec import INVALID, OK, encode_json
@@ -138,6 +139,17 @@ def trade_quarantine(spark: SparkSession, tables_dir: str, topic: str = TRADE_TO
             .select("topic", "partition", "offset", "key", F.col("original").cast("string").alias("value")))
 
 
+def trades_keyed_by_symbol(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """Each trade's place in a topic of ``n`` partitions keyed by symbol, in arrival order.
+
+    Trades without a symbol have no key and are left out.
+    """
+    t = trades(spark, tables_dir, ["symbol"]).filter(F.col("symbol").isNotNull())
+    log = read_topic_log(spark, table_path(tables_dir, "trade_topic"), [TRADE_TOPIC])
+    placed = mk.keyed_places(t, n, time_cuts(log, tasks=int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return placed.select("partition", "offset", F.col("symbol").alias("key"), "target", "targetOffset")
+
+
 def portfolio_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's net holding of each symbol at the latest ticker price, with the client's name.
 

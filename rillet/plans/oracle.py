@@ -17,7 +17,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Shared steps, in dependency order.
-SHARED = ["purchase_records", "masked_purchases", "trade_records", "ticker_records",
+SHARED = ["purchase_records", "masked_purchases", "visit_purchases", "trade_records", "ticker_records",
           "text_records"]
 
 

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from rillet.operators import retail as r
 from rillet.operators.interval_join import interval_join
 from rillet.operators.routing import fan_out
-from rillet.operators.running import chunk_width, prefix_aggregate, time_chunk
+from rillet.operators.running import in_chunks, prefix_aggregate, time_cuts
+from rillet.operators.visits import (
+    PAUSE_SECONDS,
+    in_stretches,
+    merged_visits,
+    pairs_in_baskets,
+    stretch_totals,
+    with_visit,
+)
 from rillet.sources.json_codec import EMPTY, INVALID, OK, encode_json
 from rillet.sources.topic_log import (
     ARRIVAL_ORDER,
@@ -203,21 +211,25 @@ def observe_purchase_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ stateful jobs
 
-def purchase_chunk_width(spark: SparkSession, tables_dir: str) -> float:
-    """Seconds of the purchase topic that one task can sort."""
+def purchase_cuts(spark: SparkSession, tables_dir: str, tasks: int = 1) -> list[float]:
+    """Times that cut the purchase topic into chunks that one task can sort (see ``time_cuts``)."""
     log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [PURCHASE_TOPIC])
-    return chunk_width(log)
+    return time_cuts(log, tasks=tasks)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Tasks over which a result without a key of its own is spread."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def reward_rows(m: DataFrame, sink: str, chunk_seconds: float = 60) -> DataFrame:
+def reward_rows(m: DataFrame, sink: str, cuts: list[float] | None = None) -> DataFrame:
     """Reward rows of ``sink`` whose totalRewardPoints is the running total per reward name.
 
-    ``m`` holds masked purchases with their record ``timestamp``.
+    ``m`` holds masked purchases with their record ``timestamp``; ``cuts`` are the times between its chunks.
     """
-    base = m.select("partition", "offset", "timestamp", "price", "quantity",
+    base = in_chunks(m, cuts or []).select("partition", "offset", "timestamp", "price", "quantity",
                     r.reward_customer().alias("_name"),
-                    r.reward_points().cast("bigint").alias("_points"),
-                    time_chunk("timestamp", chunk_seconds).alias("_chunk"))
+                    r.reward_points().cast("bigint").alias("_points"), "_chunk")
     running = prefix_aggregate(base, keys=["_name"], order=ARRIVAL_ORDER, chunk="_chunk",
                                value="_points", out="_total")
     return running.select(
@@ -243,7 +255,7 @@ def running_reward_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patterns, and rewards carrying each reward name's running point total in arrival order."""
     m = masked_purchases(spark, tables_dir, with_time=True)
     return _pattern_rows(m, "patterns4").unionByName(reward_rows(
-        m, "rewards4", purchase_chunk_width(spark, tables_dir)))
+        m, "rewards4", purchase_cuts(spark, tables_dir)))
 
 
 def reward_balance_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,6 +296,28 @@ def resent_purchases(spark: SparkSession, tables_dir: str, topic: str = PURCHASE
                     r.reward_points().alias("currentRewardPoints")))
 
 
+def _visited(spark: SparkSession, tables_dir: str, columns: list[str], pause_seconds: int) -> DataFrame:
+    """Purchases in stores, numbered by stretch."""
+    m = masked_purchases(spark, tables_dir, columns=["customerId", "storeId", "purchaseDate", *columns])
+    return in_stretches(m, pause_seconds)
+
+
+def store_visits(spark: SparkSession, tables_dir: str, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """Each customer's visits to a store: purchases without a pause of over ``pause_seconds``."""
+    stretches = _visited(spark, tables_dir, ["price", "quantity"], pause_seconds)
+    return merged_visits(stretch_totals(stretches), pause_seconds)
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """Pairs of items that customers buy in one store visit, and how much more often than by chance."""
+    stretches = _visited(spark, tables_dir, ["itemPurchased", "price", "quantity"], pause_seconds)
+    visits = with_visit(stretch_totals(stretches), pause_seconds)
+    basket = ["customerId", "storeId", "visitStart"]
+    baskets = (stretches.join(visits.select("day", "stretch", *basket), ["customerId", "storeId", "day", "stretch"])
+               .where("itemPurchased is not null").select(*basket, F.col("itemPurchased").alias("item")).distinct())
+    return pairs_in_baskets(baskets, basket, visits.select(basket).distinct().count())
+
+
 # ------------------------------------------------------------------- joins
 
 _SIDE_COLS = ["partition", "offset", "customerId", "itemPurchased", "price", "purchaseDate"]
@@ -344,15 +378,14 @@ def purchase_full_outer_correlation(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def late_purchases(m: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
-                   chunk_seconds: float = 60) -> DataFrame:
+                   cuts: list[float] | None = None) -> DataFrame:
     """Flag ``late``: purchaseDate more than ``lateness_seconds`` before the latest
     purchaseDate of all earlier records in arrival order.
 
-    The latest earlier date is a global running maximum, computed per
-    arrival-time chunk and carried across chunks, so no single task sees the
-    whole log.
+    The latest earlier date is a global running maximum, computed per chunk of arrival
+    time and carried across chunks; with enough ``cuts``, no task sees the whole log.
     """
-    base = m.withColumn("_chunk", time_chunk("timestamp", chunk_seconds))
+    base = in_chunks(m, cuts or [])
     with_max = prefix_aggregate(base, keys=[], order=ARRIVAL_ORDER, chunk="_chunk",
                                 value="purchaseDate", out="_max_before", how="max",
                                 inclusive=False)
@@ -387,7 +420,7 @@ def purchase_correlation_stream(spark: SparkSession, tables_dir: str,
     on_time = late_purchases(
         m.select("partition", "offset", "timestamp", "customerId", "itemPurchased", "price",
                  "purchaseDate", "department"),
-        lateness_seconds, purchase_chunk_width(spark, tables_dir)).filter(~F.col("late"))
+        lateness_seconds, purchase_cuts(spark, tables_dir, shuffle_tasks(spark))).filter(~F.col("late"))
     coffee, electronics = _departments(on_time)
     pairs = correlate(coffee, electronics, "inner").select(
         F.lit("joined").alias("sink"),

@@ -9,7 +9,7 @@ Decoding never fails a job. Each record gets a ``status``:
 
 * ``empty``   - the value is null, empty or the text ``null`` (no record; a
   delete on a keyed table),
-* ``invalid`` - not a JSON object, or a field of the wrong type,
+* ``invalid`` - not one complete JSON object, or a field of the wrong type,
 * ``ok``      - decoded.
 
 Callers keep ``ok`` rows and send ``invalid`` ones to a quarantine sink.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.dates import DATE_PATTERN, parse_log_date
-from rillet.functions.numeric import json_bool, json_double, json_int
+from rillet.functions.numeric import json_bool, json_double, json_instant, json_int
 
 EMPTY = "empty"
 INVALID = "invalid"
@@ -30,7 +30,7 @@ OK = "ok"
 
 _CORRUPT = "_corrupt_record"
 
-# Field kinds: string, int, double, bool, date.
+# Field kinds: string, int, double, bool, date (text), instant (an object of seconds and nanos).
 PURCHASE_FIELDS = [
     ("firstName", "string"), ("lastName", "string"), ("customerId", "string"),
     ("creditCardNumber", "string"), ("itemPurchased", "string"), ("department", "string"),
@@ -46,10 +46,7 @@ TRADE_FIELDS = [
 
 TICKER_FIELDS = [("price", "double"), ("symbol", "string")]
 
-_SPARK_TYPES = {
-    "string": T.StringType(), "int": T.IntegerType(), "double": T.DoubleType(),
-    "bool": T.BooleanType(), "date": T.TimestampType(),
-}
+CLICK_FIELDS = [("symbol", "string"), ("link", "string"), ("timestamp", "instant")]
 
 _DEFAULTS = {"int": 0, "double": 0.0, "bool": False}
 
@@ -63,6 +60,8 @@ def _convert(raw: Column, kind: str) -> Column:
         return json_bool(raw)
     if kind == "date":
         return parse_log_date(raw)
+    if kind == "instant":
+        return json_instant(raw)
     return raw
 
 
@@ -93,22 +92,27 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
     parsed_fields = [(n, k) for n, k in fields
                      if outputs is None or n in outputs or n == required
                      or k not in ("string", "bool")]
-    wire = T.StructType([T.StructField(n, T.StringType()) for n, _ in parsed_fields]
-                        + [T.StructField(_CORRUPT, T.StringType())])
+    # The parser stops at a closing brace, whatever follows. So the value is parsed inside another object,
+    # with a field behind it that is only found if the value is one whole object.
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"length":'), F.length(text).cast("string"), F.lit("}"))
+    inner = T.StructType([T.StructField(n, T.StringType()) for n, _ in parsed_fields]
+                         or [T.StructField("_none", T.StringType())])
+    wire = T.StructType([T.StructField("value", inner), T.StructField("length", T.IntegerType()),
+                         T.StructField(_CORRUPT, T.StringType())])
     keep = keep if keep is not None else [c for c in df.columns if c != value_col]
     parsed = df.select(
         *keep,
         value_is_empty(text).alias("_empty"),
-        # Text after the closing brace is malformed; the parser itself stops at the brace.
-        (F.ltrim(text).startswith("{") & text.rlike(r"\}\s*\z")).alias("_object"),
-        F.from_json(text, wire, {"mode": "PERMISSIVE",
-                                 "columnNameOfCorruptRecord": _CORRUPT}).alias("_j"),
-    )
+        F.length(text).alias("_length"),
+        F.from_json(wrapped, wire, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                    "columnNameOfCorruptRecord": _CORRUPT}).alias("_w"),
+    ).select(*keep, "_empty", "_length", "_w", F.col("_w.value").alias("_j"))
     # Stage 1: raw text and converted value of every field, as plain columns,
     # so that later stages refer to them instead of repeating the conversions.
     converted = parsed.select(
-        *keep, "_empty", "_object",
-        (F.col("_j").isNull() | F.col("_j").getField(_CORRUPT).isNotNull()).alias("_corrupt"),
+        *keep, "_empty",
+        (F.col("_j").isNull() | F.col("_w").getField(_CORRUPT).isNotNull()
+         | ~F.col("_w.length").eqNullSafe(F.col("_length"))).alias("_corrupt"),
         *[F.col("_j").getField(n).alias(f"_raw_{n}") for n, k in parsed_fields
           if k not in ("string", "bool")],
         *[_convert(F.col("_j").getField(n), k).alias(f"_typed_{n}") for n, k in parsed_fields])
@@ -118,7 +122,7 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "
         if k not in ("string", "bool"):
             bad_type = bad_type | (F.col(f"_raw_{n}").isNotNull() & F.col(f"_typed_{n}").isNull())
     status = (F.when(F.col("_empty"), F.lit(EMPTY))
-              .when(F.col("_corrupt") | ~F.col("_object") | bad_type, F.lit(INVALID)))
+              .when(F.col("_corrupt") | bad_type, F.lit(INVALID)))
     if required:
         status = status.when(F.col(f"_typed_{required}").isNull(), F.lit(missing))
     status = status.otherwise(F.lit(OK))

@@ -17,18 +17,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.functions.hashing import key_partition
 from rillet.sources.topic_log import TOPIC_LOG_SCHEMA
 
+# Source partitions that a repartitioned file log can tell apart in its offsets.
+OFFSET_SPAN = 1 << 16
+
 TOPIC_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
 @dataclass
 class TopicSink:
-    """Where a job writes its records: a folder of Parquet topic logs, or Kafka options."""
+    """Where a job writes its records: a folder of Parquet topic logs, or Kafka options.
+
+    With ``key_partitions``, a file log has so many partitions for records with a key, and a key's records all
+    lie in the one that a Kafka producer would choose. Their offsets are ``source offset * OFFSET_SPAN + source
+    partition``, so that records keep distinct ids. Otherwise records keep their source's partition and offset.
+    """
 
     path: str = ""
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    key_partitions: int = 0
 
     @classmethod
     def of(cls, out: TopicSink | str) -> TopicSink:
@@ -37,7 +47,8 @@ class TopicSink:
 
     def named(self, name: str) -> TopicSink:
         """The log ``name`` in the folder; Kafka has no folders."""
-        return TopicSink(os.path.join(self.path, name) if self.path else "", self.fmt, self.options)
+        return TopicSink(os.path.join(self.path, name) if self.path else "", self.fmt, self.options,
+                         self.key_partitions)
 
 
 def topic_record(topic: Column | str, key: Column | None, value: Column,
@@ -59,15 +70,20 @@ def emitted(df: DataFrame, *records: Column) -> DataFrame:
     return df.select(F.inline(F.array_compact(F.array(*records))))
 
 
-def sink_rows(df: DataFrame, fmt: str) -> DataFrame:
+def sink_rows(df: DataFrame, fmt: str, key_partitions: int = 0) -> DataFrame:
     """Records with the columns that a sink of format ``fmt`` takes.
 
     A partition that the job chose goes to both kinds of sink. Otherwise a file log keeps
-    the source record's partition, and Kafka's producer chooses one.
+    the source record's partition, or deals keys to ``key_partitions``, and Kafka's producer chooses one.
     """
     target = F.col("target") if "target" in df.columns else F.lit(None).cast("int")
     if fmt == "kafka":
         return df.select("topic", "key", "value", target.alias("partition"))
+    if key_partitions:
+        dealt = target.isNull() & F.col("key").isNotNull()
+        df = df.withColumn("offset", F.when(dealt, F.col("offset") * OFFSET_SPAN + F.col("partition"))
+                           .otherwise(F.col("offset")))
+        target = F.coalesce(target, key_partition("key", key_partitions))
     return df.withColumn("partition", F.coalesce(target, "partition")).select(*TOPIC_COLUMNS)
 
 
@@ -83,7 +99,7 @@ def numbered(df: DataFrame) -> DataFrame:
 def write_topic_log(df: DataFrame, out: TopicSink | str, mode: str = "append") -> None:
     """Write output records in batch."""
     sink = TopicSink.of(out)
-    rows = sink_rows(df, sink.fmt)
+    rows = sink_rows(df, sink.fmt, sink.key_partitions)
     if sink.fmt == "kafka":
         rows.write.format("kafka").options(**sink.options).save()
     else:
@@ -98,7 +114,7 @@ def start_topic_log_stream(df: DataFrame, out: TopicSink | str, checkpoint: str,
     at least once.
     """
     sink = TopicSink.of(out)
-    writer = (sink_rows(df, sink.fmt).writeStream.outputMode("append")
+    writer = (sink_rows(df, sink.fmt, sink.key_partitions).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).options(**sink.options)
               .trigger(**(trigger or {"availableNow": True})))
     if name:

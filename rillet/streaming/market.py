@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.functions.hashing import key_partition
 from rillet.operators import market as mk
 from rillet.session import checkpoint_location
 from rillet.sources.console import labelled_line
-from rillet.sources.json_codec import INVALID, OK
+from rillet.sources.json_codec import EMPTY, INVALID, OK
 from rillet.sources.sinks import (
     TopicSink,
     emitted,
@@ -25,8 +26,9 @@ from rillet.sources.sinks import (
     topic_record,
     write_topic_log,
 )
-from rillet.streaming.retail import TopicSource
-from rillet.streaming.state import changelog_writer
+from rillet.sources.topic_log import ARRIVAL_ORDER
+from rillet.streaming.retail import TopicSource, start_batches
+from rillet.streaming.state import add_running_totals, changelog_writer
 
 
 def _start_changelog(df: DataFrame, table_path: str, checkpoint_root: str | None, name: str,
@@ -60,6 +62,33 @@ def start_trade_table(spark: SparkSession, source: TopicSource, out_root: str,
             .trigger(**(trigger or {"availableNow": True})).queryName("trades").start())
 
 
+def start_trades_by_symbol(spark: SparkSession, source: TopicSource, out: TopicSink | str,
+                           checkpoint_root: str | None = None, in_topic: str = "stock-transactions",
+                           out_topic: str = "trades-by-symbol", n: int = 2, trigger: dict | None = None) -> StreamingQuery:
+    """Republish trades keyed by symbol, values unchanged, to a topic of ``n`` partitions.
+
+    All trades of a symbol lie in one partition in the order they arrived. Offsets continue from batch to batch; how
+    many records a partition holds is kept in a table beside the checkpoint. Invalid records and trades without
+    a symbol are quarantined.
+    """
+    checkpoint = checkpoint_location(spark, checkpoint_root, "trades_by_symbol")
+    sink = TopicSink.of(out).named("trades_by_symbol")
+    decoded = decoded_trade_stream(spark, source, in_topic).select(
+        "topic", "partition", "offset", "timestamp", "symbol", "status", "raw_value")
+    ok = (F.col("status") == OK) & F.col("symbol").isNotNull()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.where(ok).withColumn("target", key_partition("symbol", n)).withColumn("_one", F.lit(1))
+        placed = add_running_totals(keyed, batch_id, f"{checkpoint}-ends", "target", ARRIVAL_ORDER, "_one", "_place")
+        records = emitted(placed, topic_record(out_topic, F.col("symbol"), F.col("raw_value"), F.col("target"),
+                                               F.col("_place") - 1))
+        bad = emitted(batch.where(~ok & (F.col("status") != EMPTY)),
+                      topic_record(f"{in_topic}.quarantine", None, F.col("raw_value")))
+        write_topic_log(records.unionByName(bad), sink)
+
+    return start_batches(decoded, write, checkpoint, "trades_by_symbol", trigger)
+
+
 def start_share_volume(spark: SparkSession, source: TopicSource, table_path: str,
                        checkpoint_root: str | None = None, topic: str = "stock-transactions",
                        trigger: dict | None = None) -> StreamingQuery:

@@ -30,10 +30,13 @@ from rillet.operators.records import (
     reward_json,
     routed_records,
 )
+from rillet.operators.visits import PAUSE_SECONDS, in_stretches, merged_visits, stretch_totals
 from rillet.session import checkpoint_location
 from rillet.sources.console import labelled_line
 from rillet.sources.json_codec import EMPTY, INVALID, OK, encode_json
+from rillet.sources.positions import records_after
 from rillet.sources.sinks import (
+    OFFSET_SPAN,
     TopicSink,
     emitted,
     start_topic_log_stream,
@@ -45,21 +48,25 @@ from rillet.streaming.state import add_running_totals, changelog_writer, dated_r
 
 # Columns of a purchase that the correlations carry.
 SIDE_COLUMNS = ["partition", "offset", "timestamp", "customerId", "itemPurchased", "price", "purchaseDate"]
-# Source partitions a repartitioned file log can tell apart in its offsets.
-OFFSET_SPAN = 1 << 16
 
 
 @dataclass
 class TopicSource:
-    """Where a job reads its topic: a Parquet topic log path, or Kafka options."""
+    """Where a job reads its topic: a Parquet topic log path, or Kafka options.
+
+    A file log is read from its beginning, or from the offsets in ``start``, a table of
+    :func:`rillet.sources.positions.log_positions`. Kafka takes its start from ``startingOffsets``.
+    """
 
     path: str = ""
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    start: str = ""
 
     def read(self, spark: SparkSession, topics: list[str]) -> DataFrame:
-        return read_topic_log(spark, self.path, topics, streaming=True, fmt=self.fmt,
-                              options=self.options)
+        log = read_topic_log(spark, self.path, topics, streaming=True, fmt=self.fmt,
+                             options=self.options)
+        return records_after(log, spark.read.parquet(self.start)) if self.start else log
 
     def distinct(self, df: DataFrame) -> DataFrame:
         """One row per record. Kafka hands out each record once, so nothing is remembered there."""
@@ -74,7 +81,7 @@ def _start(df: DataFrame, out: TopicSink | str, checkpoint_root: str | None, nam
                                   trigger, name=name)
 
 
-def _start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+def start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str,
                    trigger: dict | None) -> StreamingQuery:
     """Start query ``name``, which hands each micro-batch to ``write``.
 
@@ -169,10 +176,15 @@ def start_customer_repartition(spark: SparkSession, source: TopicSource, out: To
                   checkpoint_root, "customer_repartition", trigger)
 
 
+def _reward_points(bought: DataFrame) -> DataFrame:
+    """What a reward record needs of a purchase, with its account ``_name`` and ``_points``."""
+    return bought.select("partition", "offset", "timestamp", "firstName", "lastName", "price", "quantity",
+                         r.reward_customer().alias("_name"), r.reward_points().cast("bigint").alias("_points"))
+
+
 def start_running_rewards(spark: SparkSession, source: TopicSource, out: TopicSink | str,
                           checkpoint_root: str | None = None, in_topic: str = "transactions4",
                           topics: tuple[str, str] = ("patterns4", "rewards4"),
-                          require_date: bool = False, department_suffix: str | None = None,
                           trigger: dict | None = None) -> list[StreamingQuery]:
     """Patterns, and rewards with running totals per reward name.
 
@@ -182,25 +194,13 @@ def start_running_rewards(spark: SparkSession, source: TopicSource, out: TopicSi
     reward records are written again with the same ids and values. The reward
     query may read the customer-partitioned topic written by
     :func:`start_customer_repartition` instead of the source topic.
-
-    With ``department_suffix``, the first query also sends coffee and electronics purchases to
-    topics of their own, keyed by customer id.
     """
-    ok, undated = F.col("status") == OK, None
-    if require_date:
-        undated = ok & F.col("purchaseDate").isNull()
-        ok = ok & F.col("purchaseDate").isNotNull()
-    records = [F.when(ok, topic_record(topics[0], None, pattern_json())), _quarantine(in_topic, undated)]
-    if department_suffix is not None:
-        branch = r.department_branch()
-        records.append(F.when(ok & branch.isNotNull(), topic_record(
-            F.concat(branch, F.lit(department_suffix)), F.col("customerId"), purchase_json())))
+    ok = F.col("status") == OK
     masked = r.mask_purchases(decoded_purchase_stream(spark, source, in_topic))
-    q1 = _start(emitted(masked, *records), out, checkpoint_root, topics[0], trigger)
+    q1 = _start(emitted(masked, F.when(ok, topic_record(topics[0], None, pattern_json())), _quarantine(in_topic)),
+                out, checkpoint_root, topics[0], trigger)
 
-    bought = decoded_purchase_stream(spark, source, in_topic).filter(ok).select(
-        "partition", "offset", "timestamp", "firstName", "lastName", "price", "quantity",
-        r.reward_customer().alias("_name"), r.reward_points().cast("bigint").alias("_points"))
+    bought = _reward_points(decoded_purchase_stream(spark, source, in_topic).filter(ok))
     sink = TopicSink.of(out).named(topics[1])
     checkpoint = checkpoint_location(spark, checkpoint_root, topics[1])
 
@@ -209,37 +209,45 @@ def start_running_rewards(spark: SparkSession, source: TopicSource, out: TopicSi
                                     "_points", "_total")
         write_topic_log(emitted(totals, topic_record(topics[1], None, reward_json(F.col("_total")))), sink)
 
-    return [q1, _start_batches(bought, write, checkpoint, topics[1], trigger)]
+    return [q1, start_batches(bought, write, checkpoint, topics[1], trigger)]
 
 
 def start_correlation(spark: SparkSession, source: TopicSource, out: TopicSink | str,
                       checkpoint_root: str | None = None, in_topic: str = "transactions5",
-                      lateness: str = "1 day", window_seconds: int = r.CORRELATION_WINDOW_SECONDS,
-                      trigger: dict | None = None) -> list[StreamingQuery]:
+                      lateness_seconds: int = 24 * 3600, window_seconds: int = r.CORRELATION_WINDOW_SECONDS,
+                      trigger: dict | None = None) -> StreamingQuery:
     """The event-time retail job: patterns5, rewards5, coffee5/electronics5 and joined pairs.
 
-    ``purchaseDate`` is the event time, with ``lateness`` allowed before a
-    purchase is too late to pair. Coffee and electronics are keyed by
-    customer id. Joined pairs are written as labelled console lines to the
-    ``joined`` topic.
+    One query reads and decodes the topic once and writes all outputs of a micro-batch together.
+    ``purchaseDate`` is the event time: a purchase dated over ``lateness_seconds`` before the latest one of all
+    purchases before it forms no pair, but still feeds the other topics. Coffee and electronics are keyed by
+    customer id. Joined pairs are written as labelled console lines to the ``joined`` topic. Totals and
+    open purchases are kept in tables beside the checkpoint; a micro-batch that is replayed after a failure writes the
+    same records again.
     """
-    queries = start_running_rewards(spark, source, out, checkpoint_root, in_topic, ("patterns5", "rewards5"),
-                                    require_date=True, department_suffix="5", trigger=trigger)
-    log = source.read(spark, [in_topic])
-    dated = r.decode_purchases(log).filter((F.col("status") == OK)
-                                           & F.col("purchaseDate").isNotNull())
-    # One watermark per query: copies share their purchase date, so they are
-    # collapsed within the event-time watermark the join uses.
-    events = distinct_records(dated, delay=lateness, time_col="purchaseDate")
-    timed = events.withColumn("_b", r.department_branch())
-    coffee, electronics = _sides(timed, SIDE_COLUMNS)
-    pairs = interval_join(coffee, electronics, "c_customerId", "e_customerId",
-                          "c_purchaseDate", "e_purchaseDate", window_seconds, "inner")
-    named, _ = correlated_records(pairs, "joined")
-    line = labelled_line("joined", F.col("customerId"), encode_json(r.correlated_purchase()))
-    queries.append(_start(emitted(named, topic_record("joined", F.col("customerId"), line)), out,
-                          checkpoint_root, "joined", trigger))
-    return queries
+    checkpoint = checkpoint_location(spark, checkpoint_root, "correlation")
+    sink = TopicSink.of(out).named("correlation")
+    ok, dated = F.col("status") == OK, F.col("purchaseDate").isNotNull()
+    branch = r.department_branch()
+    keyed = F.when(ok & dated & branch.isNotNull(),
+                   topic_record(F.concat(branch, F.lit("5")), F.col("customerId"), purchase_json()))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        plain = emitted(batch, F.when(ok & dated, topic_record("patterns5", None, pattern_json())), keyed,
+                        _quarantine(in_topic, ok & ~dated))
+        bought = batch.where(ok & dated)
+        totals = add_running_totals(_reward_points(bought), batch_id, f"{checkpoint}-totals", "_name", ARRIVAL_ORDER,
+                                    "_points", "_total")
+        rewards = emitted(totals, topic_record("rewards5", None, reward_json(F.col("_total"))))
+        pairs, _ = _correlated(bought.select(*SIDE_COLUMNS, branch.alias("_b")), batch_id, f"{checkpoint}-open",
+                               "inner", lateness_seconds, window_seconds)
+        named, _ = correlated_records(pairs, "joined")
+        line = labelled_line("joined", F.col("customerId"), encode_json(r.correlated_purchase()))
+        joined = emitted(named, topic_record("joined", F.col("customerId"), line))
+        write_topic_log(plain.unionByName(rewards).unionByName(joined), sink)
+
+    purchases = r.mask_purchases(decoded_purchase_stream(spark, source, in_topic))
+    return start_batches(purchases, write, checkpoint, "correlation", trigger)
 
 
 def _sides(purchases: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -249,6 +257,24 @@ def _sides(purchases: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFra
     return coffee, electronics
 
 
+def _correlated(batch: DataFrame, batch_id: int, path: str, how: str, lateness_seconds: int,
+                window_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs, and for outer joins lone purchases, that go out with this micro-batch; and its late purchases.
+
+    ``batch`` has ``SIDE_COLUMNS`` and the department ``_b``. Open purchases are kept in the folder ``path``.
+    """
+    rows, late, closes = dated_rows(batch, batch_id, path, "purchaseDate", ARRIVAL_ORDER, lateness_seconds,
+                                    window_seconds)
+    coffee, electronics = _sides(rows.withColumn("closes", closes).filter(F.col("customerId").isNotNull()),
+                                 [*SIDE_COLUMNS, "batch_id", "closes"])
+    joined = interval_join(coffee, electronics, "c_customerId", "e_customerId", "c_purchaseDate",
+                           "e_purchaseDate", window_seconds, how, ["c_partition", "c_offset"],
+                           ["e_partition", "e_offset"])
+    paired = F.col("c_offset").isNotNull() & F.col("e_offset").isNotNull()
+    return joined.filter(F.when(paired, F.greatest("c_batch_id", "e_batch_id") == batch_id)
+                         .otherwise(F.coalesce("c_closes", "e_closes"))), late
+
+
 def start_outer_correlation(spark: SparkSession, source: TopicSource, out: TopicSink | str,
                             checkpoint_root: str | None = None, in_topic: str = "transactions5",
                             how: str = "left", lateness_seconds: int = 24 * 3600,
@@ -272,24 +298,15 @@ def start_outer_correlation(spark: SparkSession, source: TopicSource, out: Topic
               .select(*SIDE_COLUMNS, r.department_branch().alias("_b")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows, late, closes = dated_rows(batch, batch_id, f"{checkpoint}-open", "purchaseDate",
-                                        lateness_seconds, window_seconds)
-        coffee, electronics = _sides(rows.withColumn("closes", closes).filter(F.col("customerId").isNotNull()),
-                                     [*SIDE_COLUMNS, "batch_id", "closes"])
-        joined = interval_join(coffee, electronics, "c_customerId", "e_customerId", "c_purchaseDate",
-                               "e_purchaseDate", window_seconds, how, ["c_partition", "c_offset"],
-                               ["e_partition", "e_offset"])
-        paired = F.col("c_offset").isNotNull() & F.col("e_offset").isNotNull()
-        due = joined.filter(F.when(paired, F.greatest("c_batch_id", "e_batch_id") == batch_id)
-                            .otherwise(F.coalesce("c_closes", "e_closes")))
-        alone_coffee, alone_electronics = _sides(batch.filter(late & F.col("customerId").isNotNull()), SIDE_COLUMNS)
+        due, late = _correlated(batch, batch_id, f"{checkpoint}-open", how, lateness_seconds, window_seconds)
+        alone_coffee, alone_electronics = _sides(late.filter(F.col("customerId").isNotNull()), SIDE_COLUMNS)
         due = due.unionByName(alone_coffee, allowMissingColumns=True)
         if how == "full":
             due = due.unionByName(alone_electronics, allowMissingColumns=True)
         named, record = correlated_records(due, topic)
         write_topic_log(emitted(named, record), sink)
 
-    return _start_batches(bought, write, checkpoint, topic, trigger)
+    return start_batches(bought, write, checkpoint, topic, trigger)
 
 
 def start_reward_balances(spark: SparkSession, source: TopicSource, table_path: str,
@@ -315,7 +332,32 @@ def start_reward_balances(spark: SparkSession, source: TopicSource, table_path:
             .foreachBatch(changelog_writer(table_path)).queryName("reward_balances").start())
 
 
+def start_store_visits(spark: SparkSession, source: TopicSource, table_path: str,
+                       checkpoint_root: str | None = None, in_topic: str = "transactions",
+                       pause_seconds: int = PAUSE_SECONDS, trigger: dict | None = None) -> StreamingQuery:
+    """Append the stretches of store visits that each micro-batch holds to the table ``table_path``.
+
+    :func:`read_store_visits` merges them; a late purchase may join two visits.
+    """
+    bought = decoded_purchase_stream(spark, source, in_topic).filter(F.col("status") == OK)
+    append = changelog_writer(table_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append(stretch_totals(in_stretches(batch, pause_seconds)), batch_id)
+
+    return start_batches(bought.select("customerId", "storeId", "purchaseDate", "price", "quantity"), write,
+                         checkpoint_location(spark, checkpoint_root, "store_visits"), "store_visits", trigger)
+
+
+def read_store_visits(spark: SparkSession, table_path: str, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """One row per store visit so far."""
+    stretches = spark.read.parquet(table_path).dropDuplicates(["batch_id", "customerId", "storeId", "day", "stretch"])
+    return merged_visits(stretches, pause_seconds)
+
+
 __all__ = [
+    "read_store_visits",
+    "start_batches",
     "TopicSource",
     "start_correlation",
     "start_customer_repartition",
@@ -325,4 +367,5 @@ __all__ = [
     "start_reward_balances",
     "start_routing",
     "start_running_rewards",
+    "start_store_visits",
 ]

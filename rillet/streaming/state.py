@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.running import chunk_width, prefix_aggregate, time_chunk
+from rillet.operators.running import in_chunks, prefix_aggregate, time_cuts
 
 # Micro-batches after which the totals of all keys are written as one snapshot.
 SNAPSHOT_EVERY = 64
@@ -44,20 +44,21 @@ def add_running_totals(batch: DataFrame, batch_id: int, path: str, key: str, ord
     (batch.groupBy(key).agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("total"))
      .withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{path}/sums"))
     before = earlier(snapshot, batch_id).select(F.col(key).alias("_key_before"), F.col("total").alias("_before"))
-    running = prefix_aggregate(batch.withColumn("_chunk", time_chunk(order[0], chunk_width(batch, order[0]))),
-                               [key], order, "_chunk", value, out)
+    running = prefix_aggregate(in_chunks(batch, time_cuts(batch, order[0]), order[0]), [key], order, "_chunk",
+                               value, out)
     return (running.join(before, F.col(key).eqNullSafe(F.col("_key_before")), "left")
             .withColumn(out, (F.col(out) + F.coalesce("_before", F.lit(0))).cast("bigint"))
             .drop("_chunk", "_key_before", "_before"))
 
 
-def dated_rows(batch: DataFrame, batch_id: int, path: str, date: str, lateness_seconds: int,
-               window_seconds: int) -> tuple[DataFrame, Column, Column]:
+def dated_rows(batch: DataFrame, batch_id: int, path: str, date: str, order: list[str], lateness_seconds: int,
+               window_seconds: int) -> tuple[DataFrame, DataFrame, Column]:
     """Keep the dated rows of a micro-batch, and return those of all batches that can still matter.
 
-    Event time closes ``lateness_seconds`` behind the latest ``date`` of the batches before. Returns the rows, each
-    with its ``batch_id``, that came in time and lie at most two windows behind the closed time; whether a row of
-    ``batch`` is late or has no date; and the same rows' condition that their window closes with this batch.
+    A row is late if its ``date`` lies more than ``lateness_seconds`` behind the latest one of all rows before it, in
+    ``order`` within its batch, so it doesn't matter where the log is cut into batches. Returns the rows, each with its
+    ``batch_id``, that came in time and can still pair with a new one or go out alone; the rows of ``batch`` that are late
+    or have no date; and the condition on the former that their window closes with this batch.
     """
     spark = batch.sparkSession
     latest = "latest bigint, batch_id bigint"
@@ -68,15 +69,20 @@ def dated_rows(batch: DataFrame, batch_id: int, path: str, date: str, lateness_s
     first = -(1 << 62)
     closed, closing = (first if t is None else t - lateness_seconds * 1_000_000 for t in (before, now))
     micros, window = F.unix_micros(date), window_seconds * 1_000_000
-    late = F.coalesce(micros < closed, F.lit(True))
+    cuts = time_cuts(batch, order[0], int(spark.conf.get("spark.sql.shuffle.partitions")))
+    running = prefix_aggregate(in_chunks(batch, cuts, order[0]), [], order, "_chunk", date, "_latest", "max",
+                               inclusive=False)
+    latest_before = F.greatest(F.unix_micros("_latest"), F.lit(before).cast("bigint"))
+    late = F.coalesce(micros < latest_before - lateness_seconds * 1_000_000, micros.isNull())
+    judged = running.withColumn("_late", late).select(*batch.columns, "_late")
     day = F.floor(micros / F.lit(86_400_000_000))
-    kept = batch.where(~late).withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("day", day)
+    kept = judged.where("not _late").drop("_late").withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("day", day)
     kept.write.mode("append").partitionBy("day").parquet(f"{path}/rows")
     # Whole days are pruned by the folder names. A replayed batch has written its rows twice.
     rows = (spark.read.schema(kept.schema).parquet(f"{path}/rows")
             .where((F.col("day") >= (closed - 2 * window) // 86_400_000_000) & (F.col("batch_id") <= batch_id)
                    & (micros >= closed - 2 * window)).drop("day").distinct())
-    return rows, late, (micros + window >= closed) & (micros + window < closing)
+    return rows, judged.where("_late").drop("_late"), (micros + window >= closed) & (micros + window < closing)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rillet.operators.retail import decode_purchases
-from rillet.sources.json_codec import TRADE_FIELDS, decode_json
+from rillet.sources.json_codec import CLICK_FIELDS, TRADE_FIELDS, decode_json
 
 from helpers import LOG_SCHEMA, log_rows
 
@@ -81,3 +81,24 @@ def test_text_after_the_object_is_invalid(spark):
     rows = spark.createDataFrame(log_rows("t", values), LOG_SCHEMA)
     found = decode_json(rows, [("symbol", "string")]).orderBy("offset").collect()
     assert [r.status for r in found] == ["ok", "ok", "invalid", "invalid"]
+
+
+def test_only_whole_json_objects_are_trades(spark):
+    # Made-up values around a valid object, and whether they hold exactly one.
+    whole = {'{"symbol":"A"}': True, '\n\t{"symbol":"A"}\r\n ': True, '{"symbol":"A","more":{"x":[1,"}"]}}': True,
+             '{}': True, '{"symbol":"A"} x}': False, '{"symbol":"A"}{"symbol":"B"}': False, "{'symbol':'A'}": False,
+             '{"symbol":"A"},"length":14}': False, '{"symbol":"A"': False, '"text"': False, '12': False,
+             '[{"symbol":"A"}]': False, '{"symbol":"A"}, {}': False, 'null null': False}
+    df = spark.createDataFrame(log_rows("t", list(whole)), LOG_SCHEMA).withColumn("text", F.col("value").cast("string"))
+    found = {r.text: r.status == "ok" for r in decode_json(df, TRADE_FIELDS).collect()}
+    assert found == whole
+
+
+def test_clicks_carry_an_instant(spark):
+    # Made-up clicks: seconds and nanoseconds since 1970 as an object.
+    values = ['{"timestamp":{"seconds":"60","nanos":5000000}}', '{"timestamp":{"seconds":60}}', '{"symbol":"A"}',
+              '{"timestamp":{}}', '{"timestamp":60}', '{"timestamp":{"seconds":"x"}}', '{"timestamp":{"seconds":1e30}}']
+    df = spark.createDataFrame(log_rows("t", values), LOG_SCHEMA).drop("timestamp")
+    found = decode_json(df, CLICK_FIELDS).select("offset", "status", F.unix_millis("timestamp").alias("ms")).collect()
+    assert [(r.status, r.ms) for r in sorted(found)] == [
+        ("ok", 60005), ("ok", 60000), ("ok", None), ("ok", 0), ("invalid", None), ("invalid", None), ("invalid", None)]

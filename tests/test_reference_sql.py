@@ -8,13 +8,14 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.plans import market, oracle, published, retail, text
+from rillet.plans import feeds, market, oracle, published, retail, text
 
 from helpers import pandas_rows, spark_rows
 
 TABLES = ["purchase_topic", "ticker_topic", "trade_topic", "text_topic", "customer_directory",
-          "companies"]
-JOBS = {**{n: getattr(retail, n) for n in oracle.names() if hasattr(retail, n)},
+          "companies", "click_topic", "news_topic"]
+JOBS = {**{n: getattr(feeds, n) for n in oracle.names() if hasattr(feeds, n)},
+        **{n: getattr(retail, n) for n in oracle.names() if hasattr(retail, n)},
         **{n: getattr(published, n) for n in oracle.names() if hasattr(published, n)},
         **{n: getattr(market, n) for n in oracle.names() if hasattr(market, n)},
         **{n: getattr(text, n) for n in oracle.names() if hasattr(text, n)}}
@@ -40,7 +41,7 @@ def test_job_matches_reference_sql(spark, duck, name):
     folder, con = duck
     got = JOBS[name](spark, folder)
     want = con.execute(oracle.statement(name)).fetchdf()
-    if name == "daily_purchase_trends":
+    if name in ("daily_purchase_trends", "store_visits"):
         # The last digits of a sum of doubles depend on the order of its rows.
         got, want = got.withColumn("amount", F.round("amount", 6)), want.round({"amount": 6})
     assert list(want.columns) == got.columns

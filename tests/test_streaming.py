@@ -60,8 +60,7 @@ def streamed(spark, data_root, tmp_path_factory):
             smarket.start_ticker_table(spark, src["ticker_topic"], os.path.join(out, "tickers"), ckpt),
             stext.start_uppercase(spark, src["text_topic"], out, ckpt),
             stext.start_console_lines_to_topics(spark, src["text_topic"], out, ckpt),
-            *sretail.start_correlation(spark, src["purchase_topic"], out, ckpt,
-                                       in_topic="transactions"),
+            sretail.start_correlation(spark, src["purchase_topic"], out, ckpt, in_topic="transactions"),
             *smarket.start_stream_vs_table(spark, src["ticker_topic"], out, ckpt,
                                            processing_time=False),
             smarket.start_trade_table(spark, src["trade_topic"], out, ckpt),
@@ -160,27 +159,20 @@ def test_text_jobs(spark, streamed):
 
 def test_correlation_job(spark, streamed):
     data, out, _ = streamed
-    joined = read_topic_logs(spark, out, ["joined"])
+    written = read_topic_logs(spark, out, ["correlation"])
+    joined = written.filter("topic = 'joined'")
     assert joined.filter(~F.col("value").cast("string").startswith("[joined]: ")).count() == 0
     # Each joined record carries its coffee purchase's partition and offset.
-    emitted = {(r.partition, r.offset) for r in joined.select("partition", "offset").collect()}
-    assert emitted
-    every_pair = retail.coffee_electronics_pairs(spark, data)
-    assert emitted <= {(r.coffee_partition, r.coffee_offset) for r in every_pair.collect()}
-    # Streaming drops fewer late records than the record-by-record rule: it
-    # sees only earlier micro-batches, so it emits at least the batch pairs.
-    batch_joined = retail.purchase_correlation_stream(spark, data).filter("sink = 'joined'")
-    assert joined.count() >= batch_joined.count()
-    assert joined.count() <= every_pair.count()
-    rewards = read_topic_logs(spark, out, ["rewards5"]).select(
+    ids = written.filter("topic <> 'transactions.quarantine'").select(F.col("topic").alias("sink"), "partition", "offset")
+    assert spark_rows(ids) == spark_rows(retail.purchase_correlation_stream(spark, data).select(*ids.columns))
+    rewards = written.filter("topic = 'rewards5'").select(
         "partition", "offset",
         F.get_json_object(F.col("value").cast("string"), "$.totalRewardPoints").cast("bigint").alias("t"))
     dated = retail.masked_purchases(spark, data, with_time=True).filter("purchaseDate IS NOT NULL")
     want = retail.reward_rows(dated, "rewards5").select(
         "partition", "offset", F.col("totalRewardPoints").alias("t"))
     assert spark_rows(rewards) == spark_rows(want)
-    keyed = read_topic_logs(spark, out, ["patterns5"]).filter(
-        "topic IN ('coffee5', 'electronics5')")
+    keyed = written.filter("topic IN ('coffee5', 'electronics5')")
     assert keyed.count() > 0
     assert keyed.filter(F.col("key").isNull()).count() == 0
 
