@@ -7,6 +7,7 @@ within one character and share its span, and the bytes that the tokens decode to
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -138,6 +139,8 @@ class Aligner:
 @lru_cache(maxsize=1)
 def _aligner(byte_level: str, pieces: bytes) -> Aligner:
     """One per worker process, so that its tasks share the vocabularies."""
+    # Spark runs a task per core; threads of the tokenizer's own would only compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Aligner(byte_level, pieces)
 
 

@@ -11,6 +11,7 @@ A token file folder holds two Parquet tables:
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -106,6 +107,8 @@ class WordTokens:
 @lru_cache(maxsize=1)
 def _word_tokens(tokenizer_json: str, end_id: int) -> WordTokens:
     """One per worker process, so that its tasks share what it remembers."""
+    # Spark runs a task per core; threads of the tokenizer's own would only compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokens(tokenizer_json, end_id)
 
 
