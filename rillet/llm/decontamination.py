@@ -5,8 +5,8 @@ of the whole corpus. A distributed randomised SVD finds the space that they span
 Where a document holds some of an item's rarest words close together, the passages there are
 projected into it. A passage is a candidate if it holds as much of the item's weight as the
 lightest words that could make a copy; words around the copy don't count against it. A
-candidate counts if enough of the item's words stand in the passage in the item's order and,
-where an item has a known answer and the copy is loose, the answer stands there too. Both
+candidate counts if enough of the item's words stand close together in the item's order, the rare
+ones among them, and, where an item has a known answer and the copy is loose, the answer stands there too. Both
 steps before that only leave out passages that can't hold enough of the item's words.
 """
 
@@ -30,6 +30,10 @@ RARE_WORDS = 3
 # Benchmark items handled in one pass over the documents. The SVD keeps as many dimensions, so
 # products with these items lose nothing.
 ITEMS = 512
+# A copy of n words spans at most STRETCH * n + 2 words of the document.
+STRETCH = 1.5
+# Part of an item's weight that the words of a copy hold at least; common words weigh little.
+LEAST_WEIGHT = 1 / 3
 # From this share of an item's words on, a copy counts as literal and needs no answer.
 LITERAL = 0.9
 
@@ -160,6 +164,19 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def closest_copy(item: np.ndarray, weights: np.ndarray, text: np.ndarray) -> float:
+    """Largest part of an item's words that stand in order in a short stretch of text with its rare words.
+
+    ``weights`` are those of the item's words.
+    """
+    span, best = int(STRETCH * len(item)) + 2, 0
+    for start in np.flatnonzero(np.isin(text, item)).tolist():
+        near = text[start:start + span]
+        if weights[np.isin(item, near)].sum() >= LEAST_WEIGHT * weights.sum():
+            best = max(best, common_subsequence(item, near))
+    return best / len(item)
+
+
 def _holds(text: np.ndarray, answer: np.ndarray) -> bool:
     runs = np.flatnonzero(text[:len(text) - len(answer) + 1] == answer[0]) if len(answer) <= len(text) else []
     return any(np.array_equal(text[i:i + len(answer)], answer) for i in runs)
@@ -171,7 +188,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6
     """Benchmark items found in documents: one row per document and item.
 
     Returns ``doc_id``, ``item_id``, ``cosine`` of the best passage and ``share``, the part of the
-    item's words that stand in the passage's neighbourhood in order. Words are compared with A to Z folded. Null
+    item's words that stand in a short stretch of it in order. Words are compared with A to Z folded. Null
     or blank texts hold nothing, and blank items are never found. A repeated row gives its result again.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
@@ -238,7 +255,9 @@ def _search(items: Items, least_share: float):
                     if items.latent[item] @ (items.weights[held] @ items.basis[held]) < items.least[item] * (1 - 1e-6):
                         continue
                     text, wanted, answer = piece.hashes[around], items.texts[item], items.answers[item]
-                    share = common_subsequence(wanted, text) / len(wanted)
+                    if common_subsequence(wanted, text) < least_share * len(wanted):
+                        continue
+                    share = closest_copy(wanted, items.weights[_positions(items.vocabulary, wanted)], text)
                     if share >= least_share and (share >= LITERAL or not len(answer) or _holds(text, answer)):
                         passage = at[start:min(start + PASSAGE, end)]
                         norm = np.linalg.norm(np.where(passage >= 0, items.weights[passage], unknown))

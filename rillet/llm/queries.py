@@ -79,12 +79,13 @@ def text_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_by_grade(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Grade ``docs`` by a model of ``labels`` and mark those to keep.
 
-    A rating has a point for good quality and another for clean language. A document
-    is kept if it likelier than not has good quality.
+    Ratings are 0 for poor text, 1 for good but toxic text and 2 for good and clean text; labels without
+    either mark don't count. A document is kept if it likelier than not has good quality.
     """
-    rating = F.col("quality") + F.when(F.col("toxic") == 0, 1).otherwise(0)
+    rating = F.when(F.col("quality").isNotNull() & F.col("toxic").isNotNull(),
+                    F.when(F.col("quality") == 0, 0).otherwise(2 - F.col("toxic")))
     model = grading.fit_grades(docs, labels, rating)
-    good = F.element_at("tails", -1)
+    good = F.element_at("tails", 1)
     return grading.graded(docs, model).select("doc", "expected_grade", good.alias("good_probability"),
                                               (good >= 0.5).alias("keep"))
 
