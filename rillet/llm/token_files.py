@@ -59,17 +59,17 @@ class WordTokens:
         self.place: dict[int, int] = {}
         self.pool, self.first = np.zeros(1 << 16, np.int32), np.zeros(1 << 12, np.int64)
 
-    def _learn(self, data: np.ndarray, spans: list[tuple[int, int, int]]) -> None:
-        texts = [data[a:b].tobytes().decode() for _, a, b in spans]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, keys: list[int], texts: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         known = len(self.place)
         ends = self.first[known] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         if len(found):
             self.first = _longer(self.first, known + len(found) + 1)
             self.pool = _longer(self.pool, int(ends[-1]))
-            self.pool[self.first[known]:ends[-1]] = np.fromiter(chain.from_iterable(found), np.int32)
+            self.pool[self.first[known]:ends[-1]] = np.fromiter(
+                chain.from_iterable(e.ids for e in found), np.int32, int(ends[-1] - self.first[known]))
             self.first[known + 1:known + 1 + len(found)] = ends
-            self.place.update(zip((key for key, _, _ in spans), range(known, known + len(found))))
+            self.place.update(zip(keys, range(known, known + len(found))))
 
     def encode(self, piece: Words) -> list[np.ndarray]:
         """Token ids of every text of a piece, each with the end id behind them."""
@@ -83,10 +83,12 @@ class WordTokens:
         starts = np.concatenate(([0], ends[:-1]))[:len(ends)]
         hashes = span_hashes(piece.data, starts, ends)
         keys, where, back = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        self._learn(piece.data, [(k, int(starts[w]), int(ends[w]))
-                                 for k, w in zip(keys, where) if k not in self.place])
-        at = np.array([self.place[k] for k in keys], np.int64)[back]
+        keys, place = keys.tolist(), self.place
+        new = [i for i, k in enumerate(keys) if k not in place]
+        data, where = piece.data.tobytes(), where[new]
+        self._learn([keys[i] for i in new],
+                    [data[a:b].decode() for a, b in zip(starts[where].tolist(), ends[where].tolist())])
+        at = np.fromiter(map(place.__getitem__, keys), np.int64, len(keys))[back]
         begin, size = self.first[at], self.first[at + 1] - self.first[at]
         upto = np.concatenate(([0], np.cumsum(size)))
         ids = self.pool[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])]
