@@ -54,7 +54,8 @@ def time_cuts(log: DataFrame, ts: str = "timestamp", tasks: int = 1, rows: int =
 def in_chunks(df: DataFrame, cuts: list[float], ts: str = "timestamp", out: str = "_chunk") -> DataFrame:
     """Add the number of the chunk between ``cuts`` that holds each row's time."""
     if not cuts:
-        return df.withColumn(out, F.lit(0.0))
+        # Not a plain constant: joins on the chunk stay joins on a key.
+        return df.withColumn(out, F.when(F.col(ts).isNull(), -1.0).otherwise(0.0))
     micros = df.withColumn("_micros", F.unix_micros(ts).cast("double"))
     edges = [-math.inf, *cuts, math.inf]
     return Bucketizer(splits=edges, inputCol="_micros", outputCol=out).transform(micros).drop("_micros")

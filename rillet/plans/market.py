@@ -20,7 +20,7 @@ from rillet.operators.tables import coalesced_updates, current_table
 from rillet.plans.retail import client_directory
 from rillet.sources.json_codec import INVALID, OK, encode_json
 from rillet.sources.sinks import emitted, numbered, topic_record
-from rillet.sources.topic_log import distinct_records, read_topic_log, table_path
+from rillet.sources.topic_log import decoded_once, distinct_records, read_topic_log, table_path
 
 # Topic names of the market feeds (trades, ticker changelog) and the interval
 # at which the ticker table's cache emits coalesced updates.
@@ -47,9 +47,12 @@ def trades(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
     cols = columns if columns is not None else ["key", *mk.TRADE_COLUMNS]
     ident = ["topic", "partition", "offset", *(["timestamp"] if with_time else [])]
     record_cols = [c for c in cols if c not in mk.TRADE_COLUMNS]
-    decoded = mk.decode_trades(log, keep=ident + record_cols,
-                               outputs=[c for c in cols if c in mk.TRADE_COLUMNS])
-    records = distinct_records(decoded.select(*ident, *cols, "status"))
+
+    def decode(rows: DataFrame) -> DataFrame:
+        decoded = mk.decode_trades(rows, keep=ident + record_cols, outputs=[c for c in cols if c in mk.TRADE_COLUMNS])
+        return decoded.select(*ident, *cols, "status")
+
+    records = decoded_once(log, decode)
     # Filtering on status after collapsing copies keeps the decoder out of the filter.
     return records.filter(F.col("status") == OK).drop("status")
 

@@ -6,10 +6,10 @@ a DataFrame. The streaming forms in :mod:`rillet.streaming.retail` apply the
 same transformations to a live topic and write the sinks.
 
 Shape shared by all jobs: the purchase log is filtered to its topic (pushed
-into the scan), decoded where it is read, reduced to the columns the job
-needs, and only then collapsed to one row per record id. The one shuffle
-that removes redelivered copies therefore carries a few decoded columns,
-not the raw JSON.
+into the scan), decoded where it is read and reduced to the columns the job
+needs. Redelivered copies are found by their ids, so purchases are only shuffled
+by jobs that group or join them. Jobs with several outputs collapse copies in one shuffle of the
+decoded columns, which all outputs share.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from rillet.sources.json_codec import EMPTY, INVALID, OK, encode_json
 from rillet.sources.topic_log import (
     ARRIVAL_ORDER,
     arrival_struct,
+    decoded_once,
     distinct_records,
     read_topic_log,
     table_path,
@@ -66,8 +67,11 @@ def masked_purchases(spark: SparkSession, tables_dir: str, topic: str = PURCHASE
     log = read_topic_log(spark, table_path(tables_dir, "purchase_topic"), [topic])
     fields = columns if columns is not None else r.PURCHASE_COLUMNS
     ident = ["topic", "partition", "offset", *(["timestamp"] if with_time else [])]
-    decoded = r.decode_purchases(log, keep=ident, outputs=fields)
-    records = distinct_records(decoded, shared=shared)
+
+    def decode(rows: DataFrame) -> DataFrame:
+        return r.decode_purchases(rows, keep=ident, outputs=fields)
+
+    records = distinct_records(decode(log), shared=True) if shared else decoded_once(log, decode)
     # The status filter stays above the step that collapses copies.
     ok = records.filter(F.col("status") == OK)
     if "creditCardNumber" in fields:

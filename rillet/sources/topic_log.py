@@ -14,11 +14,17 @@ producer re-sent have new offsets and stay separate.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Copied records of a log, at most, whose ids are sent to every task: a few megabytes.
+MOST_COPIES = 100_000
+
 RECORD_ID = ["topic", "partition", "offset"]
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
@@ -103,6 +109,29 @@ def distinct_records(df: DataFrame, delay: str | None = None,
     return unique
 
 
+def decoded_once(log: DataFrame, decode: Callable[[DataFrame], DataFrame],
+                 most_copies: int = MOST_COPIES) -> DataFrame:
+    """``decode(log)`` with one row per record of a file log, read in batch.
+
+    Copies are found by record id and place in the files, so only ids are shuffled. The few rows to leave out are then
+    sent to every task, and the records themselves stay where they are read. A log with more than
+    ``most_copies`` copied records is decoded first and collapsed by :func:`distinct_records`.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    copied = (log.select(*RECORD_ID, place.alias("place")).groupBy(*RECORD_ID)
+              .agg(F.min("place").alias("kept"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
+    found = copied.limit(most_copies + 1).collect()
+    if len(found) > most_copies:
+        return distinct_records(decode(log))
+    if not found:
+        return decode(log)
+    names = {c: f"_{c}" for c in RECORD_ID}
+    copies = F.broadcast(log.sparkSession.createDataFrame(found, copied.schema).withColumnsRenamed(names))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()])
+    rows = log.select(*log.columns, place.alias("_place")).join(copies, same, "left")
+    return decode(rows.where("kept is null or kept = _place").select(*log.columns))
+
+
 def arrival_struct(prefix: str = "") -> Column:
     """Arrival order as one comparable struct, for ``min_by`` / ``max_by``."""
     return F.struct(*[F.col(prefix + c).alias(c) for c in ARRIVAL_ORDER])

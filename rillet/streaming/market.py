@@ -33,11 +33,12 @@ from rillet.streaming.state import add_running_totals, changelog_writer
 
 def _start_changelog(df: DataFrame, table_path: str, checkpoint_root: str | None, name: str,
                      trigger: dict | None) -> StreamingQuery:
+    """Keep the changelog of a table with one row per ``symbol``."""
     return (df.writeStream.outputMode("update")
             .option("checkpointLocation",
                     checkpoint_location(df.sparkSession, checkpoint_root, name))
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(changelog_writer(table_path)).queryName(name).start())
+            .foreachBatch(changelog_writer(table_path, "symbol")).queryName(name).start())
 
 
 def decoded_trade_stream(spark: SparkSession, source: TopicSource,

@@ -44,7 +44,7 @@ from rillet.sources.sinks import (
     write_topic_log,
 )
 from rillet.sources.topic_log import ARRIVAL_ORDER, distinct_records, read_topic_log
-from rillet.streaming.state import add_running_totals, changelog_writer, dated_rows
+from rillet.streaming.state import add_running_totals, batch_writer, changelog_writer, dated_rows
 
 # Columns of a purchase that the correlations carry.
 SIDE_COLUMNS = ["partition", "offset", "timestamp", "customerId", "itemPurchased", "price", "purchaseDate"]
@@ -329,7 +329,7 @@ def start_reward_balances(spark: SparkSession, source: TopicSource, table_path:
             .option("checkpointLocation",
                     checkpoint_location(spark, checkpoint_root, "reward_balances"))
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(changelog_writer(table_path)).queryName("reward_balances").start())
+            .foreachBatch(changelog_writer(table_path, "customerId")).queryName("reward_balances").start())
 
 
 def start_store_visits(spark: SparkSession, source: TopicSource, table_path: str,
@@ -340,7 +340,7 @@ def start_store_visits(spark: SparkSession, source: TopicSource, table_path: str
     :func:`read_store_visits` merges them; a late purchase may join two visits.
     """
     bought = decoded_purchase_stream(spark, source, in_topic).filter(F.col("status") == OK)
-    append = changelog_writer(table_path)
+    append = batch_writer(table_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append(stretch_totals(in_stretches(batch, pause_seconds)), batch_id)

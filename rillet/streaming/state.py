@@ -85,18 +85,46 @@ def dated_rows(batch: DataFrame, batch_id: int, path: str, date: str, order: lis
     return rows, judged.where("_late").drop("_late"), (micros + window >= closed) & (micros + window < closing)
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch's rows with its batch id.
+
+    A batch that is replayed after a failure appends the same rows again under the same id.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+    return write
+
+
+def changelog_writer(path: str, key: str, every: int = SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's updated rows with its batch id.
 
-    A batch that is replayed after a failure appends the same rows again
-    under the same batch id; :func:`read_changelog` collapses them, so the
+    ``every`` batches start a new ``epoch``, a folder that begins with the last update of each key so far. So
+    :func:`read_changelog_table` reads one epoch, however long the history. A batch that is replayed after a failure
+    appends the same rows again under the same batch id; readers collapse them, so the
     table is exactly once without ever deleting output.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        rows, epoch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id // every
+        if epoch and batch_id % every == 0:
+            schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema)}, epoch int"
+            held = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("epoch") < epoch)
+            rows = rows.unionByName(_last_updates(_last_epoch(held), key).drop("epoch"))
+        rows.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(path)
     return write
 
 
+def _last_epoch(updates: DataFrame) -> DataFrame:
+    """Updates of the newest epoch; a table without epochs is one."""
+    if "epoch" not in updates.columns:
+        return updates
+    return updates.where(F.col("epoch") == F.lit(updates.agg(F.max("epoch")).first()[0]))
+
+
+def _last_updates(updates: DataFrame, key: str) -> DataFrame:
+    last = updates.groupBy(key).agg(F.max_by(F.struct(*updates.columns), "batch_id").alias("_last"))
+    return last.select("_last.*")
+
+
 def read_changelog(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Every update of a changelog table, one row per (batch, key)."""
     return spark.read.parquet(path).dropDuplicates(["batch_id", key])
@@ -104,9 +132,7 @@ def read_changelog(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 def compact_changelog(spark: SparkSession, path: str, key: str, out_path: str) -> None:
     """Write the last update of each key to the new folder ``out_path``, which reads as the same table."""
-    updates = read_changelog(spark, path, key)
-    last = updates.groupBy(key).agg(F.max_by(F.struct(*updates.columns), "batch_id").alias("_last"))
-    last.select("_last.*").write.parquet(out_path)
+    _last_updates(_last_epoch(spark.read.parquet(path)), key).drop("epoch").write.parquet(out_path)
 
 
 def read_changelog_table(spark: SparkSession, path: str, key: str, value_cols: list[str],
@@ -115,7 +141,7 @@ def read_changelog_table(spark: SparkSession, path: str, key: str, value_cols: l
 
     With ``deleted``, keys whose last update is a delete have no row.
     """
-    updates = read_changelog(spark, path, key)
+    updates = _last_epoch(spark.read.parquet(path))
     carried = [*value_cols, *([deleted] if deleted else [])]
     last = (updates.groupBy(key)
             .agg(F.max_by(F.struct(*[F.col(c) for c in carried]), F.col("batch_id")).alias("_last"))
