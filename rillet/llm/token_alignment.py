@@ -23,12 +23,14 @@ from tokenizers import Tokenizer
 from rillet.llm.storage import written
 
 # Bytes of text in which repeated strings are aligned once, and strings that are encoded in one call.
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 23
 CALL_STRINGS = 1 << 16
 # A table with so many pairs of tokens is small enough to be sent to every executor.
 SMALL_PAIRS = 1 << 21
 # Texts are cut before a single space that a character follows: no token of either kind reaches over that place.
 _CUT = re.compile(r"(?<=[^ ])(?= \S)")
+# ASCII strings between two such cuts.
+_JOINS = re.compile(r" [!-~](?:[\x00-\x7F]*[!-~])?")
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -80,38 +82,55 @@ class Aligner:
                     a[k], a_ends[k], b[k], b_ends[k] = [], [], [], []
         return a, a_ends, b, b_ends
 
+    def _align_joined(self, strings: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """As ``_align``, for ASCII strings that may follow one another in a text: they are encoded as one."""
+        text = "".join(strings)
+        found_a, found_b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto")
+        a, spans = found_a.ids, [(p.id, p.end + 1) for p in found_b.pieces]
+        if b"".join([self.a_bytes[i] for i in a]) != text.encode() or b"".join(
+                [self.b_bytes[i] for i, _ in spans]) != text.encode():
+            return self._align(strings)
+        ends = np.cumsum([len(s) for s in strings])
+        b, b_ends = np.array(spans, np.int64).T
+        a_ends = np.array([end for _, end in found_a.offsets], np.int64)
+        return self._linked(len(strings), np.array(a, np.int64), np.searchsorted(ends, a_ends), a_ends,
+                            b, np.searchsorted(ends, b_ends), b_ends)
+
     def _align(self, strings: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
         """Counts and groups of every string, and the links of all, in their order."""
         a, a_ends, b, b_ends = self._tokens(strings)
-        counts = np.zeros((len(strings), 4), np.int64)
-        counts[:, 0], counts[:, 1] = [len(x) for x in a], [len(x) for x in b]
         plain = np.array([s.isascii() for s in strings], bool)
-        sizes = np.array([len(s.encode()) for s in strings], np.int64) * (counts[:, 0] > 0)
+        sizes = np.array([len(s.encode()) if ids else 0 for s, ids in zip(strings, a)], np.int64)
         starts = np.cumsum(sizes) - sizes
 
-        def placed(ids: list[list[int]], ends: list[list[int]], table: list[bytes], n: np.ndarray):
-            owner = np.repeat(np.arange(len(strings)), n)
+        def placed(ids: list[list[int]], ends: list[list[int]], table: list[bytes]) -> tuple[np.ndarray, ...]:
+            owner = np.repeat(np.arange(len(strings)), [len(x) for x in ids])
             ids = np.fromiter(chain.from_iterable(ids), np.int64, len(owner))
             decoded = np.cumsum(np.fromiter((len(table[i]) for i in ids.tolist()), np.int64, len(owner)))
             spans = starts[owner] + np.fromiter(chain.from_iterable(ends), np.int64, len(owner))
             return ids, owner, np.where(plain[owner], spans, decoded)
 
-        a, owner_a, a_ends = placed(a, a_ends, self.a_bytes, counts[:, 0])
-        b, owner_b, b_ends = placed(b, b_ends, self.b_bytes, counts[:, 1])
+        return self._linked(len(strings), *placed(a, a_ends, self.a_bytes), *placed(b, b_ends, self.b_bytes))
+
+    def _linked(self, n: int, a: np.ndarray, owner_a: np.ndarray, a_ends: np.ndarray, b: np.ndarray,
+                owner_b: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """Groups and links of ``n`` strings from the ids, strings and ends of all tokens."""
+        counts = np.zeros((n, 4), np.int64)
+        counts[:, 0], counts[:, 1] = np.bincount(owner_a, minlength=n), np.bincount(owner_b, minlength=n)
         if not len(a):
-            return counts, [""] * len(strings), a
+            return counts, [""] * n, a
         # Between two neighbouring ends lies text of one token of each kind: a link.
         edges = np.union1d(a_ends, b_ends)
         in_a, in_b = np.searchsorted(a_ends, edges), np.searchsorted(b_ends, edges)
-        counts[:, 3] = np.bincount(owner_a[in_a], minlength=len(strings))
+        counts[:, 3] = np.bincount(owner_a[in_a], minlength=n)
         # A group closes where tokens of both kinds end.
         close_a, close_b = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
-        counts[:, 2] = np.bincount(owner_a[close_a], minlength=len(strings))
+        counts[:, 2] = np.bincount(owner_a[close_a], minlength=n)
         last_b = np.append(owner_b[1:] != owner_b[:-1], True)
         name = np.concatenate((a + self.size * close_a, b + self.size * (2 * close_b + last_b)))
         group = np.concatenate((2 * (np.cumsum(close_a) - close_a), 2 * (np.cumsum(close_b) - close_b) + 1))
         texts = iter("".join([self.names[k] for k in name[np.argsort(group, kind="stable")].tolist()]).split("\n"))
-        return counts, [next(texts) if n else "" for n in counts[:, 0]], a[in_a] * len(self.b_bytes) + b[in_b]
+        return counts, [next(texts) if held else "" for held in counts[:, 0]], a[in_a] * len(self.b_bytes) + b[in_b]
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, str, np.ndarray, np.ndarray]]:
         """Counts, groups, and distinct links with their times, of every text."""
@@ -119,7 +138,14 @@ class Aligner:
         place: dict[str, int] = {}
         at = np.array([place.setdefault(s, len(place)) for strings in cut for s in strings], np.int64)
         strings = list(place)
-        parts = [self._align(strings[k:k + CALL_STRINGS]) for k in range(0, max(len(strings), 1), CALL_STRINGS)]
+        joins = np.array([self.cuts and _JOINS.fullmatch(s) is not None for s in strings], bool)
+        order = np.argsort(~joins, kind="stable")
+        number = np.empty_like(order)
+        number[order] = np.arange(len(order))
+        at, strings, n = number[at], [strings[k] for k in order.tolist()], int(joins.sum())
+        parts = [align(strings[k:min(k + CALL_STRINGS, end)])
+                 for align, first, end in ((self._align_joined, 0, n), (self._align, n, len(strings)))
+                 for k in range(first, end, CALL_STRINGS)] or [self._align([])]
         counts, groups, links = (np.concatenate([p[0] for p in parts]), [g for p in parts for g in p[1]],
                                  np.concatenate([p[2] for p in parts]))
         first = np.concatenate(([0], np.cumsum(counts[:, 3])))
