@@ -169,11 +169,14 @@ def closest_copy(item: np.ndarray, weights: np.ndarray, text: np.ndarray) -> flo
 
     ``weights`` are those of the item's words.
     """
-    span, best = int(STRETCH * len(item)) + 2, 0
+    span, best, most = int(STRETCH * len(item)) + 2, 0, common_subsequence(item, text)
     for start in np.flatnonzero(np.isin(text, item)).tolist():
         near = text[start:start + span]
-        if weights[np.isin(item, near)].sum() >= LEAST_WEIGHT * weights.sum():
-            best = max(best, common_subsequence(item, near))
+        held = common_subsequence(item, near)
+        if held > best and weights[np.isin(item, near)].sum() >= LEAST_WEIGHT * weights.sum():
+            best = held
+            if best == most:
+                break
     return best / len(item)
 
 
