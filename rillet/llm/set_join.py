@@ -19,7 +19,7 @@ The join is exact. It runs in three steps:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.components import components
-from rillet.llm.key_filter import key_filter
+from rillet.llm.key_filter import key_filter, shared_keys
 from rillet.llm.storage import written
 from rillet.llm.text_arrays import distinct, mix, shingle_sets
 
@@ -60,19 +60,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).cast("string").alias("text"))
     common = _common_shingles(docs, words)
-    rows = written(docs.mapInArrow(_part_keys(words, percent, common),
+
+    # Most parts belong to one document only; they are left out before parts are written and compared.
+    part_keys = _part_keys(words, percent, common)
+    repeated = shared_keys(docs.where("doc_id is not null"), "text", lambda texts: (k for *_, k in part_keys(texts)))
+    seen = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
+    rows = written(docs.mapInArrow(_shared_parts(part_keys, seen),
                                    "doc_id long, n_shingles long, mark_a long, mark_b long, "
                                    "keys array<long>"), "shingle-parts")
     equal = ["n_shingles", "mark_a", "mark_b"]
     classes = written(rows.where("n_shingles > 0 and doc_id is not null").groupBy(*equal)
                       .agg(F.min("doc_id").alias("id")), "shingle-classes")
-
-    # Most parts belong to one document only; they are left out before parts are compared.
-    repeated = (rows.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
-                .groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                .where("low < high"))
-    seen = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
-    parts = (rows.mapInArrow(_shared_parts(seen), rows.schema).withColumn("id", F.col("doc_id"))
+    parts = (rows.withColumn("id", F.col("doc_id"))
              .join(classes, ["id", *equal]).select("id", F.explode("keys").alias("key")))
     shared = (parts.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
               .where("leader != last").select("key", "leader"))
@@ -133,12 +132,12 @@ def _part_counts(largest: float, smallest: float, percent: int) -> tuple[int, in
 
 
 def _part_keys(words: int, percent: int, common: np.ndarray):
-    """Function for mapInArrow: every document's set size, set hash and part keys."""
+    """Function that yields every text's set size, two set hashes and part keys."""
     step = -math.log(percent / 100) * 1.000001 if percent < 100 else 1.0
 
     def keys(tokens: np.ndarray) -> np.ndarray:
         if percent == 100:
-            return tokens[:1]
+            return mix(tokens[:1])
         is_common = np.zeros(len(tokens), bool)
         if len(common):
             at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
@@ -170,39 +169,33 @@ def _part_keys(words: int, percent: int, common: np.ndarray):
             found.append(mix(np.concatenate([rare, tokens[is_common]])[:len(tokens) - max(least, 1) + 1]))
         return np.concatenate(found)
 
+    def run(texts: pa.Array) -> Iterator[tuple[int, np.uint64, np.uint64, np.ndarray]]:
+        for _, tokens in shingle_sets(texts, words):
+            yield (len(tokens), mix(tokens).sum(dtype=np.uint64), mix(tokens + np.uint64(1)).sum(dtype=np.uint64),
+                   keys(tokens) if len(tokens) else tokens)
+    return run
+
+
+def _shared_parts(part_keys: Callable, seen: Broadcast):
+    """Function for mapInArrow: every document's set size, set hash, and part keys that pass the broadcast filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, found = [], [], []
-            for _, tokens in shingle_sets(batch.column(1), words):
-                sizes.append(len(tokens))
-                marks.append((mix(tokens).sum(dtype=np.uint64),
-                              mix(tokens + np.uint64(1)).sum(dtype=np.uint64)))
-                found.append(keys(tokens) if len(tokens) else tokens)
-            a, b = np.array(marks, np.uint64).reshape(-1, 2).T
+            sizes, a, b, found = [], [], [], []
+            for size, mark_a, mark_b, keys in part_keys(batch.column(1)):
+                sizes.append(size)
+                a.append(mark_a)
+                b.append(mark_b)
+                found.append(keys[seen.value.passes(keys)])
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             values = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()),
-                 pa.array(np.ascontiguousarray(a).view(np.int64)),
-                 pa.array(np.ascontiguousarray(b).view(np.int64)),
+                 pa.array(np.array(a, np.uint64).view(np.int64)), pa.array(np.array(b, np.uint64).view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
                 ["doc_id", "n_shingles", "mark_a", "mark_b", "keys"])
     return run
 
 
-def _shared_parts(seen: Broadcast):
-    """Function for mapInArrow that keeps only the keys that pass the broadcast filter."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("keys")
-            values = lists.flatten()
-            held = seen.value.passes(values.to_numpy())
-            ends = np.concatenate(([0], np.cumsum(held)))[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-            kept = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values.filter(pa.array(held)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], kept], batch.schema.names)
-    return run
-
-
 def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, words: int,
            percent: int) -> DataFrame:
     """Links inside families: for each linked class the lowest id of its group that it

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from rillet.llm.key_filter import may_hold, shared_keys
 from rillet.llm.set_join import GROUP_SIZE, similar_documents
+from rillet.llm.text_arrays import shingle_sets
 
 SCHEMA = "doc_id long, text string, id string, component string"
 
@@ -89,3 +95,27 @@ def test_missing_and_repeated_ids(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_parts_of_single_documents_are_not_written(spark):
+    # Made-up texts without a word in common, and one copy.
+    rows = [(i, " ".join(f"t{i % 99}w{k}" for k in range(200)), None, None) for i in range(100)]
+    root = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = set(root.glob("shingle-parts-*"))
+    found = similar_documents(spark.createDataFrame(rows, SCHEMA)).where("component_id != doc_id").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(99, 0)]
+    [path] = set(root.glob("shingle-parts-*")) - before
+    kept = {r.doc_id for r in spark.read.parquet(str(path)).where(F.size("keys") > 0).collect()}
+    assert {0, 99} <= kept and len(kept) < 50
+
+
+def test_shared_keys_are_those_of_two_texts(spark):
+    rows = [(i, f"own{i} both{i // 2} often", None, None) for i in range(500)] + [(500, "twice twice", None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    hashes = {w: next(shingle_sets(pa.array([w]), 1))[1][0] for r in rows for w in r[1].split()}
+    shared = shared_keys(docs, "text", lambda texts: (s for _, s in shingle_sets(texts, 1)))
+    found = np.array([r.key for r in shared.collect()], np.int64).view(np.uint64) >> np.uint64(32)
+    assert sorted(found.tolist()) == sorted(int(h) >> 32 for w, h in hashes.items() if w[0] in "b" or w == "often")
+    keys = spark.createDataFrame([(w, int(h.view(np.int64))) for w, h in hashes.items()], "word string, key long")
+    passed = {r.word for r in keys.where(may_hold(shared, F.col("key"))).collect()}
+    assert {w for w in hashes if w[0] in "b" or w == "often"} <= passed and len(passed) < 300
