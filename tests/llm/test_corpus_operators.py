@@ -79,6 +79,14 @@ def test_repeats_match_brute_force(spark):
     assert Counter((r.doc_id, bytes(r.kept)) for r in found) == expected
 
 
+def test_keys_of_windows_spread_over_filters():
+    # Made-up text. Lowest hashes alone would nearly all lie in the first eighth of the numbers.
+    data = np.frombuffer("".join(random.Random(3).choices("abcdefgh ", k=50000)).encode(), np.uint8)
+    *_, keys = repeats._runs(data, np.array([0, len(data)]), 50)
+    shares = np.bincount((keys >> np.uint64(61)).astype(int), minlength=8) / len(keys)
+    assert shares.min() > 0.1 and shares.max() < 0.15
+
+
 def test_token_files_round_trip(spark, tmp_path):
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     plain = Tokenizer.from_str(tokenizer)
