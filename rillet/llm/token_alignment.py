@@ -1,17 +1,17 @@
 """Which tokens of two tokenizers stand for the same text.
 
-The first tokenizer is a byte-level BPE, the second a sentencepiece model with byte pieces. Both report the span
-of text behind each token. Where a text is ASCII, spans are exact; elsewhere, several tokens may lie
-within one character and share its span, and the bytes that the tokens decode to part them.
+The first tokenizer is a byte-level BPE, the second a sentencepiece model with byte pieces. Every token decodes to
+bytes, and where these add up to the text, their lengths tell the span of each token, also within a character.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rillet.llm.storage import written
+from rillet.llm.text_arrays import distinct
 
 # Bytes of text in which repeated strings are aligned once, and strings that are encoded in one call.
 BATCH_BYTES = 1 << 23
-CALL_STRINGS = 1 << 16
+CALL_STRINGS = 1 << 13
 # A table with so many pairs of tokens is small enough to be sent to every executor.
 SMALL_PAIRS = 1 << 21
 # Texts are cut before a single space that a character follows: no token of either kind reaches over that place.
@@ -60,57 +61,41 @@ class Aligner:
         entries = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(e[3:5], 16)]) if self.b.is_byte(i) else e.replace("▁", " ").encode()
                         for i, e in enumerate(entries)]
+        self.a_sizes, self.b_sizes = (np.array([len(b) for b in table], np.int64) for table in (self.a_bytes, self.b_bytes))
         # A piece with a space after another character could reach over a cut.
         self.cuts = not any(re.search("[^▁]▁", e) for e in entries)
         # Ids as text, with each mark that may follow them.
         self.size = max(len(self.a_bytes), len(self.b_bytes))
         self.names = [f"{i}{mark}" for mark in ",|;\n" for i in range(self.size)]
 
-    def _tokens(self, strings: list[str]) -> tuple[list[list[int]], list[list[int]], list[list[int]], list[list[int]]]:
-        """Ids and span ends of both tokenizers, string by string; none where the text isn't given back."""
-        found_a = self.a.encode_batch(strings, add_special_tokens=False)
-        # The model puts a space before the text itself.
-        found_b = self.b.encode([s[1:] for s in strings], return_type="proto", num_threads=1)
-        a, b = [e.ids for e in found_a], [[p.id for p in f.pieces] for f in found_b]
-        a_ends, b_ends = [[end for _, end in e.offsets] for e in found_a], [[p.end + 1 for p in f.pieces] for f in found_b]
-        data = "".join(strings).encode()
-        if any(b"".join([table[i] for ids in found for i in ids]) != data
-               for found, table in ((a, self.a_bytes), (b, self.b_bytes))):
-            for k, text in enumerate(strings):
-                if not (b"".join([self.a_bytes[i] for i in a[k]]) == b"".join([self.b_bytes[i] for i in b[k]])
-                        == text.encode()):
-                    a[k], a_ends[k], b[k], b_ends[k] = [], [], [], []
-        return a, a_ends, b, b_ends
-
-    def _align_joined(self, strings: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
-        """As ``_align``, for ASCII strings that may follow one another in a text: they are encoded as one."""
+    def _align(self, strings: list[str], joined: bool) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """Counts and groups of every string, and the links of all, in their order.
+
+        If the strings are ``joined``, they are ASCII and may follow one another in a text: the first tokenizer
+        is faster on them as one. A string that isn't given back has no tokens.
+        """
         text = "".join(strings)
-        found_a, found_b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto")
-        a, spans = found_a.ids, [(p.id, p.end + 1) for p in found_b.pieces]
-        if b"".join([self.a_bytes[i] for i in a]) != text.encode() or b"".join(
-                [self.b_bytes[i] for i, _ in spans]) != text.encode():
-            return self._align(strings)
-        ends = np.cumsum([len(s) for s in strings])
-        b, b_ends = np.array(spans, np.int64).T
-        a_ends = np.array([end for _, end in found_a.offsets], np.int64)
-        return self._linked(len(strings), np.array(a, np.int64), np.searchsorted(ends, a_ends), a_ends,
-                            b, np.searchsorted(ends, b_ends), b_ends)
-
-    def _align(self, strings: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
-        """Counts and groups of every string, and the links of all, in their order."""
-        a, a_ends, b, b_ends = self._tokens(strings)
-        plain = np.array([s.isascii() for s in strings], bool)
-        sizes = np.array([len(s.encode()) if ids else 0 for s, ids in zip(strings, a)], np.int64)
-        starts = np.cumsum(sizes) - sizes
-
-        def placed(ids: list[list[int]], ends: list[list[int]], table: list[bytes]) -> tuple[np.ndarray, ...]:
-            owner = np.repeat(np.arange(len(strings)), [len(x) for x in ids])
-            ids = np.fromiter(chain.from_iterable(ids), np.int64, len(owner))
-            decoded = np.cumsum(np.fromiter((len(table[i]) for i in ids.tolist()), np.int64, len(owner)))
-            spans = starts[owner] + np.fromiter(chain.from_iterable(ends), np.int64, len(owner))
-            return ids, owner, np.where(plain[owner], spans, decoded)
-
-        return self._linked(len(strings), *placed(a, a_ends, self.a_bytes), *placed(b, b_ends, self.b_bytes))
+        # The second model puts a space before the text itself.
+        found_b = self.b.encode([s[1:] for s in strings], num_threads=1)
+        found_a = [e.ids for e in self.a.encode_batch_fast([text] if joined else strings, add_special_tokens=False)]
+        if any(b"".join([table[i] for i in chain.from_iterable(found)]) != text.encode()
+               for found, table in ((found_a, self.a_bytes), (found_b, self.b_bytes))):
+            if joined:
+                return self._align(strings, False)
+            for k, s in enumerate(strings):
+                if not (b"".join([self.a_bytes[i] for i in found_a[k]]) == b"".join([self.b_bytes[i] for i in found_b[k]])
+                        == s.encode()):
+                    found_a[k], found_b[k] = [], []
+
+        def placed(found: list[list[int]], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+            owner = np.repeat(np.arange(len(found)), [len(ids) for ids in found])
+            ids = np.fromiter(chain.from_iterable(found), np.int64, len(owner))
+            return ids, owner, np.cumsum(sizes[ids])
+
+        a, owner_a, a_ends = placed(found_a, self.a_sizes)
+        if joined:
+            owner_a = np.searchsorted(np.cumsum([len(s) for s in strings]), a_ends)
+        return self._linked(len(strings), a, owner_a, a_ends, *placed(found_b, self.b_sizes))
 
     def _linked(self, n: int, a: np.ndarray, owner_a: np.ndarray, a_ends: np.ndarray, b: np.ndarray,
                 owner_b: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, list[str], np.ndarray]:
@@ -120,7 +105,7 @@ class Aligner:
         if not len(a):
             return counts, [""] * n, a
         # Between two neighbouring ends lies text of one token of each kind: a link.
-        edges = np.union1d(a_ends, b_ends)
+        edges = distinct(np.concatenate((a_ends, b_ends)))
         in_a, in_b = np.searchsorted(a_ends, edges), np.searchsorted(b_ends, edges)
         counts[:, 3] = np.bincount(owner_a[in_a], minlength=n)
         # A group closes where tokens of both kinds end.
@@ -134,32 +119,34 @@ class Aligner:
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, str, np.ndarray, np.ndarray]]:
         """Counts, groups, and distinct links with their times, of every text."""
-        cut = [_CUT.split(" " + t) if self.cuts and t else [" " + t] if t else [] for t in texts]
-        place: dict[str, int] = {}
-        at = np.array([place.setdefault(s, len(place)) for strings in cut for s in strings], np.int64)
+        # Strings get numbers in the order in which they first occur.
+        place: dict[str, int] = defaultdict(count().__next__)
+        cut = [np.fromiter(map(place.__getitem__, _CUT.split(" " + t) if self.cuts else [" " + t]), np.int64)
+               if t else np.zeros(0, np.int64) for t in texts]
         strings = list(place)
         joins = np.array([self.cuts and _JOINS.fullmatch(s) is not None for s in strings], bool)
         order = np.argsort(~joins, kind="stable")
         number = np.empty_like(order)
         number[order] = np.arange(len(order))
-        at, strings, n = number[at], [strings[k] for k in order.tolist()], int(joins.sum())
-        parts = [align(strings[k:min(k + CALL_STRINGS, end)])
-                 for align, first, end in ((self._align_joined, 0, n), (self._align, n, len(strings)))
-                 for k in range(first, end, CALL_STRINGS)] or [self._align([])]
+        strings, n = [strings[k] for k in order.tolist()], int(joins.sum())
+        parts = [self._align(strings[k:min(k + CALL_STRINGS, end)], joined)
+                 for joined, first, end in ((True, 0, n), (False, n, len(strings)))
+                 for k in range(first, end, CALL_STRINGS)] or [self._align([], False)]
         counts, groups, links = (np.concatenate([p[0] for p in parts]), [g for p in parts for g in p[1]],
                                  np.concatenate([p[2] for p in parts]))
         first = np.concatenate(([0], np.cumsum(counts[:, 3])))
-        ends = np.cumsum([len(strings) for strings in cut])
-        for a, b in zip(np.concatenate(([0], ends)).tolist(), ends.tolist()):
-            own = at[a:b]
+        for own in cut:
+            own = number[own]
             if not len(own) or not counts[own, 0].all():
                 yield np.zeros(4, np.int64), "", links[:0], links[:0]
                 continue
             size = counts[own, 3]
             upto = np.cumsum(size)
             held = links[np.repeat(first[own] - upto + size, size) + np.arange(upto[-1])]
+            held.sort()
+            new = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
             yield (counts[own].sum(axis=0), ";".join([groups[k] for k in own.tolist()]),
-                   *np.unique(held, return_counts=True))
+                   held[new], np.diff(np.append(new, len(held))))
 
 
 @lru_cache(maxsize=1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
@@ -79,3 +80,14 @@ def test_alignment_equals_the_plain_one(spark, tokenizers, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert queries.aligned_tokenizers(spark, str(tmp_path)).count() == 0
+
+
+def test_memory_per_byte_of_text():
+    aligner = ta.Aligner((FOLDER / "byte_bpe_50k.json").read_text(encoding="utf-8"), (FOLDER / "piece_bpe_32k.model").read_bytes())
+    rng = random.Random(5)
+    text = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60_000))
+    tracemalloc.start()
+    assert sum(len(links) for _, _, links, _ in aligner.align([text])) > 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * len(text)
