@@ -17,8 +17,8 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+SEPARATOR = np.zeros(256, bool)
+SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -112,7 +112,7 @@ def words(column: pa.Array, lower: bool = True) -> Iterator[Words]:
     for row, data, bounds in pieces(column):
         if lower:
             data = LOWER[data]
-        inside = ~_SEPARATOR[data]
+        inside = ~SEPARATOR[data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]

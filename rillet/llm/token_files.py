@@ -12,6 +12,7 @@ A token file folder holds two Parquet tables:
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm.huffman import code_lengths, decode, encode
-from rillet.llm.text_arrays import Words, distinct, span_hashes, words
+from rillet.llm.text_arrays import SEPARATOR, Words, distinct, span_hashes, words
 
 # Tokens after which a segment ends with the current document.
 SEGMENT_TOKENS = 1 << 20
@@ -34,6 +35,11 @@ MEMORY_WORDS = 1 << 20
 _WIDE_SPACES = np.array([int.from_bytes(chr(c).encode()[-2:], "big") for c in (
     0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
 
+# Punctuation marks that never share a token with a letter before them.
+_STOPS, _LETTERS = np.zeros(256, bool), np.zeros(256, bool)
+_STOPS[list(b".,;:!?)")] = True
+_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+
 
 def _longer(values: np.ndarray, size: int) -> np.ndarray:
     """``values`` with room for ``size`` values, at least doubled if it has to grow."""
@@ -46,12 +52,18 @@ class WordTokens:
     """Tokenizes whole texts word by word, with a memory of words already seen.
 
     Byte-level BPE splits texts before white space that follows a word, so a word with the
-    white space before it has the same tokens in any text. Texts with white
+    white space before it has the same tokens in any text; it also splits between a letter and a mark like a comma. Texts with white
     space beyond ASCII are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
+        # Bytes behind each token. In a byte-level vocabulary, a character stands for a byte.
+        added = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.splits = not any(re.search(rb"[A-Za-z][.,;:!?)]", t) for t in added.values())
+        entries = {i: entry for entry, i in self.tokenizer.get_vocab(with_added_tokens=False).items()} | added
+        self.sizes = np.zeros(max(entries, default=0) + 1, np.int64)
+        self.sizes[list(entries)] = [len(entry) for entry in entries.values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -59,17 +71,33 @@ class WordTokens:
         self.place: dict[int, int] = {}
         self.pool, self.first = np.zeros(1 << 16, np.int32), np.zeros(1 << 12, np.int64)
 
-    def _learn(self, keys: list[int], texts: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _apart(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the words that end at ``ends``, and where those of each word end. Words are encoded one by one."""
+        text, ends = data.tobytes(), ends.tolist()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(
+            [text[a:b].decode() for a, b in zip([0, *ends], ends)], add_special_tokens=False)]
+        upto = np.cumsum([len(ids) for ids in found], dtype=np.int64)
+        return np.fromiter(chain.from_iterable(found), np.int32), upto
+
+    def _joined(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_apart``, for words that may follow one another in a text: encoding them as one is faster."""
+        found = self.tokenizer.encode_batch_fast([data.tobytes().decode()], add_special_tokens=False)[0]
+        ids = np.array(found.ids, np.int32)
+        reached = np.cumsum(self.sizes[ids])
+        upto = np.searchsorted(reached, ends)
+        # An added token may take white space of the next word.
+        if len(ids) and reached[-1] == len(data) and np.array_equal(reached[upto], ends):
+            return ids, upto + 1
+        return self._apart(data, ends)
+
+    def _learn(self, keys: np.ndarray, ids: np.ndarray, upto: np.ndarray) -> None:
         known = len(self.place)
-        ends = self.first[known] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        if len(found):
-            self.first = _longer(self.first, known + len(found) + 1)
-            self.pool = _longer(self.pool, int(ends[-1]))
-            self.pool[self.first[known]:ends[-1]] = np.fromiter(
-                chain.from_iterable(e.ids for e in found), np.int32, int(ends[-1] - self.first[known]))
-            self.first[known + 1:known + 1 + len(found)] = ends
-            self.place.update(zip(keys, range(known, known + len(found))))
+        start = self.first[known]
+        self.first = _longer(self.first, known + len(keys) + 1)
+        self.pool = _longer(self.pool, int(start) + len(ids))
+        self.pool[start:start + len(ids)] = ids
+        self.first[known + 1:known + 1 + len(keys)] = start + upto
+        self.place.update(zip(keys.tolist(), range(known, known + len(keys))))
 
     def encode(self, piece: Words) -> list[np.ndarray]:
         """Token ids of every text of a piece, each with the end id behind them."""
@@ -77,25 +105,30 @@ class WordTokens:
         if len(self.place) > MEMORY_WORDS:
             self._forget()
         # A span runs from the end of the word before to the end of this one; white space
-        # at a text's end is a span of its own.
-        ends = distinct(np.concatenate((piece.ends, bounds[1:])))
+        # at a text's end is a span of its own, and so are marks behind a letter.
+        stops = np.flatnonzero(_STOPS[piece.data[1:]] & _LETTERS[piece.data[:-1]]) + 1
+        ends = distinct(np.concatenate((piece.ends, bounds[1:], stops if self.splits else stops[:0])))
         ends = ends[ends > 0]
         starts = np.concatenate(([0], ends[:-1]))[:len(ends)]
         hashes = span_hashes(piece.data, starts, ends)
+        last = piece.data[np.maximum(ends - 1, 0)]
+        wide = np.isin(piece.data[np.maximum(ends - 2, 0)].astype(np.int64) << 8 | last, _WIDE_SPACES)
         keys, where, back = np.unique(hashes, return_index=True, return_inverse=True)
-        keys, place = keys.tolist(), self.place
-        new = [i for i, k in enumerate(keys) if k not in place]
-        data, where = piece.data.tobytes(), where[new]
-        self._learn([keys[i] for i in new],
-                    [data[a:b].decode() for a, b in zip(starts[where].tolist(), ends[where].tolist())])
-        at = np.fromiter(map(place.__getitem__, keys), np.int64, len(keys))[back]
+        place = self.place
+        new = np.array([k not in place for k in keys.tolist()], bool)
+        joins = (SEPARATOR[piece.data[starts]] & ~SEPARATOR[last] & ~wide)[where]
+        for some, tokens in ((new & joins, self._joined), (new & ~joins, self._apart)):
+            if some.any():
+                begin, size = starts[where[some]], (ends - starts)[where[some]]
+                upto = np.cumsum(size)
+                data = piece.data[np.repeat(begin - upto + size, size) + np.arange(upto[-1])]
+                self._learn(keys[some], *tokens(data, upto))
+        at = np.fromiter(map(place.__getitem__, keys.tolist()), np.int64, len(keys))[back]
         begin, size = self.first[at], self.first[at + 1] - self.first[at]
         upto = np.concatenate(([0], np.cumsum(size)))
         ids = self.pool[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])]
         cuts = upto[np.searchsorted(ends, bounds, "right")]
-        last = piece.data[np.maximum(ends - 1, 0)].astype(np.int64)
-        wide = ends[np.isin(piece.data[np.maximum(ends - 2, 0)].astype(np.int64) << 8 | last, _WIDE_SPACES)]
-        whole = set((np.searchsorted(bounds, wide, "left") - 1).tolist())
+        whole = set((np.searchsorted(bounds, ends[wide], "left") - 1).tolist())
         found = []
         for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
             text = ids[a:b]

@@ -9,6 +9,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,6 +18,7 @@ from rillet.llm import (
     decontamination, grading, huffman, licenses, mixing, pivot_search, repeats, sharding, token_files, toxicity,
 )
 from rillet.llm.license_notices import NOTICES
+from rillet.llm.text_arrays import words
 
 # ``doc``, ``size`` and ``shard`` also name columns that the operators make.
 SCHEMA = "doc_id long, text string, source string, doc string, size int, shard string"
@@ -240,3 +242,16 @@ def test_empty_tables(spark, tmp_path):
                   token_files.read_token_files(spark, str(tmp_path / "none")),
                   pivot_search.top_inner_products(vectors, F.lit(True))):
         assert found.collect() == []
+
+
+def test_words_are_learned_once_with_and_without_marks():
+    encoder = token_files.WordTokens(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8"), 0)
+    texts = ["a word and a word, a word. (word) word!\nword,word; it's. x.'s ?!", "word\u00a0  word  ,word", ", <|endoftext|>. a", "", "."]
+    piece, = words(pa.array(texts), lower=False)
+    found = encoder.encode(piece)
+    assert [t.tolist() for t in found] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
+    known = len(encoder.place)
+    more, = words(pa.array(["a word! and, a word; a word:"]), lower=False)
+    encoder.encode(more)
+    # Only the marks that no text had alone are new.
+    assert len(encoder.place) - known <= 2
