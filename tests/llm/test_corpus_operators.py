@@ -255,3 +255,12 @@ def test_words_are_learned_once_with_and_without_marks():
     encoder.encode(more)
     # Only the marks that no text had alone are new.
     assert len(encoder.place) - known <= 2
+
+
+def test_texts_without_repeats_are_not_joined(spark, capsys):
+    rows = [(1, "x" * 60), (2, "x" * 60), (3, "alone")]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Union" in plan and plan.index("Union") < plan.index("Join")
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found.collect()} == {1: b"x" * 60, 2: b"", 3: b"alone"}
