@@ -13,11 +13,12 @@ steps before that only leave out passages that can't hold enough of the item's w
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ RARE_WORDS = 3
 # Benchmark items handled in one pass over the documents. The SVD keeps as many dimensions, so
 # products with these items lose nothing.
 ITEMS = 512
+# Rows of a matrix that are added up and sent together.
+SLICE_ROWS = 1 << 9
 # A copy of n words spans at most STRETCH * n + 2 words of the document.
 STRETCH = 1.5
 # Part of an item's weight that the words of a copy hold at least; common words weigh little.
@@ -87,6 +90,23 @@ def _document_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _summed(rows: DataFrame, matrix: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The sum of the matrices that ``matrix`` makes of each task's rows, added up in slices."""
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = matrix(batches)
+        for first in range(0, len(total), SLICE_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([total[first:first + SLICE_ROWS].tobytes()])],
+                                             ["first", "total"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(t.as_buffer()) for t in table.column("total"))
+        return pa.table({"first": table.column("first")[:1], "total": pa.array([total.tobytes()])})
+
+    schema = "first long, total binary"
+    found = rows.mapInArrow(slices, schema).groupBy("first").applyInArrow(add, schema).collect()
+    return np.concatenate([np.frombuffer(r["total"]) for r in sorted(found)])
+
+
 def latent_basis(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
                  rank: int, seed: int = 0) -> np.ndarray:
     """Right singular vectors of the passages' TF-IDF matrix: a row of ``rank`` values per word.
@@ -94,31 +114,32 @@ def latent_basis(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarra
     Each task sketches its own passages with random combinations and adds up small
     matrices; the passages never meet in one place.
     """
-    def rows(part: Iterator) -> Iterator[np.ndarray]:
-        for text in _hashes([r["text"] for r in part]):
-            at = _positions(vocabulary, text)
-            row = np.bincount(at[at >= 0], minlength=len(vocabulary)) * weights
-            yield row / max(np.linalg.norm(row), 1e-12)
-
-    def sketch(number: int, part: Iterator) -> Iterator[np.ndarray]:
-        draw = np.random.default_rng([seed, number])
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for text in _hashes(batch.column(0).to_pylist()):
+                at = _positions(vocabulary, text)
+                row = np.bincount(at[at >= 0], minlength=len(vocabulary)) * weights
+                yield row / max(np.linalg.norm(row), 1e-12)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        draw = np.random.default_rng([seed, TaskContext.get().partitionId()])
         total = np.zeros((len(vocabulary), rank))
-        for row in rows(part):
+        for row in rows(batches):
             held = np.flatnonzero(row)
             total[held] += row[held, None] * draw.standard_normal(rank)
-        yield total
+        return total
 
-    texts = passages.select("text").rdd
-    spanned, _ = np.linalg.qr(texts.mapPartitionsWithIndex(sketch).treeReduce(np.add))
+    texts = passages.select("text")
+    spanned, _ = np.linalg.qr(_summed(texts, sketch).reshape(-1, rank))
 
-    def square(part: Iterator) -> Iterator[np.ndarray]:
+    def square(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros((spanned.shape[1],) * 2)
-        for row in rows(part):
+        for row in rows(batches):
             inner = row @ spanned
             total += np.outer(inner, inner)
-        yield total
+        return total
 
-    _, turned = np.linalg.eigh(texts.mapPartitions(square).treeReduce(np.add))
+    _, turned = np.linalg.eigh(_summed(texts, square).reshape((spanned.shape[1],) * 2))
     return spanned @ turned[:, ::-1]
 
 

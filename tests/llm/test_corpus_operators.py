@@ -264,3 +264,15 @@ def test_texts_without_repeats_are_not_joined(spark, capsys):
     plan = capsys.readouterr().out
     assert "Union" in plan and plan.index("Union") < plan.index("Join")
     assert {r["doc_id"]: bytes(r["kept"]) for r in found.collect()} == {1: b"x" * 60, 2: b"", 3: b"alone"}
+
+
+def test_latent_basis_spans_passages_of_all_tasks(spark):
+    texts = [f"w{k} w{k + 1} w{k % 3}" for k in range(12)]
+    vocabulary = np.unique(np.concatenate(decontamination._hashes(texts)))
+    weights = np.linspace(1, 2, len(vocabulary))
+    passages = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    basis = decontamination.latent_basis(passages, vocabulary, weights, len(texts))
+    matrix = np.stack([np.bincount(np.searchsorted(vocabulary, t), minlength=len(vocabulary)) * weights
+                       for t in decontamination._hashes(texts)])
+    assert np.allclose(matrix @ basis @ basis.T, matrix)
+    assert np.allclose(basis.T @ basis, np.eye(len(texts)))
