@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from rillet.llm.components import components
 from rillet.llm.key_filter import key_filter, shared_keys
 from rillet.llm.storage import written
-from rillet.llm.text_arrays import distinct, mix, shingle_sets
+from rillet.llm.text_arrays import distinct, gathered, mix, shingle_sets
 
 # A shingle is common when more than one document in so many holds it.
 COMMON_SHARE = 1000
@@ -98,12 +98,14 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for _, s in shingle_sets(batch.column(0), words)]
-            found, times = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]),
-                                     return_counts=True)
-            often = times >= max(2, len(batch) // COMMON_SHARE)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often].view(np.int64)), pa.array(times[often])], ["key", "times"])
+            # A shingle takes two bytes or more, but for the last one of a text.
+            most = batch.column(0).nbytes // 2 + len(batch)
+            for tokens in gathered((s for _, s in shingle_sets(batch.column(0), words)), most):
+                tokens.sort()
+                others = max(2, len(batch) // COMMON_SHARE) - 1
+                found = distinct(tokens[others:][tokens[others:] == tokens[:-others]])
+                times = np.searchsorted(tokens, found, "right") - np.searchsorted(tokens, found)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["key", "times"])
 
     least = docs.count() / COMMON_SHARE
     found = (docs.select("text").mapInArrow(count, "key long, times long").groupBy("key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import (
-    decontamination, grading, huffman, licenses, mixing, pivot_search, repeats, sharding, token_files, toxicity,
+    decontamination, grading, huffman, key_filter, licenses, mixing, pivot_search, repeats, sharding, token_files, toxicity,
 )
 from rillet.llm.license_notices import NOTICES
-from rillet.llm.text_arrays import words
+from rillet.llm.text_arrays import gathered, words
 
 # ``doc``, ``size`` and ``shard`` also name columns that the operators make.
 SCHEMA = "doc_id long, text string, source string, doc string, size int, shard string"
@@ -89,6 +90,25 @@ def test_keys_of_windows_spread_over_filters():
     assert shares.min() > 0.1 and shares.max() < 0.15
 
 
+def test_keys_are_packed_without_copies_of_them_all():
+    keys = np.random.default_rng(5).integers(0, 1 << 63, 1 << 18).astype(np.uint64)
+    expected, size = np.sort(keys) >> np.uint64(26), keys.nbytes
+    tracemalloc.start()
+    packed = key_filter._packed(keys, 6)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * size
+    found = [g << 32 | k for g, own in zip(*packed.to_pydict().values()) for k in np.frombuffer(own, "<u4").tolist()]
+    assert found == expected.tolist()
+
+
+def test_small_arrays_are_gathered():
+    arrays = [np.arange(n, dtype=np.uint64) for n in (3, 0, 2, 9, 4)]
+    found = list(gathered(iter(arrays), 5))
+    assert [len(x) for x in found] == [5, 9, 4]
+    assert np.array_equal(np.concatenate(found), np.concatenate(arrays))
+
+
 def test_token_files_round_trip(spark, tmp_path):
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     plain = Tokenizer.from_str(tokenizer)
