@@ -109,6 +109,18 @@ def test_small_arrays_are_gathered():
     assert np.array_equal(np.concatenate(found), np.concatenate(arrays))
 
 
+def test_texts_are_cut_a_megabyte_at_a_time():
+    text, cuts = b"x" * 600_000, [{"start": 0, "end": 599_999}]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([1, 2, 3]), pa.array([text] * 3),
+         pa.array([None, cuts, None], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+        ["doc_id", "text", "cuts"])
+    found = list(repeats._cut(iter([batch])))
+    assert [b.num_rows for b in found] == [1, 1, 1]
+    assert [k.as_py() for b in found for k in b.column(2)] == [text, b"x", text]
+    assert [s for b in found for s in b.column(3).to_pylist()] == [[], cuts, []]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     plain = Tokenizer.from_str(tokenizer)
