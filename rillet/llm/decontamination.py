@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.memory import frugal
 from rillet.llm.text_arrays import Words, words
 
 # Words of a document passage; each starts half a passage after the one before.
@@ -84,7 +85,7 @@ def _document_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(times[seen])], ["word", "times"])
 
     counts = np.zeros(len(vocabulary), np.int64)
-    found = (docs.select("text").mapInArrow(count, "word long, times long")
+    found = (docs.select("text").mapInArrow(frugal(count), "word long, times long")
              .groupBy("word").agg(F.sum("times").alias("times")).toPandas())
     counts[found.word] = found.times
     return counts
@@ -103,7 +104,7 @@ def _summed(rows: DataFrame, matrix: Callable[[Iterator[pa.RecordBatch]], np.nda
         return pa.table({"first": table.column("first")[:1], "total": pa.array([total.tobytes()])})
 
     schema = "first long, total binary"
-    found = rows.mapInArrow(slices, schema).groupBy("first").applyInArrow(add, schema).collect()
+    found = rows.mapInArrow(frugal(slices), schema).groupBy("first").applyInArrow(add, schema).collect()
     return np.concatenate([np.frombuffer(r["total"]) for r in sorted(found)])
 
 
@@ -228,7 +229,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k)
         held = _items(docs, part, n_docs, least_share)
         if held:
-            found = found.union(docs.mapInArrow(_search(held, least_share), schema))
+            found = found.union(docs.mapInArrow(frugal(_search(held, least_share)), schema))
     return found
 
 

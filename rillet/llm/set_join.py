@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.components import components
 from rillet.llm.key_filter import key_filter, shared_keys
+from rillet.llm.memory import frugal, frugal_group
 from rillet.llm.storage import written
 from rillet.llm.text_arrays import distinct, gathered, mix, shingle_sets
 
@@ -65,7 +66,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     part_keys = _part_keys(words, percent, common)
     repeated = shared_keys(docs.where("doc_id is not null"), "text", lambda texts: (k for *_, k in part_keys(texts)))
     seen = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
-    rows = written(docs.mapInArrow(_shared_parts(part_keys, seen),
+    rows = written(docs.mapInArrow(frugal(_shared_parts(part_keys, seen)),
                                    "doc_id long, n_shingles long, mark_a long, mark_b long, "
                                    "keys array<long>"), "shingle-parts")
     equal = ["n_shingles", "mark_a", "mark_b"]
@@ -108,7 +109,7 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["key", "times"])
 
     least = docs.count() / COMMON_SHARE
-    found = (docs.select("text").mapInArrow(count, "key long, times long").groupBy("key")
+    found = (docs.select("text").mapInArrow(frugal(count), "key long, times long").groupBy("key")
              .agg(F.sum("times").alias("times")).where(F.col("times") > max(least, 8)).select("key"))
     return np.sort(found.toPandas()["key"].to_numpy(np.int64).view(np.uint64))
 
@@ -220,7 +221,7 @@ def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, words: int,
             yield batch.filter(pa.array(seen.value.passes(batch.column("key").to_numpy())))
 
     keyed = docs.where("doc_id is not null").withColumn("key", F.xxhash64("doc_id"))
-    held = (keyed.mapInArrow(of_members, keyed.schema).join(members, F.col("doc_id") == members.id)
+    held = (keyed.mapInArrow(frugal(of_members), keyed.schema).join(members, F.col("doc_id") == members.id)
             .join(classes.select("id", "n_shingles"), "id"))
     other = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     held = (held.select("id", "n_shingles", "text", "component", "own", other.alias("other"))
@@ -250,7 +251,7 @@ def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, words: int,
         return pa.Table.from_pandas(pd.DataFrame(found, columns=["id", "low", "n_links"])
                                     .astype("int64"), preserve_index=False)
 
-    return held.groupBy("bin").applyInArrow(compare, "id long, low long, n_links long")
+    return held.groupBy("bin").applyInArrow(frugal_group(compare), "id long, low long, n_links long")
 
 
 def _linked(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray | None,
