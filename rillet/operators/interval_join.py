purchase_full_outer_correlation: look for pairs once

Symptom: the full outer correlation took far more CPU than finding the pairs needs.
Evidence: the plan held the whole pair join three times: for the pairs, and to list the paired ids of either side. Each time it read, deduplicated and sorted all purchases again.
Fix: a left join per time bucket gives the pairs and the unpaired left rows; one anti-join with the keys and times of the left side gives the unpaired right rows. Rows without key or time are spread by their id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 556 -> 397 s, shuffle 1.06 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 2228 -> 1612 s, shuffle 6.41 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 352 -> 302 MB; with hot keys, at 1 GB of input CPU 574 -> 476 s, shuffle 1.06 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 185 -> 168 MB.

@@ -14,9 +14,6 @@ sides, which Spark runs as a symmetric hash join with bounded state.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +39,10 @@ def _condition(left_key: str, right_key: str,
     return cond
 
 
-def _unpaired(df: DataFrame, pairs: DataFrame, row_id: list[str] | None) -> DataFrame:
-    """Rows of ``df`` that are in no pair."""
-    row_id = row_id or df.columns
-    paired = pairs.select(*[F.col(c).alias("_paired_" + c) for c in row_id]).distinct()
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col("_paired_" + c)) for c in row_id])
-    return df.join(paired, same, "left_anti")
+def _in_one_bucket(df: DataFrame, key: str, ts: str, window_us: int, name: str, row_id: list[str] | None) -> DataFrame:
+    """Add each row's own bucket. Rows that can't pair get any bucket, by their id, so that none fills up with them."""
+    anywhere = F.when(F.col(key).isNull() | F.col(ts).isNull(), F.xxhash64(*(row_id or df.columns)))
+    return df.withColumn(name, F.coalesce(anywhere, _bucket(ts, window_us)))
 
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -60,9 +55,10 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     the two sides must differ. Rows with a null key or time pair with
     nothing.
 
-    In batch, unpaired rows are those whose id isn't among the pairs, so a hot key never
-    meets in an outer join. ``left_id`` and ``right_id`` name the columns that tell a side's
-    rows apart; by default all columns do.
+    In batch, a left row is in one bucket with all of its partners, so one left join finds the pairs and the
+    unpaired left rows. Unpaired right rows come from an anti-join with the keys and times of the left side.
+    Adaptive execution can split the hot keys of both. ``left_id`` and ``right_id`` name the columns that tell a
+    side's rows apart; by default all columns do.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError("how must be inner, left or full")
@@ -75,11 +71,14 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     window_us = int(window_seconds) * 1_000_000
     lb, rb = "_lbucket", "_rbucket"
     cond = _condition(left_key, right_key, left_time, right_time, window_seconds, lb, rb)
-    pairs = (left.withColumn(lb, _bucket(left_time, window_us))
-             .join(_replicated(right, right_time, window_us, rb), cond).drop(lb, rb))
-    out = pairs
-    if how != "inner":
-        out = out.unionByName(_unpaired(left, pairs, left_id), allowMissingColumns=True)
+    if how == "inner":
+        placed = left.withColumn(lb, _bucket(left_time, window_us))
+    else:
+        placed = _in_one_bucket(left, left_key, left_time, window_us, lb, left_id)
+    spread = _replicated(right, right_time, window_us, rb)
+    out = placed.join(spread, cond, "inner" if how == "inner" else "left").drop(lb, rb)
     if how == "full":
-        out = out.unionByName(_unpaired(right, pairs, right_id), allowMissingColumns=True)
+        partners = _replicated(left.select(left_key, left_time), left_time, window_us, lb)
+        alone = _in_one_bucket(right, right_key, right_time, window_us, rb, right_id).join(partners, cond, "left_anti")
+        out = out.unionByName(alone.drop(rb), allowMissingColumns=True)
     return out

@@ -91,3 +91,23 @@ def test_interval_join_bounds_are_inclusive(spark):
         "r_id int, r_key string, r_ts timestamp")
     out = interval_join(left, right, "l_key", "r_key", "l_ts", "r_ts", 1200, "inner")
     assert sorted(r.r_id for r in out.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("how, joins", [("inner", 1), ("left", 1), ("full", 2)])
+def test_interval_join_looks_for_pairs_once(spark, how, joins):
+    left = spark.createDataFrame(_purchases(1), "l_id int, l_key string, l_ts timestamp, l_v double")
+    right = spark.createDataFrame(_purchases(2), "r_id int, r_key string, r_ts timestamp, r_v double")
+    out = interval_join(left, right, "l_key", "r_key", "l_ts", "r_ts", 1200, how, ["l_id"], ["r_id"])
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join ") == joins
+
+
+def test_full_interval_join_keeps_repeated_rows_and_rows_without_key_or_time(spark):
+    # Made-up rows: 1 pairs with 11; 2 to 4 and 12 to 14 pair with nothing. All come twice.
+    late = T0 + dt.timedelta(hours=2)
+    left = [(1, "c", T0), (2, "c", late), (3, None, T0), (4, "c", None)] * 2
+    right = [(11, "c", T0), (12, "d", late), (13, None, T0), (14, None, None)] * 2
+    out = interval_join(spark.createDataFrame(left, "l_id int, l_key string, l_ts timestamp"),
+                        spark.createDataFrame(right, "r_id int, r_key string, r_ts timestamp"),
+                        "l_key", "r_key", "l_ts", "r_ts", 1200, "full", ["l_id"], ["r_id"])
+    alone = [(i, None) for i in (2, 3, 4)] * 2 + [(None, i) for i in (12, 13, 14)] * 2
+    assert sorted(((r.l_id, r.r_id) for r in out.collect()), key=str) == sorted([(1, 11)] * 4 + alone, key=str)
