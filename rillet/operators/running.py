outer_correlation_stream_output: shuffle purchases once to find late ones

Symptom: the published outer correlations shuffled many times what they read.
Evidence: chunk numbers were fractional. Spark rewrites such keys each time it plans, so while the query ran it shuffled all purchases a second time for the running maximum. That shuffle also carried customer, item and price of purchases that can't pair.
Fix: chunk numbers are whole numbers, and purchases of other departments travel with their date only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 797 -> 565 s, shuffle 2.88 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 252 -> 202 MB; at 6 GB of input CPU 3394 -> 2418 s, shuffle 17.33 -> 9.33 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 352 -> 302 MB; with hot keys, at 1 GB of input CPU 904 -> 594 s, shuffle 2.88 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 252 -> 202 MB.

@@ -52,13 +52,18 @@ def time_cuts(log: DataFrame, ts: str = "timestamp", tasks: int = 1, rows: int =
 
 
 def in_chunks(df: DataFrame, cuts: list[float], ts: str = "timestamp", out: str = "_chunk") -> DataFrame:
-    """Add the number of the chunk between ``cuts`` that holds each row's time."""
+    """Add the number of the chunk between ``cuts`` that holds each row's time.
+
+    It is a whole number. Spark rewrites fractional keys each time it plans a query, also while the query runs, and
+    then shuffles all rows again, as they no longer seem to lie by that key.
+    """
     if not cuts:
         # Not a plain constant: joins on the chunk stay joins on a key.
-        return df.withColumn(out, F.when(F.col(ts).isNull(), -1.0).otherwise(0.0))
+        return df.withColumn(out, F.when(F.col(ts).isNull(), -1).otherwise(0))
     micros = df.withColumn("_micros", F.unix_micros(ts).cast("double"))
     edges = [-math.inf, *cuts, math.inf]
-    return Bucketizer(splits=edges, inputCol="_micros", outputCol=out).transform(micros).drop("_micros")
+    chunks = Bucketizer(splits=edges, inputCol="_micros", outputCol=out).transform(micros)
+    return chunks.withColumn(out, F.col(out).cast("int")).drop("_micros")
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunk: str,

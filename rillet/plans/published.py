@@ -96,7 +96,7 @@ def outer_correlation_stream_output(spark: SparkSession, tables_dir: str) -> Dat
     m = retail.masked_purchases(spark, tables_dir, with_time=True, shared=True, columns=[
         "customerId", "itemPurchased", "price", "purchaseDate", "department"])
     cuts = retail.purchase_cuts(spark, tables_dir, retail.shuffle_tasks(spark))
-    flagged = retail.late_purchases(m, cuts=cuts)
+    flagged = retail.late_purchases(retail.only_sides_filled(m), cuts=cuts)
     flagged = (flagged.filter(F.col("customerId").isNotNull())
                .withColumn("branch", r.department_branch())
                # Late purchases have no time to pair by.

@@ -381,6 +381,17 @@ def purchase_full_outer_correlation(spark: SparkSession, tables_dir: str) -> Dat
     return correlate(coffee, electronics, "full")
 
 
+def only_sides_filled(m: DataFrame) -> DataFrame:
+    """Purchases with their fields, except the date, null if they are neither coffee nor electronics.
+
+    Those form no pair. They only count for the latest date seen, so the shuffle that finds late purchases needn't
+    carry the rest of them.
+    """
+    on_a_side = r.department_branch().isNotNull()
+    return m.withColumns({c: F.when(on_a_side, F.col(c))
+                          for c in ("customerId", "itemPurchased", "price", "department")})
+
+
 def late_purchases(m: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
                    cuts: list[float] | None = None) -> DataFrame:
     """Flag ``late``: purchaseDate more than ``lateness_seconds`` before the latest

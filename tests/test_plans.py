@@ -60,3 +60,11 @@ def test_enrichment_joins_carry_no_broadcast_hint(spark, tables):
         logical = job(spark, tables)._jdf.queryExecution().logical().toString()
         # The only hint is on the records to leave out as copies, whose number was checked.
         assert logical.lower().count("strategy=broadcast") == 1
+
+
+def test_purchases_that_cannot_pair_travel_without_their_fields(spark):
+    rows = [("Coffee", "a", "latte", 1.0, 1), ("ELECTRONICS", None, "tv", 2.0, 2), ("Toys", "b", "kite", 3.0, 3),
+            (None, "c", "pen", 4.0, 4)]
+    m = spark.createDataFrame(rows, "department string, customerId string, itemPurchased string, price double, day int")
+    got = [tuple(row) for row in retail.only_sides_filled(m).orderBy("day").collect()]
+    assert got == [*rows[:2], (None, None, None, None, 3), (None, None, None, None, 4)]

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators.running import in_chunks, time_cuts
+from rillet.operators.running import in_chunks, prefix_aggregate, time_cuts
 from rillet.plans import feeds, market, published, retail
 from rillet.sources.positions import log_positions
 from rillet.sources.sinks import read_topic_logs
@@ -107,3 +107,12 @@ def test_a_burst_is_cut_into_many_chunks(spark):
     chunks = in_chunks(log, time_cuts(log, rows=100)).groupBy("_chunk").count().collect()
     assert len(chunks) >= 30 and max(r["count"] for r in chunks) <= 200
     assert time_cuts(log.limit(0)) == []
+
+
+def test_chunks_are_keys_that_spark_leaves_as_they_are(spark):
+    times = [(BASE_TIME + dt.timedelta(minutes=k), k) for k in range(100)]
+    log = spark.createDataFrame(times, "timestamp timestamp, v int")
+    for cuts in ([], time_cuts(log, rows=10)):
+        latest = prefix_aggregate(in_chunks(log, cuts), [], ["timestamp"], "_chunk", "v", "before", "max")
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" in plan and "normalizenanandzero" not in plan
