@@ -62,6 +62,12 @@ def test_enrichment_joins_carry_no_broadcast_hint(spark, tables):
         assert logical.lower().count("strategy=broadcast") == 1
 
 
+def test_correlation_stream_emits_all_topics_in_one_pass(spark, tables):
+    plan = retail.purchase_correlation_stream(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    union = next(line for line in plan.splitlines() if "Union" in line)
+    assert plan.count("\n" + " " * union.index("Union") + ":- ") + 1 == 2
+
+
 def test_purchases_that_cannot_pair_travel_without_their_fields(spark):
     rows = [("Coffee", "a", "latte", 1.0, 1), ("ELECTRONICS", None, "tv", 2.0, 2), ("Toys", "b", "kite", 3.0, 3),
             (None, "c", "pen", 4.0, 4)]
